@@ -10,11 +10,19 @@ suit the bundled tables; pass others as keyword arguments.
 
 from __future__ import annotations
 
+import datetime as _dt
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import policy as P
+from tidemark.operators import diagnostics as diag
+from tidemark.operators import landed as land
 from tidemark.operators import loadlog, profile as prof, registry as reg, rules, workdays
+from tidemark.operators import notices as notice_ops
+from tidemark.operators import tasks as task_ops
+from tidemark.streaming import jobs as streams
 from tidemark.plans import monitor, status
 from tidemark.sources import sinks, tables as T
 from tidemark.sources.workspace import new_run_id, table_location
@@ -222,3 +230,151 @@ def freshness_by_schema(spark: SparkSession, root: str, as_of: str = AS_OF) -> D
 
 def age_limit_history(spark: SparkSession, root: str, start: str = "2024-11-01", end: str = "2024-12-20") -> DataFrame:
     return status.age_limit_history(T.registry(spark, root), T.load_log(spark, root), start, end)
+
+
+# Landed rows --------------------------------------------------------------------------
+
+
+
+def parse_load_text(spark: SparkSession, root: str) -> DataFrame:
+    return land.parse_load_text(T.landed(spark, root))
+
+
+def daily_load_volume(spark: SparkSession, root: str, late_days: int = land.DEFAULT_LATE_DAYS) -> DataFrame:
+    return land.daily_load_volume(T.landed(spark, root), late_days)
+
+
+def late_arrivals(spark: SparkSession, root: str, late_days: int = land.DEFAULT_LATE_DAYS) -> DataFrame:
+    return land.late_arrivals(T.landed(spark, root), late_days)
+
+
+def duplicate_records(spark: SparkSession, root: str) -> DataFrame:
+    return land.duplicate_records(T.landed(spark, root))
+
+
+def current_records(spark: SparkSession, root: str) -> DataFrame:
+    """Merge landed records into the current-records table (a new snapshot); return it."""
+    location = table_location(spark, "current_records")
+    run_id = new_run_id()
+    sinks.write_run(land.current_records(T.landed(spark, root)), location, run_id)
+    return sinks.read_run(spark, location, run_id, T.LANDED)
+
+
+def approx_distinct_records(spark: SparkSession, root: str) -> DataFrame:
+    return land.approx_distinct_records(T.landed(spark, root))
+
+
+def load_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return land.load_lag_quantiles(T.landed(spark, root))
+
+
+def largest_tables(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    return land.largest_tables(T.landed(spark, root), k)
+
+
+def source_key(root: str) -> str:
+    """A short stable key of a tables folder, naming the tables derived from it."""
+    return hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
+
+
+def profile_history(spark: SparkSession, root: str, start: str = "2024-12-01", end: str = "2024-12-19") -> DataFrame:
+    """Backfill daily profiles one day at a time; a rerun resumes at the first missing day."""
+    location = table_location(spark, f"profile_history/source={source_key(root)}")
+    history = land.profile_history(T.landed(spark, root), start, end).checkpoint(eager=True)
+    day = _dt.date.fromisoformat(start)
+    last = _dt.date.fromisoformat(end)
+    while day <= last:
+        rows = history.where(F.col("day") == F.lit(day)).drop("day")
+        sinks.write_partition(rows, location, "day", day.isoformat())
+        day += _dt.timedelta(days=1)
+    schema = "schema_name string, table_name string, rows bigint, max_loaded_at timestamp, day date"
+    written = spark.read.schema(schema).parquet(location)
+    return written.where(F.col("day").between(F.lit(start).cast("date"), F.lit(end).cast("date"))).select(
+        "day", "schema_name", "table_name", "rows", "max_loaded_at"
+    )
+
+
+# Tasks, notices, diagnostics ----------------------------------------------------------
+
+def append_tasks(spark: SparkSession, root: str, stamp: str = "2024-12-20 12:00:00") -> DataFrame:
+    """Append task events to the task log, stamping missing event times; return the rows written."""
+    stamped = task_ops.stamp_missing(T.tasks(spark, root), F.lit(stamp).cast("timestamp_ntz"))
+    location = table_location(spark, "control_tasks")
+    run_id = new_run_id()
+    sinks.write_run(stamped, location, run_id)
+    return sinks.read_run(spark, location, run_id, T.TASKS)
+
+
+def task_current_state(spark: SparkSession, root: str) -> DataFrame:
+    return task_ops.current_state(T.tasks(spark, root))
+
+
+def open_tasks_by_engineer(spark: SparkSession, root: str) -> DataFrame:
+    return task_ops.open_by_engineer(task_ops.current_state(T.tasks(spark, root)))
+
+
+def parse_task_times(spark: SparkSession, root: str) -> DataFrame:
+    return task_ops.parse_times(T.tasks(spark, root))
+
+
+def orphan_tasks(spark: SparkSession, root: str) -> DataFrame:
+    return task_ops.orphans(T.tasks(spark, root), T.registry(spark, root))
+
+
+def notice_matching(spark: SparkSession, root: str) -> DataFrame:
+    return notice_ops.match_notices(T.notices(spark, root), T.registry(spark, root))
+
+
+def diagnostic_counts(spark: SparkSession, root: str) -> DataFrame:
+    return diag.diagnostic_counts(T.diagnostics(spark, root))
+
+
+# Streams ------------------------------------------------------------------------------
+
+
+
+def _stream_paths(spark, name, root):
+    base = table_location(spark, f"streams/{name}/source={source_key(root)}")
+    return f"{base}/sink", f"{base}/checkpoint"
+
+
+def stream_notice_dedup(spark: SparkSession, root: str) -> DataFrame:
+    sink, checkpoint = _stream_paths(spark, "notice_dedup", root)
+    streams.dedup_notices(spark, T.read_stream(spark, root, "load_notices"), sink, checkpoint)
+    return streams.read_notices(spark, sink)
+
+
+def stream_notice_hourly(spark: SparkSession, root: str) -> DataFrame:
+    sink, checkpoint = _stream_paths(spark, "notice_hourly", root)
+    streams.hourly_notices(spark, T.read_stream(spark, root, "load_notices"), sink, checkpoint)
+    return streams.read_hourly(spark, sink)
+
+
+def stream_latest_loads(spark: SparkSession, root: str) -> DataFrame:
+    sink, checkpoint = _stream_paths(spark, "latest_loads", root)
+    streams.latest_loads_stream(spark, T.read_stream(spark, root, "load_log"), sink, checkpoint)
+    return streams.read_latest(spark, sink)
+
+
+def stream_status(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Keep the latest-load table current from the streamed log; grade from it on read."""
+    sink, checkpoint = _stream_paths(spark, "latest_loads", root)
+    streams.latest_loads_stream(spark, T.read_stream(spark, root, "load_log"), sink, checkpoint)
+    return streams.status_from_latest(T.registry(spark, root), streams.read_latest(spark, sink),
+                                      T.work_calendar(spark, root), as_of)
+
+
+def stream_profile(spark: SparkSession, root: str) -> DataFrame:
+    sink, checkpoint = _stream_paths(spark, "profile", root)
+    registry = T.registry(spark, root)
+    streams.profile_stream(spark, registry, T.read_stream(spark, root, "landed_rows"), sink, checkpoint)
+    profiles = streams.read_profile_stream(spark, registry, T.LANDED, sink)
+    return profiles.select(*T.TABLE_KEYS, "rowscount", "time_up", "maxrecdate")
+
+
+def stream_on_load(spark: SparkSession, root: str) -> DataFrame:
+    base = table_location(spark, f"streams/on_load/source={source_key(root)}")
+    log_location, diagnostics_location = f"{base}/load_log", f"{base}/error_log"
+    streams.on_load(spark, T.registry(spark, root), T.landed(spark, root), T.read_stream(spark, root, "load_notices"),
+                    log_location, diagnostics_location, f"{base}/checkpoint")
+    return streams.read_on_load(spark, log_location)

@@ -53,18 +53,6 @@ def to_timestamp(value: Column, dtype: T.DataType) -> Column:
     return F.lit(None).cast("timestamp")
 
 
-def named_columns(registry: DataFrame, landed: DataFrame, name_column: str) -> list[str]:
-    """Landed columns, by exact name, that some registry row names in `name_column`.
-
-    The driver receives at most one value per landed column, whatever the registry size.
-    """
-    present = [f.name for f in landed.schema.fields if convertible(f.dataType)]
-    if not present:
-        return []
-    rows = registry.where(F.col(name_column).isin(*present)).select(name_column).distinct().collect()
-    return sorted(r[0] for r in rows)
-
-
 def _choose(name: Column, options: dict) -> Column:
     """CASE name WHEN option THEN value ... END over a small dict of columns."""
     out = F.lit(None)
@@ -92,94 +80,129 @@ def registry_resolution(registry: DataFrame) -> tuple[DataFrame, DataFrame]:
     return per_pair, per_name
 
 
-def profile_frame(registry: DataFrame, landed: DataFrame, requests: DataFrame | None = None) -> DataFrame:
-    """One row per table with its resolved columns, tier and profile values.
+class ProfilePlan:
+    """Which landed columns a profile measures, and how each table picks among them.
 
-    Without `requests`, the tables are every pair in the landed rows or the registry. With a
-    DataFrame of (schema_name, table_name) requests, only those pairs are scanned and
-    returned, each once; a pair that neither has rows nor is registered is 'unreadable'.
+    The plan depends only on the registry's column names and the landed schema, so the same
+    plan can measure a batch of landed rows or keep running totals over a stream.
     """
-    schema = {f.name: f.dataType for f in landed.schema.fields}
-    load_names = named_columns(registry, landed, "update_timestamp_column_name")
-    date_names = named_columns(registry, landed, "maxrecdate_column_name")
-    has_default = DEFAULT_LOAD_COLUMN in schema and convertible(schema[DEFAULT_LOAD_COLUMN])
-    measured_names = sorted(set(load_names) | ({DEFAULT_LOAD_COLUMN} if has_default else set()))
 
+    def __init__(self, registry: DataFrame, landed_schema: T.StructType):
+        self.schema = {f.name: f.dataType for f in landed_schema.fields}
+        self.load_names = [n for n in _named(registry, self.schema, "update_timestamp_column_name")]
+        self.date_names = [n for n in _named(registry, self.schema, "maxrecdate_column_name")]
+        self.has_default = DEFAULT_LOAD_COLUMN in self.schema and convertible(self.schema[DEFAULT_LOAD_COLUMN])
+        counted = set(self.load_names) | ({DEFAULT_LOAD_COLUMN} if self.has_default else set())
+        self.counted = sorted(counted)
+        self.index = {name: i for i, name in enumerate(sorted(counted | set(self.date_names)))}
+
+    def aggregates(self) -> list[Column]:
+        aggs = [F.count(F.lit(1)).alias("_rows")]
+        for name, i in self.index.items():
+            aggs.append(F.max(F.col(name)).alias(f"_max{i}"))
+            if name in self.counted:
+                aggs.append(F.count(F.col(name)).alias(f"_cnt{i}"))
+        return aggs
+
+    def measure(self, landed: DataFrame) -> DataFrame:
+        """One row per landed table with every measured maximum and count (one scan)."""
+        return landed.groupBy(*TABLE_KEYS).agg(*self.aggregates())
+
+    def _max(self, name):
+        return to_timestamp(F.col(f"_max{self.index[name]}"), self.schema[name])
+
+    def _count(self, name):
+        return F.col(f"_cnt{self.index[name]}")
+
+    def resolve(self, tables: DataFrame) -> DataFrame:
+        """Pick tier, time_up, rowscount and maxrecdate for measured-and-resolved table rows."""
+        load_column = F.col("load_column")
+        date_column = F.coalesce(F.col("_own_date_column"), F.col("_any_date_column"))
+        configured_max = _choose(load_column, {n: self._max(n) for n in self.load_names})
+        configured_count = _choose(load_column, {n: self._count(n) for n in self.load_names})
+        if self.has_default:
+            default_max, default_count = self._max(DEFAULT_LOAD_COLUMN), self._count(DEFAULT_LOAD_COLUMN)
+        else:
+            default_max, default_count = F.lit(None).cast("timestamp"), F.lit(None).cast("long")
+        newest_date = _choose(date_column, {n: self._max(n) for n in self.date_names})
+        exists = F.col("_rows").isNotNull() | F.col("registered").eqNullSafe(True)
+        landed_names = [F.lit(n) for n in self.schema]
+        out = tables.select(
+            *TABLE_KEYS,
+            load_column.alias("load_column"),
+            load_column.isin(*landed_names).eqNullSafe(True).alias("load_present"),
+            date_column.alias("date_column"),
+            date_column.isin(*landed_names).eqNullSafe(True).alias("date_present"),
+            F.coalesce(F.col("registered"), F.lit(False)).alias("registered"),
+            exists.alias("exists"),
+            F.col("_rows").alias("landed_rows"),
+            configured_max.cast("timestamp").alias("configured_max"),
+            configured_count.cast("long").alias("configured_count"),
+            default_max.alias("default_max"),
+            default_count.alias("default_count"),
+            F.when(exists, newest_date).cast("timestamp").alias("maxrecdate"),
+        )
+        tier = (
+            F.when(~F.col("exists"), "unreadable")
+            .when(F.col("configured_max").isNotNull(), "configured")
+            .when(F.col("default_max").isNotNull(), "default")
+            .otherwise("count_only")
+        )
+        return (
+            out.withColumn("tier", tier)
+            .withColumn(
+                "time_up",
+                F.when(F.col("tier") == "configured", F.col("configured_max"))
+                .when(F.col("tier") == "default", F.col("default_max")),
+            )
+            .withColumn(
+                "rowscount",
+                F.when(F.col("tier") == "configured", F.col("configured_count"))
+                .when(F.col("tier") == "default", F.col("default_count"))
+                .when(F.col("tier") == "count_only", F.coalesce(F.col("landed_rows"), F.lit(0)))
+                .cast("long"),
+            )
+        )
+
+
+def _named(registry: DataFrame, schema: dict, name_column: str) -> list[str]:
+    present = [n for n, t in schema.items() if convertible(t)]
+    if not present:
+        return []
+    rows = registry.where(F.col(name_column).isin(*present)).select(name_column).distinct().collect()
+    return sorted(r[0] for r in rows)
+
+
+def profile_frame(registry: DataFrame, landed: DataFrame, requests: DataFrame | None = None,
+                  measured: DataFrame | None = None, plan: ProfilePlan | None = None,
+                  include_registered: bool = True) -> DataFrame:
+    """One row per table with its resolved columns, tier and profile values.
+
+    Without `requests`, the tables are every pair in the landed rows or the registry (only
+    the landed ones with include_registered=False). With a DataFrame of
+    (schema_name, table_name) requests, only those pairs are scanned and returned, each
+    once; a pair that neither has rows nor is registered is 'unreadable'. `measured` lets a
+    caller supply running totals (from a stream) made with the same `plan`.
+    """
+    plan = plan or ProfilePlan(registry, landed.schema)
     if requests is not None:
         requests = requests.select(*TABLE_KEYS).distinct()
         landed = landed.join(requests, list(TABLE_KEYS), "left_semi")
         # Namesakes under other schemas are kept: they lend their business-date column.
         registry = registry.join(requests.select("table_name").distinct(), "table_name", "left_semi")
-
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    alias = {}
-    for i, name in enumerate(sorted(set(measured_names) | set(date_names))):
-        alias[name] = f"_c{i}"
-        aggs.append(F.max(F.col(name)).alias(f"_max{i}"))
-        if name in measured_names:
-            aggs.append(F.count(F.col(name)).alias(f"_cnt{i}"))
-    measured = landed.groupBy(*TABLE_KEYS).agg(*aggs)
+    if measured is None:
+        measured = plan.measure(landed)
 
     per_pair, per_name = registry_resolution(registry)
     if requests is not None:
         per_pair = per_pair.join(requests, list(TABLE_KEYS), "left_semi")
         tables = requests.join(measured, list(TABLE_KEYS), "left").join(per_pair, list(TABLE_KEYS), "left")
-    else:
+    elif include_registered:
         tables = measured.join(per_pair, list(TABLE_KEYS), "full")
+    else:
+        tables = measured.join(per_pair, list(TABLE_KEYS), "left")
     tables = tables.join(per_name, "table_name", "left")
-
-    def max_of(name):
-        return to_timestamp(F.col("_max" + alias[name][2:]), schema[name])
-
-    def count_of(name):
-        return F.col("_cnt" + alias[name][2:])
-
-    load_column = F.col("load_column")
-    date_column = F.coalesce(F.col("_own_date_column"), F.col("_any_date_column"))
-    configured_max = _choose(load_column, {n: max_of(n) for n in load_names})
-    configured_count = _choose(load_column, {n: count_of(n) for n in load_names})
-    default_max = max_of(DEFAULT_LOAD_COLUMN) if has_default else F.lit(None).cast("timestamp")
-    default_count = count_of(DEFAULT_LOAD_COLUMN) if has_default else F.lit(None).cast("long")
-    newest_date = _choose(date_column, {n: max_of(n) for n in date_names})
-    exists = F.col("_rows").isNotNull() | F.col("registered").eqNullSafe(True)
-    landed_names = [F.lit(n) for n in schema]
-
-    out = tables.select(
-        *TABLE_KEYS,
-        load_column.alias("load_column"),
-        load_column.isin(*landed_names).eqNullSafe(True).alias("load_present"),
-        date_column.alias("date_column"),
-        date_column.isin(*landed_names).eqNullSafe(True).alias("date_present"),
-        F.coalesce(F.col("registered"), F.lit(False)).alias("registered"),
-        exists.alias("exists"),
-        F.col("_rows").alias("landed_rows"),
-        configured_max.cast("timestamp").alias("configured_max"),
-        configured_count.cast("long").alias("configured_count"),
-        default_max.alias("default_max"),
-        default_count.alias("default_count"),
-        F.when(exists, newest_date).cast("timestamp").alias("maxrecdate"),
-    )
-    tier = (
-        F.when(~F.col("exists"), "unreadable")
-        .when(F.col("configured_max").isNotNull(), "configured")
-        .when(F.col("default_max").isNotNull(), "default")
-        .otherwise("count_only")
-    )
-    return (
-        out.withColumn("tier", tier)
-        .withColumn(
-            "time_up",
-            F.when(F.col("tier") == "configured", F.col("configured_max"))
-            .when(F.col("tier") == "default", F.col("default_max")),
-        )
-        .withColumn(
-            "rowscount",
-            F.when(F.col("tier") == "configured", F.col("configured_count"))
-            .when(F.col("tier") == "default", F.col("default_count"))
-            .when(F.col("tier") == "count_only", F.coalesce(F.col("landed_rows"), F.lit(0)))
-            .cast("long"),
-        )
-    )
+    return plan.resolve(tables)
 
 
 def log_rows(profiles: DataFrame, logged_at: Column) -> DataFrame:

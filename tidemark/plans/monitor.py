@@ -28,13 +28,14 @@ class ProfileRun:
 
 
 def run_profiles(spark: SparkSession, profiles: DataFrame, logged_at=None, proc_group: str | None = "",
-                 log_location: str | None = None, diagnostics_location: str | None = None) -> ProfileRun:
+                 log_location: str | None = None, diagnostics_location: str | None = None,
+                 run_id: str | None = None) -> ProfileRun:
     """Append the log rows of computed profiles and raise the diagnostics they call for.
 
     If appending to the log fails, one write-failure diagnostic per table is appended
     instead; a failure to write diagnostics reaches the caller.
     """
-    run_id = new_run_id()
+    run_id = run_id or new_run_id()
     checkpoint_dir(spark)
     kept = profiles.select(*tables.TABLE_KEYS, "exists", "tier", "rowscount", "time_up", "maxrecdate")
     kept = kept.checkpoint(eager=True)
