@@ -23,7 +23,7 @@ from tidemark.operators import loadlog, profile as prof, registry as reg, rules,
 from tidemark.operators import notices as notice_ops
 from tidemark.operators import tasks as task_ops
 from tidemark.streaming import jobs as streams
-from tidemark.plans import monitor, status
+from tidemark.plans import learning, monitor, status
 from tidemark.sources import sinks, tables as T
 from tidemark.sources.workspace import new_run_id, table_location
 
@@ -378,3 +378,18 @@ def stream_on_load(spark: SparkSession, root: str) -> DataFrame:
     streams.on_load(spark, T.registry(spark, root), T.landed(spark, root), T.read_stream(spark, root, "load_notices"),
                     log_location, diagnostics_location, f"{base}/checkpoint")
     return streams.read_on_load(spark, log_location)
+
+
+# Learned views ------------------------------------------------------------------------
+
+def cadence_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Cadence suggestions, trained on tables outside the byte-parity hold-out."""
+    return learning.cadence_classifier(T.registry(spark, root), T.load_log(spark, root), learning.byte_parity_holdout())
+
+
+def next_load_forecast(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    return learning.next_load_forecast(T.registry(spark, root), T.load_log(spark, root), status.clock(as_of))
+
+
+def rowscount_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return learning.rowscount_anomalies(T.load_log(spark, root))
