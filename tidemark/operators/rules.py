@@ -70,9 +70,11 @@ def _workday_ok(as_of: Column) -> Column:
 
 
 def with_context(rows: DataFrame, calendar: DataFrame, as_of: Column) -> DataFrame:
-    """Attach the one-row working-day context (gap, next_wd) to every row."""
-    context = workdays.working_day_context(calendar, as_of).select("gap", "next_wd")
-    return rows.crossJoin(F.broadcast(context))
+    """Attach the working-day context (gap, next_wd) as uncorrelated scalar subqueries."""
+    context = workdays.working_day_context(calendar, as_of)
+    return rows.withColumn("gap", context.select("gap").scalar()).withColumn(
+        "next_wd", context.select("next_wd").scalar()
+    )
 
 
 def workday_rule_status(rwl: DataFrame, calendar: DataFrame, as_of: Column) -> DataFrame:
