@@ -142,27 +142,32 @@ class ProfilePlan:
             default_count.alias("default_count"),
             F.when(exists, newest_date).cast("timestamp").alias("maxrecdate"),
         )
-        tier = (
-            F.when(~F.col("exists"), "unreadable")
-            .when(F.col("configured_max").isNotNull(), "configured")
-            .when(F.col("default_max").isNotNull(), "default")
-            .otherwise("count_only")
+        return with_tiers(out)
+
+
+def with_tiers(measured: DataFrame) -> DataFrame:
+    """Add tier, time_up and rowscount from exists, landed_rows and the two tiers' values."""
+    tier = (
+        F.when(~F.col("exists"), "unreadable")
+        .when(F.col("configured_max").isNotNull(), "configured")
+        .when(F.col("default_max").isNotNull(), "default")
+        .otherwise("count_only")
+    )
+    return (
+        measured.withColumn("tier", tier)
+        .withColumn(
+            "time_up",
+            F.when(F.col("tier") == "configured", F.col("configured_max"))
+            .when(F.col("tier") == "default", F.col("default_max")),
         )
-        return (
-            out.withColumn("tier", tier)
-            .withColumn(
-                "time_up",
-                F.when(F.col("tier") == "configured", F.col("configured_max"))
-                .when(F.col("tier") == "default", F.col("default_max")),
-            )
-            .withColumn(
-                "rowscount",
-                F.when(F.col("tier") == "configured", F.col("configured_count"))
-                .when(F.col("tier") == "default", F.col("default_count"))
-                .when(F.col("tier") == "count_only", F.coalesce(F.col("landed_rows"), F.lit(0)))
-                .cast("long"),
-            )
+        .withColumn(
+            "rowscount",
+            F.when(F.col("tier") == "configured", F.col("configured_count"))
+            .when(F.col("tier") == "default", F.col("default_count"))
+            .when(F.col("tier") == "count_only", F.coalesce(F.col("landed_rows"), F.lit(0)))
+            .cast("long"),
         )
+    )
 
 
 def _named(registry: DataFrame, schema: dict, name_column: str) -> list[str]:
