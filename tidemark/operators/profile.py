@@ -32,6 +32,8 @@ NO_TIMESTAMP_MESSAGE = "Нет update_timestamp. Произведен подсч
 LOG_WRITE_FAILED_MESSAGE = "Ошибка в момент записи в лог"
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+# Most table names whose text columns are profiled through a broadcast semi-join.
+BROADCAST_TABLE_NAMES = 200_000
 
 
 def convertible(dtype: T.DataType) -> bool:
@@ -95,18 +97,43 @@ class ProfilePlan:
         counted = set(self.load_names) | ({DEFAULT_LOAD_COLUMN} if self.has_default else set())
         self.counted = sorted(counted)
         self.index = {name: i for i, name in enumerate(sorted(counted | set(self.date_names)))}
+        self.text_names = [n for n in self.index if isinstance(self.schema[n], T.StringType)]
 
-    def aggregates(self) -> list[Column]:
-        aggs = [F.count(F.lit(1)).alias("_rows")]
+    def aggregates(self, names=None, rows: bool = True) -> list[Column]:
+        aggs = [F.count(F.lit(1)).alias("_rows")] if rows else []
         for name, i in self.index.items():
+            if names is not None and name not in names:
+                continue
             aggs.append(F.max(F.col(name)).alias(f"_max{i}"))
             if name in self.counted:
                 aggs.append(F.count(F.col(name)).alias(f"_cnt{i}"))
         return aggs
 
-    def measure(self, landed: DataFrame) -> DataFrame:
-        """One row per landed table with every measured maximum and count (one scan)."""
-        return landed.groupBy(*TABLE_KEYS).agg(*self.aggregates())
+    def measure(self, landed: DataFrame, registry: DataFrame | None = None) -> DataFrame:
+        """One row per landed table with every measured maximum and count.
+
+        The maximum of a text column cannot be kept in a fixed-width hash-aggregation buffer,
+        so folding it into the main pass would turn the whole aggregate into a sort-based
+        one. Instead the main pass hashes the fixed-width measures, and text maxima are taken
+        only over the tables whose registry entries name a text column, selected by a
+        broadcast semi-join when the number of such names passes a size check.
+        """
+        if not self.text_names or registry is None:
+            return landed.groupBy(*TABLE_KEYS).agg(*self.aggregates())
+        naming = registry.where(
+            F.col("update_timestamp_column_name").isin(*self.text_names)
+            | F.col("maxrecdate_column_name").isin(*self.text_names)
+        ).select("table_name").distinct()
+        if naming.count() > BROADCAST_TABLE_NAMES:
+            return landed.groupBy(*TABLE_KEYS).agg(*self.aggregates())
+        fixed = [n for n in self.index if n not in self.text_names]
+        main = landed.groupBy(*TABLE_KEYS).agg(*self.aggregates(fixed))
+        text = (
+            landed.join(F.broadcast(naming), "table_name", "left_semi")
+            .groupBy(*TABLE_KEYS)
+            .agg(*self.aggregates(self.text_names, rows=False))
+        )
+        return main.join(text, list(TABLE_KEYS), "left")
 
     def _max(self, name):
         return to_timestamp(F.col(f"_max{self.index[name]}"), self.schema[name])
@@ -196,7 +223,7 @@ def profile_frame(registry: DataFrame, landed: DataFrame, requests: DataFrame |
         # Namesakes under other schemas are kept: they lend their business-date column.
         registry = registry.join(requests.select("table_name").distinct(), "table_name", "left_semi")
     if measured is None:
-        measured = plan.measure(landed)
+        measured = plan.measure(landed, registry)
 
     per_pair, per_name = registry_resolution(registry)
     if requests is not None:

@@ -72,9 +72,10 @@ def _workday_ok(as_of: Column) -> Column:
 def with_context(rows: DataFrame, calendar: DataFrame, as_of: Column) -> DataFrame:
     """Attach the working-day context (gap, next_wd) as uncorrelated scalar subqueries."""
     context = workdays.working_day_context(calendar, as_of)
-    return rows.withColumn("gap", context.select("gap").scalar()).withColumn(
-        "next_wd", context.select("next_wd").scalar()
-    )
+    scalar = context.select(F.struct("gap", "next_wd").alias("c")).scalar()
+    return rows.withColumn("_context", scalar).withColumn("gap", F.col("_context.gap")).withColumn(
+        "next_wd", F.col("_context.next_wd")
+    ).drop("_context")
 
 
 def workday_rule_status(rwl: DataFrame, calendar: DataFrame, as_of: Column) -> DataFrame:

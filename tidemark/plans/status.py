@@ -45,8 +45,11 @@ def grade_rows(rwl: DataFrame, calendar: DataFrame, as_of=None, policy: P.Policy
     if policy.weekly_scope == "table":
         rows = workdays.attach_deadline(rows, calendar, "periodicl", "time_up")
     else:
-        deadlines = workdays.weekly_deadlines(rwl, calendar).select("periodicl", "deadline")
-        rows = rows.join(F.broadcast(deadlines), "periodicl", "left")
+        # The shared deadline depends on each code's stalest load. A window over the report
+        # rows (one per table) finds it without reading the log a second time.
+        oldest = F.min("time_up").over(Window.partitionBy("periodicl"))
+        rows = rows.withColumn("_oldest", F.when(F.col("periodicl").isin(*P.WEEKLY_CODES), oldest))
+        rows = workdays.attach_deadline(rows, calendar, "periodicl", "_oldest").drop("_oldest")
     return rows.select(
         *[c for c in REPORT_COLUMNS if c not in _DERIVED], rules.grade(now, policy).alias("status"),
         *rules.time_columns(),
