@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.parse import task_text_to_timestamp_ntz
-from tidemark.sources.tables import TASK_COLUMNS, TABLE_KEYS
+from tidemark.sources.tables import TASK_COLUMNS, TASKS, TABLE_KEYS
 
 CLOSED_STATUSES = ("closed", "resolved")
 
@@ -17,8 +17,15 @@ def strip(c: Column) -> Column:
 
 
 def stamp_missing(tasks: DataFrame, stamp: Column) -> DataFrame:
-    """Task events with update_timestamp set to `stamp` where it is missing."""
-    return tasks.select(
+    """Task events in the task log's 13 columns, update_timestamp set to `stamp` where missing.
+
+    Events may arrive without some columns (for example without update_timestamp at all);
+    absent columns are added as NULL before stamping.
+    """
+    present = set(tasks.columns)
+    columns = [F.col(c) if c in present else F.lit(None).cast(TASKS[c].dataType).alias(c) for c in TASK_COLUMNS]
+    aligned = tasks.select(*columns)
+    return aligned.select(
         *[F.coalesce(F.col(c), stamp).alias(c) if c == "update_timestamp" else F.col(c) for c in TASK_COLUMNS]
     )
 

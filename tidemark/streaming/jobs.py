@@ -17,6 +17,8 @@ from tidemark.sources import sinks, tables
 from tidemark.sources.tables import TABLE_KEYS
 
 BATCH = "batch_id"
+# Most tables named by one micro-batch that are broadcast to the landed-rows scan.
+BROADCAST_NAMED_TABLES = 100_000
 KEYS = list(TABLE_KEYS)
 
 
@@ -144,10 +146,13 @@ def on_load(spark: SparkSession, registry: DataFrame, landed: DataFrame, notices
         named = df.select(F.col("log_catalog").alias("schema_name"), F.col("log_table").alias("table_name")).distinct()
         named = named.persist()
         try:
-            if named.isEmpty():
+            count = named.count()
+            if count == 0:
                 return
+            # A batch names at most as many tables as it holds notices; broadcast it when small.
+            requests = F.broadcast(named) if count <= BROADCAST_NAMED_TABLES else named
             logged_at = _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
-            profiles = prof.profile_frame(registry, landed, requests=named)
+            profiles = prof.profile_frame(registry, landed, requests=requests)
             monitor.run_profiles(
                 spark, profiles, logged_at, "", log_location=log_location,
                 diagnostics_location=diagnostics_location, run_id=f"batch-{bid}",
