@@ -65,6 +65,10 @@ CASES = [
     (jobs.stream_notice_hourly, stream_sql.STREAM_NOTICE_HOURLY_SQL),
     (jobs.stream_latest_loads, stream_sql.STREAM_LATEST_LOADS_SQL),
     (jobs.stream_profile, stream_sql.STREAM_PROFILE_SQL),
+    (jobs.status_history, status_sql.STATUS_HISTORY_SQL),
+    (jobs.late_streak, status_sql.LATE_STREAK_SQL),
+    (jobs.status_summary, status_sql.STATUS_SUMMARY_SQL),
+    (jobs.untracked_late_tables, status_sql.UNTRACKED_LATE_TABLES_SQL),
 ]
 
 

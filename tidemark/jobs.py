@@ -232,6 +232,26 @@ def age_limit_history(spark: SparkSession, root: str, start: str = "2024-11-01",
     return status.age_limit_history(T.registry(spark, root), T.load_log(spark, root), start, end)
 
 
+def status_history(spark: SparkSession, root: str, start: str = "2024-11-01", end: str = "2024-12-20") -> DataFrame:
+    """Full status of every active table at noon UTC of each day, from the log known then."""
+    return status.status_history(T.registry(spark, root), T.load_log(spark, root), T.work_calendar(spark, root),
+                                 start, end)
+
+
+def late_streak(spark: SparkSession, root: str, start: str = "2024-11-01", end: str = "2024-12-20") -> DataFrame:
+    """Tables late on the last day, with the day their current run of late days began."""
+    return status.late_streaks(status_history(spark, root, start, end), end)
+
+
+def status_summary(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    return status.status_summary(status_report(spark, root, as_of))
+
+
+def untracked_late_tables(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Late tables that no open incident task covers, for the duty engineer to pick up."""
+    return status.untracked_late_tables(status_report(spark, root, as_of), T.tasks(spark, root))
+
+
 # Landed rows --------------------------------------------------------------------------
 
 
