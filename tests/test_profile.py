@@ -125,3 +125,19 @@ def test_partition_write_happens_once(spark, scratch):
     sinks.write_partition(df, location, "batch_id", 0)
     sinks.write_partition(df, location, "batch_id", 0)
     assert spark.read.parquet(location).count() == 3
+
+
+def test_path_exists(spark, scratch):
+    assert sinks.path_exists(spark, scratch)
+    assert not sinks.path_exists(spark, os.path.join(scratch, "missing", "_SUCCESS"))
+
+
+def test_unreadable_column_only_disables_its_measure(spark, scratch):
+    land = landed(spark).withColumn(
+        "loaded_at", F.when(F.col("row_id") == 3, F.raise_error(F.lit("damaged"))).otherwise(F.col("loaded_at"))
+    )
+    run = monitor.profile_tables(spark, registry(spark, [registry_row("t")]), land, "2024-12-20 12:00:00", "",
+                                 log_location=os.path.join(scratch, "log"),
+                                 diagnostics_location=os.path.join(scratch, "err"))
+    row = run.log_rows.first()
+    assert (row["rowscount"], row["time_up"], row["maxrecdate"]) == (1, day(20), day(6))

@@ -59,10 +59,34 @@ def run_profiles(spark: SparkSession, profiles: DataFrame, logged_at=None, proc_
     )
 
 
+def readable_columns(landed: DataFrame) -> list[str]:
+    """Landed columns whose values can be read, each probed on its own."""
+    readable = []
+    for name in landed.columns:
+        try:
+            landed.select(F.max(F.col(name).isNull().cast("int"))).collect()
+            readable.append(name)
+        except Exception:
+            continue
+    return readable
+
+
 def profile_tables(spark: SparkSession, registry: DataFrame, landed: DataFrame, logged_at=None,
                    proc_group: str | None = "", **locations) -> ProfileRun:
-    """Profile every table of the landed rows or the registry and append one log row each."""
-    return run_profiles(spark, prof.profile_frame(registry, landed), logged_at, proc_group, **locations)
+    """Profile every table of the landed rows or the registry and append one log row each.
+
+    If the fused profile cannot be computed (for example a damaged column chunk), columns
+    are probed one by one and the profile is recomputed without the unreadable ones, whose
+    tier then falls back as for an absent column; every table still gets its log row.
+    """
+    try:
+        return run_profiles(spark, prof.profile_frame(registry, landed), logged_at, proc_group, **locations)
+    except Exception:
+        columns = readable_columns(landed)
+        if not set(tables.TABLE_KEYS) <= set(columns):
+            raise
+        trimmed = landed.select(*columns)
+        return run_profiles(spark, prof.profile_frame(registry, trimmed), logged_at, proc_group, **locations)
 
 
 def single_table(spark: SparkSession, schema: str, table: str) -> DataFrame:

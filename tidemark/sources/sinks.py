@@ -7,6 +7,7 @@ the same partition instead of adding rows twice, and readers see whole runs only
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +18,17 @@ RUN_COLUMN = "run_id"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any file system Spark can reach."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    """Whether a file or folder exists, on any file system Spark can reach.
+
+    Resolving a binary-file source checks the path without reading any file.
+    """
+    try:
+        spark.read.format("binaryFile").load(path)
+        return True
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
+            return False
+        raise
 
 
 def write_partition(df: DataFrame, location: str, column: str, value) -> str:
