@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from tidemark.functions.parse import load_text_to_timestamp
 from tidemark.functions.time import US_PER_HOUR, date_midnight, utc_date
 from tidemark.sources.tables import LANDED, TABLE_KEYS
+from tidemark.sources.workspace import checkpoint_dir
 
 KEYS = list(TABLE_KEYS)
 DEFAULT_LATE_DAYS = 30
+# Most tables broadcast to a scan of the landed rows.
+BROADCAST_TABLES = 200_000
 
 
 def parse_load_text(landed: DataFrame) -> DataFrame:
@@ -131,11 +134,15 @@ def approx_distinct_records(landed: DataFrame, rsd: float = 0.01, exact_below: i
     whose estimate is under `exact_below` get an exact distinct count in a second, small
     pass over only their rows.
     """
+    checkpoint_dir(landed.sparkSession)
+    # One row per table, materialised once: it is counted, filtered and joined below.
     estimated = landed.groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("row_id", rsd).alias("_estimate")
-    )
+    ).checkpoint(eager=True)
     small = estimated.where(F.col("_estimate") < exact_below).select(*KEYS)
-    exact = landed.join(small, KEYS, "left_semi").groupBy(*KEYS).agg(F.countDistinct("row_id").alias("_exact"))
+    # Broadcast the small tables to the landed scan only when their checked count allows.
+    chosen = F.broadcast(small) if small.count() <= BROADCAST_TABLES else small
+    exact = landed.join(chosen, KEYS, "left_semi").groupBy(*KEYS).agg(F.countDistinct("row_id").alias("_exact"))
     return estimated.join(exact, KEYS, "left").select(
         *KEYS, "rows", F.coalesce(F.col("_exact"), F.col("_estimate")).cast("long").alias("distinct_ids")
     )
