@@ -1,7 +1,7 @@
 """Profiling runs that write: the load log and the diagnostics that go with it.
 
-A run profiles its tables in one aggregate, checkpoints the small per-table result, then
-appends the log rows and diagnostics from that result, so the landed rows are scanned once.
+A run profiles its tables in one aggregate while appending the log rows, then derives the
+diagnostics from the rows written, so the landed rows are scanned once.
 Each run writes its own partition of the log and of the diagnostics table.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import profile as prof
 from tidemark.plans.status import clock
 from tidemark.sources import sinks, tables
-from tidemark.sources.workspace import checkpoint_dir, new_run_id, table_location
+from tidemark.sources.workspace import new_run_id, table_location
 
 
 @dataclass
@@ -32,27 +32,28 @@ def run_profiles(spark: SparkSession, profiles: DataFrame, logged_at=None, proc_
                  run_id: str | None = None) -> ProfileRun:
     """Append the log rows of computed profiles and raise the diagnostics they call for.
 
+    The log write is the one pass that computes the profiles; diagnostics are derived from
+    the rows as written (a readable table always has a row count, an unreadable one none).
     If appending to the log fails, one write-failure diagnostic per table is appended
     instead; a failure to write diagnostics reaches the caller.
     """
     run_id = run_id or new_run_id()
-    checkpoint_dir(spark)
-    kept = profiles.select(*tables.TABLE_KEYS, "exists", "tier", "rowscount", "time_up", "maxrecdate")
-    kept = kept.checkpoint(eager=True)
-    rows = prof.log_rows(kept, clock(logged_at))
+    rows = prof.log_rows(profiles, clock(logged_at))
     log_location = log_location or table_location(spark, "load_log")
     diagnostics_location = diagnostics_location or table_location(spark, "error_log")
     try:
         written = sinks.append_load_log(spark, rows, run_id, log_location)
         failures = sinks.empty_diagnostics(spark)
+        missing_time = written.where(F.col("time_up").isNull() & F.col("rowscount").isNotNull())
     except Exception:
         written = spark.createDataFrame([], tables.LOAD_LOG)
-        failures = sinks.diagnostic_rows(kept.select(*tables.TABLE_KEYS), prof.LOG_WRITE_FAILED_MESSAGE, proc_group)
-    missing = sinks.diagnostic_rows(prof.readable_without_timestamp(kept), prof.NO_TIMESTAMP_MESSAGE, proc_group)
+        failures = sinks.diagnostic_rows(profiles.select(*tables.TABLE_KEYS), prof.LOG_WRITE_FAILED_MESSAGE, proc_group)
+        missing_time = prof.readable_without_timestamp(profiles)
+    missing = sinks.diagnostic_rows(missing_time.select(*tables.TABLE_KEYS), prof.NO_TIMESTAMP_MESSAGE, proc_group)
     raised = sinks.append_diagnostics(spark, missing.unionByName(failures), run_id, diagnostics_location)
     return ProfileRun(
         run_id=run_id,
-        profiles=kept,
+        profiles=profiles,
         log_rows=written,
         no_timestamp=raised.where(F.col("description") == prof.NO_TIMESTAMP_MESSAGE),
         write_failures=raised.where(F.col("description") == prof.LOG_WRITE_FAILED_MESSAGE),
