@@ -91,8 +91,7 @@ class ProfilePlan:
 
     def __init__(self, registry: DataFrame, landed_schema: T.StructType):
         self.schema = {f.name: f.dataType for f in landed_schema.fields}
-        self.load_names = [n for n in _named(registry, self.schema, "update_timestamp_column_name")]
-        self.date_names = [n for n in _named(registry, self.schema, "maxrecdate_column_name")]
+        self.load_names, self.date_names, self.text_tables = _named(registry, self.schema)
         self.has_default = DEFAULT_LOAD_COLUMN in self.schema and convertible(self.schema[DEFAULT_LOAD_COLUMN])
         counted = set(self.load_names) | ({DEFAULT_LOAD_COLUMN} if self.has_default else set())
         self.counted = sorted(counted)
@@ -120,12 +119,13 @@ class ProfilePlan:
         """
         if not self.text_names or registry is None:
             return landed.groupBy(*TABLE_KEYS).agg(*self.aggregates())
+        # text_tables counts (with possible repeats across roles) an upper bound of the names.
+        if self.text_tables > BROADCAST_TABLE_NAMES:
+            return landed.groupBy(*TABLE_KEYS).agg(*self.aggregates())
         naming = registry.where(
             F.col("update_timestamp_column_name").isin(*self.text_names)
             | F.col("maxrecdate_column_name").isin(*self.text_names)
         ).select("table_name").distinct()
-        if naming.count() > BROADCAST_TABLE_NAMES:
-            return landed.groupBy(*TABLE_KEYS).agg(*self.aggregates())
         fixed = [n for n in self.index if n not in self.text_names]
         main = landed.groupBy(*TABLE_KEYS).agg(*self.aggregates(fixed))
         text = (
@@ -197,12 +197,27 @@ def with_tiers(measured: DataFrame) -> DataFrame:
     )
 
 
-def _named(registry: DataFrame, schema: dict, name_column: str) -> list[str]:
+def _named(registry: DataFrame, schema: dict) -> tuple[list[str], list[str], int]:
+    """Landed columns the registry names as load and as business-date columns, and the
+    number of table names that name a text column, in one small query.
+
+    The driver receives at most two rows per landed column plus one count.
+    """
     present = [n for n, t in schema.items() if convertible(t)]
+    text = [n for n in present if isinstance(schema[n], T.StringType)]
     if not present:
-        return []
-    rows = registry.where(F.col(name_column).isin(*present)).select(name_column).distinct().collect()
-    return sorted(r[0] for r in rows)
+        return [], [], 0
+    roles = F.explode(F.array(
+        F.struct(F.lit("load").alias("role"), F.col("update_timestamp_column_name").alias("name")),
+        F.struct(F.lit("date").alias("role"), F.col("maxrecdate_column_name").alias("name")),
+    ))
+    named = registry.select("table_name", roles.alias("r")).where(F.col("r.name").isin(*present))
+    rows = named.groupBy("r.role", "r.name").agg(
+        F.count_distinct(F.when(F.col("r.name").isin(*text) if text else F.lit(False), F.col("table_name"))).alias("_t")
+    ).collect()
+    loads = sorted(r["name"] for r in rows if r["role"] == "load")
+    dates = sorted(r["name"] for r in rows if r["role"] == "date")
+    return loads, dates, sum(r["_t"] for r in rows)
 
 
 def profile_frame(registry: DataFrame, landed: DataFrame, requests: DataFrame | None = None,
