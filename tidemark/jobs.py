@@ -10,7 +10,6 @@ suit the bundled tables; pass others as keyword arguments.
 
 from __future__ import annotations
 
-import datetime as _dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -298,20 +297,16 @@ def source_key(root: str) -> str:
 
 
 def profile_history(spark: SparkSession, root: str, start: str = "2024-12-01", end: str = "2024-12-19") -> DataFrame:
-    """Backfill daily profiles one day at a time; a rerun resumes at the first missing day."""
+    """Backfill daily profiles for a period in one job, one folder per day.
+
+    The period's rows land under `period=<start>_<end>`; a rerun of the same period finds
+    that write committed and reads it back instead of adding the rows again.
+    """
     location = table_location(spark, f"profile_history/source={source_key(root)}")
-    history = land.profile_history(T.landed(spark, root), start, end).checkpoint(eager=True)
-    day = _dt.date.fromisoformat(start)
-    last = _dt.date.fromisoformat(end)
-    while day <= last:
-        rows = history.where(F.col("day") == F.lit(day)).drop("day")
-        sinks.write_partition(rows, location, "day", day.isoformat())
-        day += _dt.timedelta(days=1)
+    history = land.profile_history(T.landed(spark, root), start, end)
+    path = sinks.write_partition(history, location, "period", f"{start}_{end}", partition_by="day")
     schema = "schema_name string, table_name string, rows bigint, max_loaded_at timestamp, day date"
-    written = spark.read.schema(schema).parquet(location)
-    return written.where(F.col("day").between(F.lit(start).cast("date"), F.lit(end).cast("date"))).select(
-        "day", "schema_name", "table_name", "rows", "max_loaded_at"
-    )
+    return spark.read.schema(schema).parquet(path).select("day", "schema_name", "table_name", "rows", "max_loaded_at")
 
 
 # Tasks, notices, diagnostics ----------------------------------------------------------

@@ -31,15 +31,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def write_partition(df: DataFrame, location: str, column: str, value) -> str:
+def write_partition(df: DataFrame, location: str, column: str, value, partition_by: str | None = None) -> str:
     """Write rows as the partition `column=value` of a table, at most once.
 
     A partition whose write committed (it holds `_SUCCESS`) is left as it is, so a retried
     run or a replayed micro-batch does not add its rows twice. Nothing is ever deleted.
+    `partition_by` splits the rows further into one sub-folder per value, in the same job.
     """
     path = f"{location.rstrip('/')}/{column}={value}"
     if not path_exists(df.sparkSession, f"{path}/_SUCCESS"):
-        df.write.mode("append").parquet(path)
+        writer = df.write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
     return path
 
 
