@@ -18,6 +18,7 @@ from tidemark.functions.time import US_PER_DAY, US_PER_HOUR, utc_date, utc_hour,
 from tidemark.operators import loadlog, registry as reg
 from tidemark.operators.ordering import with_previous
 from tidemark.sources.tables import TABLE_KEYS
+from tidemark.sources.workspace import checkpoint_dir
 
 KEYS = list(TABLE_KEYS)
 FEATURES = (
@@ -81,11 +82,14 @@ def cadence_classifier(registry: DataFrame, log: DataFrame, held_out: Column | N
     """Suggest a known cadence code for every active table from its load history alone.
 
     Trained on active tables whose code is known (excluding `held_out` ones), applied to
-    all active tables. Tables without history get the features' fill value.
+    all active tables. Tables without history get the features' fill value. The feature rows
+    (one per active table) are checkpointed once, so the indexer, the forest's passes and the
+    scoring read them instead of aggregating the whole log again each time.
     """
     active = reg.active(registry).groupBy(*KEYS).agg(F.min("periodicl").alias("periodicl"))
     features = cadence_features(log)
-    rows = active.join(features, KEYS, "left").fillna(-1.0, subset=list(FEATURES))
+    checkpoint_dir(registry.sparkSession)
+    rows = active.join(features, KEYS, "left").fillna(-1.0, subset=list(FEATURES)).checkpoint(eager=True)
     labelled = rows.where(F.col("periodicl").isin(*P.KNOWN_CODES))
     if held_out is not None:
         labelled = labelled.where(~held_out)
