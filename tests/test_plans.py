@@ -67,3 +67,14 @@ def test_single_table_profile_pushes_names_into_the_scan(spark, data_root):
     df = prof.profile_frame(registry, pushed, monitor.single_table(spark, "nsi", "currency_rate"))
     text = plan_text(df)
     assert "PushedFilters: [IsNotNull(schema_name), IsNotNull(table_name), EqualTo(schema_name,nsi)" in text
+
+
+def test_shared_weekly_deadline_aggregates_instead_of_windowing_by_code(spark, data_root):
+    # A cadence code may cover most tables; a window partitioned by it alone would put all
+    # of them in one task, where a grouped minimum combines them map-side.
+    root = os.path.join(data_root, "sf0.001")
+    for df in (jobs.status_report(spark, root), jobs.status_history(spark, root)):
+        text = plan_text(df)
+        windows = [line for line in text.splitlines() if "Window [" in line and "periodicl" in line]
+        assert not windows
+        assert "HashAggregate(keys=[periodicl" in text or "HashAggregate(keys=[day" in text

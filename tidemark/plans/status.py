@@ -2,7 +2,7 @@
 
     report rows   active registry LEFT JOIN latest log rows (one shuffle of the log by table)
     context       one-row working-day aggregate of the calendar, broadcast
-    deadlines     at most seven rows (one per weekly code), broadcast; or, per table, a
+    deadlines     a grouped minimum per weekly code (at most seven rows, broadcast); or, per table, a
                   lookup in the size-checked next-working-day grid
     grade         one CASE expression per row, inside whole-stage code generation
 """
@@ -46,10 +46,7 @@ def grade_rows(rwl: DataFrame, calendar: DataFrame, as_of=None, policy: P.Policy
     if policy.weekly_scope == "table":
         rows = workdays.attach_deadline(rows, calendar, "periodicl", "time_up")
     else:
-        # The shared deadline depends on each code's stalest load. A window over the report
-        # rows (one per table) finds it without reading the log a second time.
-        oldest = F.min("time_up").over(Window.partitionBy("periodicl"))
-        rows = rows.withColumn("_oldest", F.when(F.col("periodicl").isin(*P.WEEKLY_CODES), oldest))
+        rows = with_shared_oldest(rows, (), 1)
         rows = workdays.attach_deadline(rows, calendar, "periodicl", "_oldest").drop("_oldest")
     return rows.select(
         *[c for c in REPORT_COLUMNS if c not in _DERIVED], rules.grade(now, policy).alias("status"),
@@ -57,6 +54,23 @@ def grade_rows(rwl: DataFrame, calendar: DataFrame, as_of=None, policy: P.Policy
     ).select(*REPORT_COLUMNS)
 
 
+def with_shared_oldest(rows: DataFrame, keys: tuple[str, ...], key_values: int) -> DataFrame:
+    """Add `_oldest`: the stalest time_up among the rows sharing a weekly code (and `keys`).
+
+    The shared weekly deadline depends on it. A grouped aggregate combines map-side, so a code
+    that most tables share is never gathered into one task; the result has at most seven rows
+    per value of `keys` (`key_values` of them) and is broadcast when that bound is small.
+    """
+    oldest = (
+        rows.where(F.col("periodicl").isin(*P.WEEKLY_CODES))
+        .groupBy(*keys, "periodicl")
+        .agg(F.min("time_up").alias("_oldest"))
+    )
+    if key_values * len(P.WEEKLY_CODES) <= workdays.BROADCAST_GRID_ROWS:
+        oldest = F.broadcast(oldest)
+    return rows.join(oldest, [*keys, "periodicl"], "left")
+
+
 _DERIVED = {
     "status", "update_year", "update_month", "update_day", "update_hour",
     "update_timestamp_text", "time_up_without_time",
@@ -198,8 +212,8 @@ def status_history(registry: DataFrame, log: DataFrame, calendar: DataFrame, sta
     if policy.weekly_scope == "table":
         rows = workdays.attach_deadline(rows, calendar, "periodicl", "time_up")
     else:
-        oldest = F.min("time_up").over(Window.partitionBy("day", "periodicl"))
-        rows = rows.withColumn("_oldest", F.when(F.col("periodicl").isin(*P.WEEKLY_CODES), oldest))
+        days = (_dt.date.fromisoformat(end) - _dt.date.fromisoformat(start)).days + 1
+        rows = with_shared_oldest(rows, ("day",), days)
         rows = workdays.attach_deadline(rows, calendar, "periodicl", "_oldest").drop("_oldest")
     return rows.select(
         "day", *TABLE_KEYS, "periodicl", "data_engineer", "time_up",
