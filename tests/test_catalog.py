@@ -28,3 +28,14 @@ def test_catalog_tiers_and_isolation(spark, scratch):
             "c": ("count_only", 3, None, None),
             "missing": ("unreadable", None, None, None),
         }
+
+
+def test_catalog_rerun_into_the_same_location_adds_no_rows_twice(spark, scratch):
+    write_table(spark, scratch, "s", "a", [(1, dt.datetime(2024, 1, 10))], "id bigint, update_timestamp timestamp")
+    write_table(spark, scratch, "s", "b", [(1,), (2,)], "id bigint")
+    reg = registry(spark, [registry_row(t) for t in ("a", "b")])
+    read = catalog.folder_reader(spark, scratch)
+    location = os.path.join(scratch, "profiles")
+    first = sorted(tuple(r) for r in catalog.profile_catalog(spark, reg, read, chunk_size=1, location=location).collect())
+    again = sorted(tuple(r) for r in catalog.profile_catalog(spark, reg, read, chunk_size=1, location=location).collect())
+    assert first == again and len(first) == 2

@@ -1,16 +1,19 @@
 """Profiling tables that are stored separately, one table per registry entry.
 
 When each monitored table is its own catalog table or folder, a profile is one aggregate per
-table. The driver holds only the registry's names and the finished one-row profiles: tables
-are profiled in chunks whose one-row aggregates are combined with unionByName and run as
-one job, so planning stays bounded however many tables are registered. A chunk that fails
-is retried table by table, and a table that still fails is logged as unreadable, so one
-broken table never stops the others.
+table. The driver holds only the registry's names: tables are profiled in chunks whose
+one-row aggregates are combined with unionByName and written by one job as one committed
+partition of a shared profile table, so planning stays bounded however many tables are
+registered and no profile passes through the driver. A few chunks run at once, as
+concurrent Spark jobs. A chunk that fails is retried table by table, and a table that still
+fails is logged as unreadable, so one broken table never stops the others. Rerunning with
+the same `location` skips the chunks that already committed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators import profile as prof
+from tidemark.sources import sinks
 from tidemark.sources.tables import TABLE_KEYS
+from tidemark.sources.workspace import new_run_id, table_location
 
 PROFILE_SCHEMA = T.StructType([
     T.StructField("schema_name", T.StringType()), T.StructField("table_name", T.StringType()),
@@ -75,10 +80,6 @@ def one_table(df: DataFrame, schema: str, table: str, load_column: str | None, d
     )
 
 
-def _unreadable(spark: SparkSession, schema: str, table: str, load_column, date_column) -> DataFrame:
-    return spark.createDataFrame([(schema, table, load_column, date_column, False) + (None,) * 6], PROFILE_SCHEMA)
-
-
 def registered_tables(registry: DataFrame) -> list:
     """(schema, table, load column, business-date column) per registered pair, names only."""
     per_pair, per_name = prof.registry_resolution(registry)
@@ -88,24 +89,39 @@ def registered_tables(registry: DataFrame) -> list:
     return [tuple(r) for r in resolved.orderBy(*TABLE_KEYS).collect()]
 
 
+def _profile_chunk(spark: SparkSession, read, chunk: list, location: str, number: int) -> None:
+    """Write one chunk's profiles as partition `chunk=number`; fall back table by table."""
+    try:
+        frames = [one_table(read(s, t), s, t, load, date) for s, t, load, date in chunk]
+        sinks.write_partition(reduce(DataFrame.unionByName, frames), location, "chunk", number)
+        return
+    except Exception:
+        pass
+    rows = []
+    for s, t, load, date in chunk:
+        try:
+            rows.extend(one_table(read(s, t), s, t, load, date).collect())
+        except Exception:
+            rows.append((s, t, load, date, False) + (None,) * 6)
+    sinks.write_partition(spark.createDataFrame(rows, PROFILE_SCHEMA), location, "chunk", number)
+
+
 def profile_catalog(spark: SparkSession, registry: DataFrame, read: Callable[[str, str], DataFrame],
-                    tables: list | None = None, chunk_size: int = 64) -> DataFrame:
+                    tables: list | None = None, chunk_size: int = 64, location: str | None = None,
+                    parallel_chunks: int = 4) -> DataFrame:
     """Profiles of separately stored tables, with the same tiers as the landed-table profile.
 
     `tables` defaults to every registered pair; `read(schema, table)` opens one table.
+    Profiles are written under `location` (a fresh folder of the workspace by default) and
+    read back from there; pass the folder of an interrupted run to finish it.
     """
     entries = tables if tables is not None else registered_tables(registry)
-    finished = []
-    for start in range(0, len(entries), chunk_size):
-        chunk = entries[start:start + chunk_size]
-        try:
-            frames = [one_table(read(s, t), s, t, load, date) for s, t, load, date in chunk]
-            finished.extend(reduce(DataFrame.unionByName, frames).collect())
-        except Exception:
-            for s, t, load, date in chunk:
-                try:
-                    finished.extend(one_table(read(s, t), s, t, load, date).collect())
-                except Exception:
-                    finished.extend(_unreadable(spark, s, t, load, date).collect())
-    profiles = spark.createDataFrame(finished, PROFILE_SCHEMA)
+    if not entries:
+        return prof.with_tiers(spark.createDataFrame([], PROFILE_SCHEMA))
+    location = location or table_location(spark, f"catalog_profile/run={new_run_id()}")
+    chunks = [entries[start:start + chunk_size] for start in range(0, len(entries), chunk_size)]
+    with ThreadPoolExecutor(max_workers=max(1, parallel_chunks)) as pool:
+        for done in [pool.submit(_profile_chunk, spark, read, chunk, location, n) for n, chunk in enumerate(chunks)]:
+            done.result()
+    profiles = spark.read.schema(PROFILE_SCHEMA).parquet(location).select(*PROFILE_SCHEMA.fieldNames())
     return prof.with_tiers(profiles)
