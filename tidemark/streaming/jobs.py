@@ -131,8 +131,11 @@ def read_profile_stream(spark: SparkSession, registry: DataFrame, landed_schema:
         empty = spark.createDataFrame([], landed_schema)
         return prof.profile_frame(registry, empty, plan=plan, include_registered=False)
     totals = spark.read.parquet(sink)
-    newest = totals.groupBy(*KEYS).agg(F.max(BATCH).alias("_b"))
-    current = totals.join(newest, KEYS, "inner").where(F.col(BATCH) == F.col("_b")).drop(BATCH, "_b")
+    # The newest batch's totals per table, picked in one grouped pass rather than a self-join.
+    measures = [c for c in totals.columns if c not in KEYS and c != BATCH]
+    current = totals.groupBy(*KEYS).agg(F.max_by(F.struct(*measures), F.col(BATCH)).alias("_t")).select(
+        *KEYS, *[F.col(f"_t.{c}").alias(c) for c in measures]
+    )
     empty = spark.createDataFrame([], landed_schema)
     return prof.profile_frame(registry, empty, measured=current, plan=plan, include_registered=False)
 
