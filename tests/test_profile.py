@@ -132,6 +132,15 @@ def test_path_exists(spark, scratch):
     assert not sinks.path_exists(spark, os.path.join(scratch, "missing", "_SUCCESS"))
 
 
+def test_read_parquet_if_present(spark, scratch):
+    location = os.path.join(scratch, "present")
+    assert sinks.read_parquet_if_present(spark, location) is None
+    sinks.write_partition(spark.range(4), location, "batch_id", 0)
+    sinks.write_partition(spark.range(2), location, "batch_id", 1)
+    rows = sinks.read_parquet_if_present(spark, location)
+    assert sorted(r.batch_id for r in rows.collect()) == [0, 0, 0, 0, 1, 1]
+
+
 def test_unreadable_column_only_disables_its_measure(spark, scratch):
     land = landed(spark).withColumn(
         "loaded_at", F.when(F.col("row_id") == 3, F.raise_error(F.lit("damaged"))).otherwise(F.col("loaded_at"))

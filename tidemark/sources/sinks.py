@@ -26,11 +26,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         spark.read.format("binaryFile").load(path)
         return True
     except AnalysisException as error:
-        if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
+        if _is_missing_path(error):
             return False
         raise
 
 
+def _is_missing_path(error: AnalysisException) -> bool:
+    return "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error)
+
+
+def read_parquet_if_present(spark: SparkSession, location: str, schema=None) -> DataFrame | None:
+    """The Parquet table at `location`, or None where nothing has been written there yet.
+
+    Resolving the read itself is the existence check, so a folder with many partitions is
+    listed once rather than once to check and again to read.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(location)
+    except AnalysisException as error:
+        if _is_missing_path(error):
+            return None
+        raise
+
+
 def write_partition(df: DataFrame, location: str, column: str, value, partition_by: str | None = None) -> str:
     """Write rows as the partition `column=value` of a table, at most once.
 

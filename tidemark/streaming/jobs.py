@@ -36,10 +36,9 @@ def _run(stream: DataFrame, process, checkpoint: str, output_mode: str = "append
 
 
 def _read_sink(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
-    if not sinks.path_exists(spark, location):
-        return spark.createDataFrame([], schema)
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType(), True)])
-    return spark.read.schema(full).parquet(location)
+    rows = sinks.read_parquet_if_present(spark, location, full)
+    return spark.createDataFrame([], full) if rows is None else rows
 
 
 # Notices ------------------------------------------------------------------------------
@@ -127,10 +126,10 @@ def profile_stream(spark: SparkSession, registry: DataFrame, landed: DataFrame,
 def read_profile_stream(spark: SparkSession, registry: DataFrame, landed_schema: T.StructType, sink: str) -> DataFrame:
     """Profiles of every landed table from the newest running totals in the sink."""
     plan = prof.ProfilePlan(registry, landed_schema)
-    if not sinks.path_exists(spark, sink):
+    totals = sinks.read_parquet_if_present(spark, sink)
+    if totals is None:
         empty = spark.createDataFrame([], landed_schema)
         return prof.profile_frame(registry, empty, plan=plan, include_registered=False)
-    totals = spark.read.parquet(sink)
     # The newest batch's totals per table, picked in one grouped pass rather than a self-join.
     measures = [c for c in totals.columns if c not in KEYS and c != BATCH]
     current = totals.groupBy(*KEYS).agg(F.max_by(F.struct(*measures), F.col(BATCH)).alias("_t")).select(
@@ -168,9 +167,9 @@ def on_load(spark: SparkSession, registry: DataFrame, landed: DataFrame, notices
 
 def read_on_load(spark: SparkSession, log_location: str) -> DataFrame:
     """One row per named table: the profile from the newest batch that named it."""
-    if not sinks.path_exists(spark, log_location):
+    log = sinks.read_parquet_if_present(spark, log_location)
+    if log is None:
         return spark.createDataFrame([], tables.LOAD_LOG)
-    log = spark.read.parquet(log_location)
     newest = log.groupBy(*KEYS).agg(F.max(F.struct("update_timestamp", "rowscount", "time_up", "maxrecdate")).alias("_n"))
     return newest.select(
         "table_name", F.col("_n.rowscount").alias("rowscount"), F.col("_n.time_up").alias("time_up"),
