@@ -134,6 +134,8 @@ def rowscount_anomalies(log: DataFrame, threshold: float = 6.0) -> DataFrame:
 
     Changes between successive logging stamps are scored by their distance from the
     table's median change in units of its median absolute deviation (robust z-score).
+    The changes feed three passes (median, deviation, scoring), so they are checkpointed
+    once instead of re-running the previous-row pipeline over the log for each pass.
     """
     stamps = (
         log.where(F.col("update_timestamp").isNotNull() & F.col("rowscount").isNotNull())
@@ -141,8 +143,11 @@ def rowscount_anomalies(log: DataFrame, threshold: float = 6.0) -> DataFrame:
         .agg(F.max("rowscount").alias("rowscount"))
     )
     paired = with_previous(stamps, KEYS, "update_timestamp", ["rowscount"], utc_date(F.col("update_timestamp")))
-    deltas = paired.where(F.col("prev_rowscount").isNotNull()).withColumn(
-        "delta", F.col("rowscount") - F.col("prev_rowscount")
+    checkpoint_dir(log.sparkSession)
+    deltas = (
+        paired.where(F.col("prev_rowscount").isNotNull())
+        .withColumn("delta", F.col("rowscount") - F.col("prev_rowscount"))
+        .checkpoint(eager=True)
     )
     medians = deltas.groupBy(*KEYS).agg(
         F.percentile_approx("delta", 0.5, 1000).alias("median_delta"), F.count(F.lit(1)).alias("changes")
