@@ -19,11 +19,13 @@ def age_us(as_of: Column) -> Column:
     return elapsed_us(as_of, F.col("time_up"))
 
 
-def age_rule_status(rwl: DataFrame, as_of: Column, policy: P.Policy = P.DEFAULT_POLICY) -> DataFrame:
+def age_rule_status(rwl: DataFrame, as_of: Column, policy: P.Policy = P.DEFAULT_POLICY,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
+    """Age and limit of each report row; `keep` names further columns to carry along."""
     limit = P.limit_us(F.col("periodicl"), policy)
     return rwl.select(
         "schema_name", "table_name", "periodicl", "time_up",
-        age_us(as_of).alias("age_us"), limit.alias("limit_us"),
+        age_us(as_of).alias("age_us"), limit.alias("limit_us"), *keep,
     ).withColumn("within_limit", F.col("age_us") < F.col("limit_us"))
 
 

@@ -96,9 +96,7 @@ def publish_status_view(registry: DataFrame, log: DataFrame, calendar: DataFrame
 
 
 def freshness_by_engineer(rwl: DataFrame, as_of=None, policy: P.Policy = P.DEFAULT_POLICY) -> DataFrame:
-    rows = rules.age_rule_status(
-        rwl.select("schema_name", "table_name", "periodicl", "time_up", "data_engineer"), clock(as_of), policy
-    ).join(rwl.select(*TABLE_KEYS, "data_engineer").distinct(), list(TABLE_KEYS), "left")
+    rows = rules.age_rule_status(rwl, clock(as_of), policy, keep=("data_engineer",))
     per_table = rows.groupBy("data_engineer", *TABLE_KEYS).agg(
         F.max("time_up").isNull().alias("_never"),
         F.bool_or(F.col("within_limit") == F.lit(False)).alias("_over"),
