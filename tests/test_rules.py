@@ -109,3 +109,22 @@ def test_weekly_deadline_skips_holiday_and_matches_midnight_load(spark, cal):
     assert got == {"ПТ": "2024-02-09", "ЧТ": "2024-02-08"}
     per_table = {r["table_name"]: str(r["deadline"]) for r in workdays.table_scope_deadlines(rows, cal).collect()}
     assert per_table == {"a": "2024-02-09", "b": "2024-02-08"}
+
+
+def test_age_rule_status_carries_kept_columns(spark):
+    df = report_rows(spark, [("t", "ЕЖ", "2024-06-10 11:00:00", None)])
+    got = rules.age_rule_status(df, instant("2024-06-10 12:00:00"), keep=("data_engineer",)).first()
+    assert got["data_engineer"] == "eng" and got["within_limit"] is True
+
+
+def test_freshness_by_engineer_counts_never_loaded_and_late(spark):
+    df = report_rows(spark, [
+        ("fresh", "ЕЖ", "2024-06-10 11:00:00", None),
+        ("late", "ЕЖ", "2024-06-01 00:00:00", None),
+        ("never", "ЕЖ", None, None),
+    ])
+    owner = F.when(F.col("table_name") == "never", F.lit("bo")).otherwise(F.lit("ann"))
+    df = df.withColumn("data_engineer", owner)
+    got = {r["data_engineer"]: (r["tables"], r["never_loaded"], r["over_limit"])
+           for r in status.freshness_by_engineer(df, "2024-06-10 12:00:00").collect()}
+    assert got == {"ann": (2, 0, 1), "bo": (1, 1, 0)}
