@@ -55,8 +55,10 @@ def copy_groups(documents: DataFrame) -> DataFrame:
 
 def drop_copies(documents: DataFrame) -> DataFrame:
     """The documents whose text is not that of another one that stays, with all their columns."""
-    dropped = copy_groups(documents.select("doc_id", "text")).where(~F.col("kept")).select("doc_id")
-    return documents.join(dropped, documents["doc_id"].eqNullSafe(dropped["doc_id"]), "left_anti")
+    dropped = copy_groups(documents.select("doc_id", "text")).where(~F.col("kept")).select("doc_id", "text_sha256")
+    digest = F.sha2(F.coalesce(documents["text"], F.lit("")), 256)
+    same = documents["doc_id"].eqNullSafe(dropped["doc_id"]) & (digest == dropped["text_sha256"])
+    return documents.join(dropped, same, "left_anti")
 
 
 #: copy_groups as one SQL statement over a table `documents`.

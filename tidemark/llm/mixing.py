@@ -25,7 +25,7 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SOURCE_WEIGHTS = (5, 2, 1)
 TOTAL_PERCENT = 150
 MAX_COPIES = 2
-BLOCK_DOCUMENTS = 20_000
+BLOCK_DOCUMENTS = 2_000
 
 _UNDECIDED = 1e-9
 

@@ -157,16 +157,20 @@ def choose_cutoff(levels: pd.DataFrame, max_false_rejection: float, error: float
     return best
 
 
-def learn_cutoffs(documents: DataFrame, labels: DataFrame, max_false_rejection: float = 0.05,
+def measure(documents: DataFrame) -> DataFrame:
+    """doc_id, stratum and counts (`m`) of each document."""
+    return documents.select("doc_id", stratum(F.col("lang")).alias("stratum"), measures(F.col("text")).alias("m"))
+
+
+def learn_cutoffs(measured: DataFrame, labels: DataFrame, max_false_rejection: float = 0.05,
                   error: float = 0.05) -> DataFrame:
     """One row per stratum with a column per signal: its cutoff in hundredths, or null for none.
 
-    `documents` has doc_id, lang and text, `labels` doc_id and quality (1 good, 0 bad). With probability
+    `measured` comes from `measure`, `labels` has doc_id and quality (1 good, 0 bad). With probability
     1 - error, in every stratum at once, the cutoffs together reject at most `max_false_rejection` of
     the good documents like those labelled.
     """
     quality = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    measured = documents.select("doc_id", stratum(F.col("lang")).alias("stratum"), measures(F.col("text")).alias("m"))
     judged = measured.where(~base_failed(F.col("m"))).join(quality, "doc_id")
     levels = F.explode(F.array(*(F.struct(F.lit(s).alias("signal"), signal_level(F.col("m"), s).alias("level"))
                                  for s in SIGNALS)))
@@ -189,32 +193,25 @@ def learn_cutoffs(documents: DataFrame, labels: DataFrame, max_false_rejection:
     return counts.groupBy("stratum").applyInPandas(cutoffs, schema).checkpoint()
 
 
-def judge(documents: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """Columns `document` (the whole input row), `m` (its counts), `base_failed` and `kept`.
-
-    A document is kept unless a base rule or one of its stratum's cutoffs rejects it.
-    """
+def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """Add base_failed and kept: neither a base rule nor a cutoff of the document's stratum rejects it."""
     few = cutoffs.count() <= 10_000
-    measured = documents.select(F.struct("*").alias("document"), stratum(F.col("lang")).alias("stratum"),
-                                measures(F.col("text")).alias("m"))
     rejected = F.lit(False)
     for signal in SIGNALS:
         rejected = rejected | F.coalesce(signal_level(F.col("m"), signal) > F.col(signal), F.lit(False))
-    return (
-        measured.join(F.broadcast(cutoffs) if few else cutoffs, "stratum", "left")
-        .select("document", "m", base_failed(F.col("m")).alias("base_failed"),
-                (~base_failed(F.col("m")) & ~rejected).alias("kept"))
-    )
+    return measured.join(F.broadcast(cutoffs) if few else cutoffs, "stratum", "left").select(
+        *measured.columns, base_failed(F.col("m")).alias("base_failed"),
+        (~base_failed(F.col("m")) & ~rejected).alias("kept"))
 
 
 def quality_verdicts(documents: DataFrame, labels: DataFrame, **risk) -> DataFrame:
     """Per document: doc_id, its counts, base_failed and kept."""
-    narrow = documents.select("doc_id", "lang", "text")
-    judged = judge(narrow, learn_cutoffs(narrow, labels, **risk))
-    return judged.select("document.doc_id", "m.*", "base_failed", "kept")
+    measured = measure(documents).checkpoint()
+    return judge(measured, learn_cutoffs(measured, labels, **risk)).select("doc_id", "m.*", "base_failed", "kept")
 
 
 def keep_good(documents: DataFrame, labels: DataFrame, **risk) -> DataFrame:
     """The documents that the rules keep, with all their columns."""
-    cutoffs = learn_cutoffs(documents.select("doc_id", "lang", "text"), labels, **risk)
-    return judge(documents, cutoffs).where("kept").select("document.*")
+    cutoffs = learn_cutoffs(measure(documents), labels, **risk)
+    whole = documents.select(F.struct("*").alias("document"), stratum(F.col("lang")).alias("stratum"), measures(F.col("text")).alias("m"))
+    return judge(whole, cutoffs).where("kept").select("document.*")
