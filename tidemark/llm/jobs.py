@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import exact_dedup, main_text, mixing, quality_rules, tokenize
+from tidemark.llm import exact_dedup, main_text, mixing, near_dedup, quality_rules, tokenize
 from tidemark.sources.workspace import checkpoint_dir
 
 
@@ -31,6 +31,11 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.copy_groups(read(spark, folder, "documents"))
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with its group of near-duplicates and whether it is the one that stays."""
+    return near_dedup.near_groups(read(spark, folder, "documents")).drop("text_key")
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each page and its length in code points."""
     pages = read(spark, folder, "pages")
