@@ -8,8 +8,8 @@ coordinates at once.
 
 Documents that agree in a band of coordinates are candidates. Within a band each links to one centre,
 never to all others; links count only if the exact weighted Jaccard similarity reaches the threshold.
-Whatever the centres left in different groups is then compared directly, so groups are as complete as the
-bands are.
+Texts of one band that the centres left in different groups are compared too if they share one of their
+rarest shingles, which similar texts always do; so groups are as complete as the bands are.
 
 Texts that are equal form one node, whatever their number. Null texts count as empty and texts without
 words are alike. A text of fewer than five words is one shingle. Documents with a null doc_id take part
@@ -22,7 +22,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm import textscan
@@ -162,6 +162,28 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(similarity(F.col("a_shingles"), F.col("b_shingles")) >= MIN_SIMILARITY).select("a", "b"))
 
 
+def _sharing_rare_shingles(nodes: DataFrame) -> DataFrame:
+    """Pairs (a, b) of nodes (node, component, shingles) in different components that may be similar.
+
+    Similar sets share one of their rarest shingles: if all of the rarest fifth of one set (and one more)
+    were missing in the other, too few would be left. Passages that many texts share are not rare, so
+    texts with nothing else in common never meet.
+    """
+    size = F.size("shingles")
+    counted = nodes.select("node", "component", size.alias("size"), F.explode("shingles").alias("shingle")).withColumn(
+        "nodes", F.count("*").over(Window.partitionBy("shingle")))
+    rarest = counted.groupBy("node", "component", "size").agg(F.sort_array(F.collect_list(F.struct("nodes", "shingle"))).alias("shingles"))
+    needed = F.ceil(MIN_SIMILARITY * F.col("size") - 1e-9)
+    rarest = rarest.select("node", "component", "size", F.posexplode(F.slice("shingles", F.lit(1), (F.col("size") - needed + 1).cast("int"))))
+    rarest = rarest.where("col.nodes > 1").select("node", "component", "size", "pos", F.col("col.shingle").alias("shingle")).checkpoint()
+    a, b = (rarest.select("shingle", *(F.col(c).alias(f"{x}_{c}") for c in ("node", "component", "size", "pos"))) for x in "ab")
+    # Before the first shared shingle nothing is common, so at most the shorter rest of the two sets is.
+    in_common = F.least(F.col("a_size") - F.col("a_pos"), F.col("b_size") - F.col("b_pos"))
+    possible = (F.col("a_node") < F.col("b_node")) & (F.col("a_component") != F.col("b_component")) & (
+        (1 + MIN_SIMILARITY) * in_common + 1e-6 >= MIN_SIMILARITY * (F.col("a_size") + F.col("b_size")))
+    return a.join(b, (a["shingle"] == b["shingle"]) & possible).select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()
+
+
 def near_groups(documents: DataFrame) -> DataFrame:
     """Per document: doc_id, group_id (the group's smallest doc_id), group_size, kept and text_key.
 
@@ -174,10 +196,14 @@ def near_groups(documents: DataFrame) -> DataFrame:
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("bands").alias("bands")).checkpoint()
     entries = nodes.select("node", F.explode("bands").alias("band"))
 
-    # Each band's centre comes first in one order of all nodes, so a group has few centres.
-    order = F.struct(F.xxhash64("node"), F.col("node"))
-    centres = entries.groupBy("band").agg(F.count("*").alias("nodes"), F.min(order)["node"].alias("centre")).where("nodes > 1")
-    shared = entries.join(centres, "band").select("band", "node", "centre").checkpoint()
+    # A group's original shares more bands than its edited copies do, so the node that meets the most
+    # others in all its bands becomes the centre of each of them.
+    sizes = entries.groupBy("band").agg(F.count("*").alias("nodes")).where("nodes > 1")
+    met = entries.join(sizes, "band").checkpoint()
+    order = F.struct("met", "node")
+    ranked = met.join(met.groupBy("node").agg(F.sum("nodes").alias("met")), "node")
+    centres = ranked.groupBy("band").agg(F.max(order)["node"].alias("centre"))
+    shared = met.join(centres, "band").select("band", "node", "centre").checkpoint()
     starred = shared.where("node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
 
     wanted = shared.select("node").distinct().join(nodes.select("node", "doc_id"), "node")
@@ -190,11 +216,8 @@ def near_groups(documents: DataFrame) -> DataFrame:
     grouped = components(links)
     placed = shared.join(grouped, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
     apart = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = placed.join(apart, "band", "left_semi").checkpoint()
-    a, b = (placed.select("band", F.col("node").alias(x), F.col("component").alias(f"{x}_component")) for x in "ab")
-    tested = starred.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    missed = a.join(b, "band").where("a < b AND a_component != b_component").select("a", "b").distinct().join(tested, ["a", "b"], "left_anti")
-    grouped = components(links.union(_similar(missed, sets)))
+    apart = placed.join(apart, "band", "left_semi").select("node", "component").distinct()
+    grouped = components(links.union(_similar(_sharing_rare_shingles(apart.join(sets, "node")), sets)))
 
     groups = nodes.join(grouped, "node", "left").select("node", "doc_id", "copies", F.coalesce("component", "node").alias("component"))
     named = groups.groupBy("component").agg(F.min("doc_id").alias("group_id"), F.sum("copies").alias("group_size"))
