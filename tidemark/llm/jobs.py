@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import exact_dedup, main_text, mixing, near_dedup, quality_rules, tokenize
+from tidemark.llm import exact_dedup, main_text, mixing, near_dedup, quality_rules, repeats, tokenize
 from tidemark.sources.workspace import checkpoint_dir
 
 
@@ -36,6 +36,11 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return near_dedup.near_groups(read(spark, folder, "documents")).drop("text_key")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document without the byte strings that occur elsewhere too."""
+    return repeats.remove_repeats(read(spark, folder, "documents"))
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each page and its length in code points."""
     pages = read(spark, folder, "pages")

@@ -111,6 +111,11 @@ class SpanHashes:
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self._sums[ends] - self._sums[starts]) * self._down[starts])
 
+    def rolling(self, width: int) -> np.ndarray:
+        """Unfinished hashes (only their high bits are even) of the `width` bytes at each place that has them."""
+        count = max(len(self._sums) - width, 0)
+        return (self._sums[width:] - self._sums[:count]) * self._down[:count]
+
 
 def window_hashes(items: np.ndarray, text: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every `width` consecutive items of one text, and where each window starts."""
