@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import exact_dedup, main_text, mixing, near_dedup, quality_rules, repeats, tokenize
+from tidemark.llm import exact_dedup, line_labels, main_text, mixing, near_dedup, quality_rules, repeats, tokenize
 from tidemark.sources.workspace import checkpoint_dir
 
 
@@ -31,6 +31,11 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.copy_groups(read(spark, folder, "documents"))
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score, learnt from the labelled documents that are not held out."""
+    return line_labels.document_quality(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with its group of near-duplicates and whether it is the one that stays."""
     return near_dedup.near_groups(read(spark, folder, "documents")).drop("text_key")

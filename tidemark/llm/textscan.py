@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text scanned at a time (a longer text is scanned alone).
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
 
 WHITE_SPACE = np.isin(np.arange(256), [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20])
 
