@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.rows import drop_rows
+
 #: Runs merged into one per round, and rounds: RUNS_MERGED ** ROUNDS runs at the bottom.
 RUNS_MERGED = 32
 ROUNDS = 2
@@ -56,9 +58,7 @@ def copy_groups(documents: DataFrame) -> DataFrame:
 def drop_copies(documents: DataFrame) -> DataFrame:
     """The documents whose text is not that of another one that stays, with all their columns."""
     dropped = copy_groups(documents.select("doc_id", "text")).where(~F.col("kept")).select("doc_id", "text_sha256")
-    digest = F.sha2(F.coalesce(documents["text"], F.lit("")), 256)
-    same = documents["doc_id"].eqNullSafe(dropped["doc_id"]) & (digest == dropped["text_sha256"])
-    return documents.join(dropped, same, "left_anti")
+    return drop_rows(documents, dropped, F.sha2(F.coalesce("text", F.lit("")), 256))
 
 
 #: copy_groups as one SQL statement over a table `documents`.

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import exact_dedup, line_labels, main_text, mixing, near_dedup, quality_rules, repeats, tokenize
+from tidemark.llm import exact_dedup, line_dedup, line_labels, main_text, mixing, near_dedup, quality_rules, repeats, tokenize
 from tidemark.sources.workspace import checkpoint_dir
 
 
@@ -21,6 +21,11 @@ def vocabulary_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Which lines of each document repeat an earlier line, up to one word."""
+    return line_dedup.repeated_lines(read(spark, folder, "documents")).drop("document")
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts and whether the quality rules keep it."""
     return quality_rules.quality_verdicts(read(spark, folder, "documents"), read(spark, folder, "labels"))

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import textscan
 from tidemark.llm.components import components
+from tidemark.llm.rows import drop_rows
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -184,13 +185,17 @@ def _sharing_rare_shingles(nodes: DataFrame) -> DataFrame:
     return a.join(b, (a["shingle"] == b["shingle"]) & possible).select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()
 
 
+def _text_key(text: Column) -> Column:
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
+
+
 def near_groups(documents: DataFrame) -> DataFrame:
     """Per document: doc_id, group_id (the group's smallest doc_id), group_size, kept and text_key.
 
     One document of each group is kept, the one that names it; if all have a null doc_id, all of these.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    keyed = documents.select("doc_id", F.unhex(F.substring(F.sha2(text, 256), 1, 32)).alias("text_key"), text.alias("text"))
+    keyed = documents.select("doc_id", _text_key(text).alias("text_key"), text.alias("text"))
     signed = keyed.select("doc_id", "text_key", bands(F.col("text")).alias("bands")).checkpoint()
     nodes = signed.groupBy(F.col("text_key").alias("node")).agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("bands").alias("bands")).checkpoint()
@@ -229,6 +234,4 @@ def near_groups(documents: DataFrame) -> DataFrame:
 def drop_near_copies(documents: DataFrame) -> DataFrame:
     """One document of each group of near-duplicates, with all its columns."""
     dropped = near_groups(documents.select("doc_id", "text")).where(~F.col("kept")).select("doc_id", "text_key")
-    key = F.unhex(F.substring(F.sha2(F.coalesce(documents["text"], F.lit("")), 256), 1, 32))
-    same = documents["doc_id"].eqNullSafe(dropped["doc_id"]) & (key == dropped["text_key"])
-    return documents.join(dropped, same, "left_anti")
+    return drop_rows(documents, dropped, _text_key(F.coalesce("text", F.lit(""))))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import textscan
-from tidemark.llm.tokenize import ranges
+from tidemark.llm.textscan import ranges
 
 LENGTH = 400
 #: Every suffix has a sampled position among its first PERIOD bytes, a square number.

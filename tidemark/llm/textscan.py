@@ -87,6 +87,13 @@ def line_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts[order], ends[np.lexsort((ends, text))], text[order]
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions start, start + 1, ... of every range, one range after another."""
+    total = int(lengths.sum())
+    before = np.cumsum(lengths) - lengths
+    return np.repeat(starts - before, lengths) + np.arange(total)
+
+
 def _power_table(name: str, base: int, size: int) -> np.ndarray:
     if len(_powers[name]) < size:
         factors = np.full(max(size, SLICE_BYTES + 1), base, np.uint64)
@@ -96,21 +103,28 @@ def _power_table(name: str, base: int, size: int) -> np.ndarray:
 
 
 class SpanHashes:
-    """64-bit hashes of any spans of a byte array, each in constant time after one pass.
+    """64-bit hashes of any spans of an array of bytes or of 64-bit items, each in constant time after one pass.
 
     Equal spans have equal hashes wherever they lie. Callers that need certainty compare the bytes.
     """
 
     def __init__(self, data: np.ndarray):
         size = len(data) + 1
-        up = _power_table("up", _BASE, size)
+        self._up = up = _power_table("up", _BASE, size)
         self._down = _power_table("down", pow(_BASE, -1, 2**64), size)
         self._sums = np.zeros(size, np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * up[:len(data)], out=self._sums[1:])
+        items = _BYTE_VALUES[data] if data.dtype == np.uint8 else data
+        np.cumsum(items * up[:len(data)], out=self._sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self._sums[ends] - self._sums[starts]) * self._down[starts])
 
+    def without(self, starts: np.ndarray, ends: np.ndarray, left_out: np.ndarray) -> np.ndarray:
+        """Hashes of the spans without one item each, equal to those of the same items side by side."""
+        before = (self._sums[left_out] - self._sums[starts]) * self._down[starts]
+        after = (self._sums[ends] - self._sums[left_out + 1]) * self._down[left_out + 1]
+        return mix(before + after * self._up[left_out - starts])
+
     def rolling(self, width: int) -> np.ndarray:
         """Unfinished hashes (only their high bits are even) of the `width` bytes at each place that has them."""
         count = max(len(self._sums) - width, 0)
