@@ -113,7 +113,8 @@ def _near_copies(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     halves = distinct.select("words", F.explode(F.array_distinct("halves")).alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1")
     wanted = halves.join(shared, "half").select("words").distinct().join(distinct.select("words", "first"), "words")
-    split = texts.select("id", "document", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    split = texts.select("id", "document", F.posexplode(F.split("text", "\n")).alias("line", "content")).where(
+        F.octet_length("content") >= 2 * MIN_WORDS - 1)
     lines = (
         split.join(wanted.select("words", "first", "first.*"), ["id", "document", "line"])
         .groupBy("words").agg(F.first("first").alias("first"), F.first("content").alias("content")).checkpoint()
