@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_SECONDS = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-COMPACT_DATE = r"^\d{8}$"
-DOTTED_MINUTES = r"^\d{2}\.\d{2}\.\d{4} \d{2}:\d{2}$"
+ISO_SECONDS = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d\z"
+COMPACT_DATE = r"^\d{8}\z"
+DOTTED_MINUTES = r"^\d{2}\.\d{2}\.\d{4} \d{2}:\d{2}\z"
 
 
 def _int(text: Column, start: int, length: int) -> Column:

@@ -372,8 +372,8 @@ def stream_latest_loads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_status(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
-    """Keep the latest-load table current from the streamed log; grade from it on read."""
-    sink, checkpoint = _stream_paths(spark, "latest_loads", root)
+    """Keep a latest-load table of its own current from the streamed log; grade from it on read."""
+    sink, checkpoint = _stream_paths(spark, "status", root)
     streams.latest_loads_stream(spark, T.read_stream(spark, root, "load_log"), sink, checkpoint)
     return streams.status_from_latest(T.registry(spark, root), streams.read_latest(spark, sink),
                                       T.work_calendar(spark, root), as_of)

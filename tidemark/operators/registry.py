@@ -6,8 +6,6 @@ it is used. Nothing is trimmed or case folded: names and codes compare exactly.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,7 +113,7 @@ WHERE table_name IS NOT NULL AND incident_id IS NOT NULL AND dataflow_id IS NOT
 def cadence_audit(registry: DataFrame) -> DataFrame:
     """Registry rows whose cadence code no freshness rule knows, with the kind of problem."""
     code = F.col("periodicl")
-    cleaned = F.upper(F.trim(code))
+    cleaned = F.upper(F.regexp_replace(code, r"^\s+|\s+$", ""))
     near = cleaned.isin(*P.KNOWN_CODES) | (code == F.lit(P.LOOKALIKE_UNGRADED))
     return (
         registry.where(code.isNull() | ~code.isin(*P.KNOWN_CODES))
@@ -182,12 +180,10 @@ def upsert_entry(registry: DataFrame, entry: DataFrame) -> DataFrame:
     keys = entry.select("table_name").distinct()
     candidate = registry.join(keys, "table_name", "left_anti").select(*T.REGISTRY.fieldNames()).unionByName(entry)
     broken = violations(candidate).join(keys, "table_name", "left_semi")
-    problems = broken.limit(20).collect()
+    shown = 20
+    problems = broken.take(shown + 1)
     if problems:
-        listed = ", ".join(f"{r['table_name']}:{r['rule']}:{r['column']}" for r in problems)
-        raise ValueError(f"registry entry rejected: {listed}")
+        listed = ", ".join(f"{r['table_name']}:{r['rule']}:{r['column']}" for r in problems[:shown])
+        more = f", and {broken.count() - shown} more" if len(problems) > shown else ""
+        raise ValueError(f"registry entry rejected: {listed}{more}")
     return candidate
-
-
-def union_all(frames):
-    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -109,7 +109,8 @@ def attach_deadline(rows: DataFrame, calendar: DataFrame, code_col: str, ts_col:
     """Add `deadline`: first working day with the row's weekly code whose midnight >= its time."""
     grid, first_day = _grid_for_join(calendar)
     keyed = rows.withColumn(
-        "_from", F.greatest(first_day_at_or_after(F.col(ts_col)), first_day)
+        # greatest() skips nulls, but without a load there is no deadline.
+        "_from", F.when(F.col(ts_col).isNotNull(), F.greatest(first_day_at_or_after(F.col(ts_col)), first_day))
     ).withColumn("_code", F.col(code_col))
     cond = (keyed["_code"] == grid["code"]) & (keyed["_from"] == grid["from_date"])
     return keyed.join(grid, cond, "left").drop("_from", "_code", "code", "from_date")

@@ -136,6 +136,8 @@ def rowscount_anomalies(log: DataFrame, threshold: float = 6.0) -> DataFrame:
     table's median change in units of its median absolute deviation (robust z-score).
     The changes feed three passes (median, deviation, scoring), so they are checkpointed
     once instead of re-running the previous-row pipeline over the log for each pass.
+    `changes` tells how many changes the table's usual one rests on; short histories are
+    scored like long ones.
     """
     stamps = (
         log.where(F.col("update_timestamp").isNotNull() & F.col("rowscount").isNotNull())
@@ -157,6 +159,6 @@ def rowscount_anomalies(log: DataFrame, threshold: float = 6.0) -> DataFrame:
     scored = centred.join(spread, KEYS, "inner").withColumn(
         "score", F.col("_dev") / (F.lit(1.4826) * F.col("mad_delta") + F.lit(1.0))
     )
-    return scored.where((F.col("score") > threshold) & (F.col("changes") >= 5)).select(
-        *KEYS, "update_timestamp", "prev_rowscount", "rowscount", "delta", "median_delta", "mad_delta", "score"
+    return scored.where(F.col("score") > threshold).select(
+        *KEYS, "update_timestamp", "prev_rowscount", "rowscount", "delta", "median_delta", "mad_delta", "score", "changes"
     )

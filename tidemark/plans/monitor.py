@@ -29,13 +29,14 @@ class ProfileRun:
 
 def run_profiles(spark: SparkSession, profiles: DataFrame, logged_at=None, proc_group: str | None = "",
                  log_location: str | None = None, diagnostics_location: str | None = None,
-                 run_id: str | None = None) -> ProfileRun:
+                 run_id: str | None = None, proc_groups: DataFrame | None = None) -> ProfileRun:
     """Append the log rows of computed profiles and raise the diagnostics they call for.
 
     The log write is the one pass that computes the profiles; diagnostics are derived from
     the rows as written (a readable table always has a row count, an unreadable one none).
     If appending to the log fails, one write-failure diagnostic per table is appended
-    instead; a failure to write diagnostics reaches the caller.
+    instead; a failure to write diagnostics reaches the caller. `proc_groups` (table keys and
+    proc_group) gives each table's diagnostics a group of their own instead of `proc_group`.
     """
     run_id = run_id or new_run_id()
     rows = prof.log_rows(profiles, clock(logged_at))
@@ -50,7 +51,10 @@ def run_profiles(spark: SparkSession, profiles: DataFrame, logged_at=None, proc_
         failures = sinks.diagnostic_rows(profiles.select(*tables.TABLE_KEYS), prof.LOG_WRITE_FAILED_MESSAGE, proc_group)
         missing_time = prof.readable_without_timestamp(profiles)
     missing = sinks.diagnostic_rows(missing_time.select(*tables.TABLE_KEYS), prof.NO_TIMESTAMP_MESSAGE, proc_group)
-    raised = sinks.append_diagnostics(spark, missing.unionByName(failures), run_id, diagnostics_location)
+    found = missing.unionByName(failures)
+    if proc_groups is not None:
+        found = found.drop("proc_group").join(proc_groups, list(tables.TABLE_KEYS), "left").select(*found.columns)
+    raised = sinks.append_diagnostics(spark, found, run_id, diagnostics_location)
     return ProfileRun(
         run_id=run_id,
         profiles=profiles,

@@ -145,19 +145,21 @@ def on_load(spark: SparkSession, registry: DataFrame, landed: DataFrame, notices
     unique = notices.dropDuplicates(["notice_id"])
 
     def process(df, bid):
-        named = df.select(F.col("log_catalog").alias("schema_name"), F.col("log_table").alias("table_name")).distinct()
+        named = df.groupBy(F.col("log_catalog").alias("schema_name"), F.col("log_table").alias("table_name")).agg(
+            F.max(proc_group_column).alias("proc_group"))
         named = named.persist()
         try:
             count = named.count()
             if count == 0:
                 return
             # A batch names at most as many tables as it holds notices; broadcast it when small.
-            requests = F.broadcast(named) if count <= BROADCAST_NAMED_TABLES else named
+            keys = named.select("schema_name", "table_name")
+            requests = F.broadcast(keys) if count <= BROADCAST_NAMED_TABLES else keys
             logged_at = _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
             profiles = prof.profile_frame(registry, landed, requests=requests)
             monitor.run_profiles(
                 spark, profiles, logged_at, "", log_location=log_location,
-                diagnostics_location=diagnostics_location, run_id=f"batch-{bid}",
+                diagnostics_location=diagnostics_location, run_id=f"batch-{bid}", proc_groups=named,
             )
         finally:
             named.unpersist()
