@@ -1,12 +1,12 @@
 """Removing byte strings that occur more than once anywhere in a corpus.
 
-Two suffixes that share LENGTH bytes also share a sampled position near their start. Positions are
-sampled at landmarks, where a hash of the next few bytes says so, and where none comes for a while at a
-difference cover: residues of which every difference occurs, whatever the two suffixes' alignment. So only
-suffixes below a sampled string that recurs can repeat, and only these are compared. They fall into buckets
-by that string, which Spark spreads over tasks, so memory holds one bucket's share at a time. Within a
-bucket, suffixes with the same surroundings are settled together by one rank, however long the text they
-share; the others, at the edges of repeated passages, are ranked by their own LENGTH bytes.
+Two suffixes that share LENGTH bytes also share a sampled position within their first PERIOD bytes, at the
+same distance. That is what a difference cover ensures; here the bytes choose the cover: each suffix takes
+the position, among its first PERIOD, whose next few bytes hash lowest. So only suffixes below a sampled
+string that recurs can repeat, and only these are compared. They fall into buckets by that string, which
+Spark spreads over tasks, so memory holds one bucket's share at a time. Within a bucket, suffixes with the
+same surroundings are settled together by one rank, however long the text they share; the others, at the
+edges of repeated passages, are ranked by their own LENGTH bytes.
 
 Texts are judged as UTF-8 bytes; null texts are empty; texts shorter than LENGTH keep everything. Rows that
 repeat a document count as copies. Ranks are 64-bit hashes.
@@ -26,19 +26,28 @@ from tidemark.llm import textscan
 from tidemark.llm.textscan import ranges
 
 LENGTH = 400
-#: Every suffix has a sampled position among its first PERIOD bytes, a square number.
-PERIOD = 256
-ROOT = 16
+#: Every suffix has a sampled position among its first PERIOD bytes.
+PERIOD = 128
 #: Bytes that name a sampled position; with the way to it they fit into LENGTH.
 NAME_BYTES = LENGTH - PERIOD + 1
+#: Bytes whose hash decides which position is sampled.
 LANDMARK_BYTES = 16
-LANDMARK_BITS = 6
 
-#: Any difference of two residues is a multiple of ROOT less a number below it.
-_IN_COVER = np.isin(np.arange(PERIOD), [*range(ROOT), *range(0, PERIOD, ROOT)])
-_NO_ID = -(2**63)
+_LOW_BITS = np.uint64(2**32 - 1)
 
-SAMPLE_TYPE = "id bigint, text_hash bigint, first bigint, last bigint, name bigint, surroundings bigint"
+SAMPLE_TYPE = "id bigint, text_hash int, first int, last int, name bigint, surroundings bigint"
+
+
+def _landmarks(hashes: textscan.SpanHashes) -> np.ndarray:
+    """For each place, the first of the PERIOD places from there on whose landmark hash is lowest."""
+    keys = textscan.mix(hashes.rolling(LANDMARK_BYTES)) & ~_LOW_BITS
+    keys |= np.arange(len(keys), dtype=np.uint64)
+    width = 1
+    while width < PERIOD:
+        step = min(width, PERIOD - width)
+        keys = np.minimum(keys[:-step], keys[step:])
+        width += step
+    return (keys & _LOW_BITS).astype(np.int64)
 
 
 def samples(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -48,40 +57,16 @@ def samples(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     `name` ranks the bytes after it and `surroundings` all bytes that these suffixes compare.
     """
     hashes = textscan.SpanHashes(data)
-    marks = np.flatnonzero(hashes.rolling(LANDMARK_BYTES) >> np.uint64(64 - LANDMARK_BITS) == 0)
-    text = textscan.owners(marks, offsets)
-    inside = marks + LANDMARK_BYTES <= offsets[text + 1]
-    marks, text = marks[inside], text[inside]
-
-    texts = np.arange(len(offsets) - 1)
-    # Landmarks with the places just before and after each text, in order.
-    place = np.concatenate((offsets[:-1] - 1, marks, offsets[1:]))
-    owner = np.concatenate((texts, text, texts))
-    kind = np.repeat([0, 1, 2], [len(texts), len(marks), len(texts)])
-    order = np.lexsort((kind, place, owner))
-    place, owner, kind = place[order], owner[order], kind[order]
-
-    at = np.flatnonzero(kind == 1)
-    position, before, own = place[at], place[at - 1], owner[at]
-    first = np.maximum(before + 1, position - PERIOD + 1)
-    last = np.minimum(position, offsets[own + 1] - LENGTH)
-
-    gap = np.flatnonzero((kind[1:] > 0) & (place[1:] - place[:-1] > PERIOD)) + 1
-    size = place[gap] - place[gap - 1] - 1
-    covered = ranges(place[gap - 1] + 1, size)
-    gap = np.repeat(gap, size)
-    chosen = _IN_COVER[(covered - offsets[owner[gap]]) % PERIOD]
-    covered, gap = covered[chosen], gap[chosen]
-    first = np.concatenate((first, np.maximum(place[gap - 1] + 1, covered - PERIOD + 1)))
-    last = np.concatenate((last, np.minimum.reduce((covered, place[gap] - PERIOD, offsets[owner[gap] + 1] - LENGTH))))
-    position, own = np.concatenate((position, covered)), np.concatenate((own, owner[gap]))
-
-    stands = first <= last
-    position, own, first, last = position[stands], own[stands], first[stands], last[stands]
+    suffixes = np.maximum(np.diff(offsets) - LENGTH + 1, 0)
+    start, text = textscan.ranges(offsets[:-1], suffixes), np.repeat(np.arange(len(suffixes)), suffixes)
+    position = _landmarks(hashes)[start]
+    change = np.flatnonzero(np.diff(position, prepend=-1, append=-1))
+    first, last = start[change[:-1]], start[change[1:] - 1]
+    position, text = position[change[:-1]], text[change[:-1]]
     name = hashes.of(position, position + NAME_BYTES)
     way = ((position - first) * PERIOD + position - last).astype(np.uint64)
     surroundings = textscan.mix(hashes.of(first, last + LENGTH) + textscan.mix(way + np.uint64(1)))
-    return own, first - offsets[own], last - offsets[own], name.view(np.int64), surroundings.view(np.int64)
+    return text, first - offsets[text], last - offsets[text], name.view(np.int64), surroundings.view(np.int64)
 
 
 def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,16 +76,17 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own, *columns = samples(data, offsets)
             ids = [batch.column(c).to_numpy(zero_copy_only=False)[row + own] for c in ("id", "text_hash")]
             row += len(offsets) - 1
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*ids, *columns)],
+            first, last, *ranks = columns
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*ids, first.astype(np.int32), last.astype(np.int32), *ranks)],
                                              names=["id", "text_hash", "first", "last", "name", "surroundings"])
 
 
 def _ranks(text: Column, spans: Column) -> Column:
     """(start, rank) of the LENGTH bytes at every start that the spans (first, last) of a text cover."""
 
-    @F.arrow_udf("array<struct<start: bigint, rank: bigint>>")
+    @F.arrow_udf("array<struct<start: int, rank: bigint>>")
     def ranked(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        sizes, starts, ranks, row = [0], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
+        sizes, starts, ranks, row = [0], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], 0
         for data, offsets in textscan.text_slices(texts):
             hashes = textscan.SpanHashes(data)
             for begin in offsets[:-1]:
@@ -108,7 +94,7 @@ def _ranks(text: Column, spans: Column) -> Column:
                 first, last = own.field("first").to_numpy(), own.field("last").to_numpy()
                 start = np.unique(ranges(first, last - first + 1))
                 sizes.append(len(start))
-                starts.append(start)
+                starts.append(start.astype(np.int32))
                 ranks.append(hashes.of(start + begin, start + begin + LENGTH).view(np.int64))
                 row += 1
         values = pa.StructArray.from_arrays([pa.array(np.concatenate(starts)), pa.array(np.concatenate(ranks))], ["start", "rank"])
@@ -144,25 +130,26 @@ def removed(text: Column, spans: Column) -> Column:
     return remove(text, spans)
 
 
+def _recurring(rows: DataFrame, column: str) -> DataFrame:
+    """The rows whose value in a column other rows have too."""
+    again = rows.groupBy(column).agg(F.count("*").alias("times")).where("times > 1").select(column)
+    return rows.join(again, column)
+
+
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """Per text (id, text_hash) with repeats: `spans`, the (first, last) starts of repeated strings."""
     key = ["id", "text_hash"]
     sampled = texts.where(F.octet_length("text") >= LENGTH).mapInArrow(_sampled, SAMPLE_TYPE)
-    alike = sampled.groupBy("name", "surroundings").agg(
-        F.count("*").alias("alike"), F.min(F.struct(*key, "first")).alias("speaker"))
-    names = alike.groupBy("name").agg(F.sum("alike").alias("named"), F.count("*").alias("kinds")).where("named > 1")
-    recurring = alike.join(names, "name").select("name", "surroundings", "alike", "kinds", "speaker")
+    named = _recurring(sampled, "name").checkpoint()
     # Of suffixes with the same surroundings one speaks for all against those with others.
-    found = (
-        sampled.join(recurring, ["name", "surroundings"])
-        .select(*key, "first", "last", (F.col("alike") > 1).alias("repeated"),
-                ((F.col("kinds") > 1) & (F.col("speaker") == F.struct(*key, "first"))).alias("speaks"))
-        .where("repeated OR speaks").checkpoint()
-    )
+    voice = F.xxhash64(*key, "first")
+    alike = named.groupBy("name", "surroundings").agg(F.count("*").alias("alike"), F.min(voice).alias("speaker"))
+    kinds = alike.groupBy("name").agg(F.count("*").alias("kinds"))
+    found = named.join(alike.join(kinds, "name"), ["name", "surroundings"]).select(
+        *key, "first", "last", (F.col("alike") > 1).alias("repeated"), ((F.col("kinds") > 1) & (F.col("speaker") == voice)).alias("speaks"))
     unsettled = found.where("speaks").groupBy(*key).agg(F.collect_list(F.struct("first", "last")).alias("unsettled"))
     ranked = texts.join(unsettled, key).select(*key, F.explode(_ranks(F.col("text"), F.col("unsettled"))).alias("r")).select(*key, "r.*")
-    again = ranked.groupBy("rank").agg(F.count("*").alias("times")).where("times > 1").select("rank")
-    edges = ranked.join(again, "rank").select(*key, F.col("start").alias("first"), F.col("start").alias("last"))
+    edges = _recurring(ranked, "rank").select(*key, F.col("start").alias("first"), F.col("start").alias("last"))
     spans = found.where("repeated").select(*key, "first", "last").union(edges)
     return spans.groupBy(*key).agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
@@ -170,6 +157,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """Per document: doc_id, n_bytes, n_removed, n_spans and kept_sha256."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    texts = documents.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    # Texts without a doc_id go by their own hash, so that no task gets them all.
+    texts = documents.select("doc_id", F.coalesce("doc_id", F.xxhash64(text)).alias("id"), F.hash(text).alias("text_hash"), text.alias("text"))
     return texts.join(repeated_spans(texts), ["id", "text_hash"], "left").select(
-        F.nullif("id", F.lit(_NO_ID)).alias("doc_id"), removed(F.col("text"), F.col("spans")).alias("r")).select("doc_id", "r.*")
+        "doc_id", removed(F.col("text"), F.col("spans")).alias("r")).select("doc_id", "r.*")
