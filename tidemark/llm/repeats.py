@@ -40,7 +40,7 @@ SAMPLE_TYPE = "id bigint, text_hash int, first int, last int, name bigint, surro
 
 def _landmarks(hashes: textscan.SpanHashes) -> np.ndarray:
     """For each place, the first of the PERIOD places from there on whose landmark hash is lowest."""
-    keys = textscan.mix(hashes.rolling(LANDMARK_BYTES)) & ~_LOW_BITS
+    keys = hashes.rolling(LANDMARK_BYTES) & ~_LOW_BITS
     keys |= np.arange(len(keys), dtype=np.uint64)
     width = 1
     while width < PERIOD:
@@ -57,12 +57,14 @@ def samples(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     `name` ranks the bytes after it and `surroundings` all bytes that these suffixes compare.
     """
     hashes = textscan.SpanHashes(data)
-    suffixes = np.maximum(np.diff(offsets) - LENGTH + 1, 0)
-    start, text = textscan.ranges(offsets[:-1], suffixes), np.repeat(np.arange(len(suffixes)), suffixes)
-    position = _landmarks(hashes)[start]
-    change = np.flatnonzero(np.diff(position, prepend=-1, append=-1))
-    first, last = start[change[:-1]], start[change[1:] - 1]
-    position, text = position[change[:-1]], text[change[:-1]]
+    landmark = _landmarks(hashes)
+    begins = offsets[:-1][np.diff(offsets) >= LENGTH]
+    first = np.union1d(np.flatnonzero(landmark[1:] != landmark[:-1]) + 1, begins)
+    text = textscan.owners(first, offsets)
+    last = np.minimum(np.append(first[1:], len(landmark)) - 1, offsets[text + 1] - LENGTH)
+    stands = first <= last
+    first, last, text = first[stands], last[stands], text[stands]
+    position = landmark[first]
     name = hashes.of(position, position + NAME_BYTES)
     way = ((position - first) * PERIOD + position - last).astype(np.uint64)
     surroundings = textscan.mix(hashes.of(first, last + LENGTH) + textscan.mix(way + np.uint64(1)))
@@ -132,8 +134,10 @@ def removed(text: Column, spans: Column) -> Column:
 
 def _recurring(rows: DataFrame, column: str) -> DataFrame:
     """The rows whose value in a column other rows have too."""
-    again = rows.groupBy(column).agg(F.count("*").alias("times")).where("times > 1").select(column)
-    return rows.join(again, column)
+    again = rows.groupBy(column).agg(F.count("*").alias("times")).where("times > 1")
+    # The second key has the counted values dealt anew; only then can Spark split a hot one's rows.
+    odd = F.pmod(column, F.lit(2)).alias("odd")
+    return rows.select("*", odd).join(again.select(column, odd), [column, "odd"]).drop("odd")
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
@@ -157,7 +161,11 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """Per document: doc_id, n_bytes, n_removed, n_spans and kept_sha256."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    # Texts without a doc_id go by their own hash, so that no task gets them all.
-    texts = documents.select("doc_id", F.coalesce("doc_id", F.xxhash64(text)).alias("id"), F.hash(text).alias("text_hash"), text.alias("text"))
+    # Texts without a doc_id go by their own hash, so that no task gets them all; the sign of text_hash marks them.
+    own = F.hash(text)
+    texts = documents.select(
+        F.coalesce("doc_id", F.xxhash64(text)).alias("id"),
+        F.when(F.col("doc_id").isNull(), own.bitwiseOR(F.lit(-2**31))).otherwise(own.bitwiseAND(F.lit(2**31 - 1))).alias("text_hash"),
+        text.alias("text"))
     return texts.join(repeated_spans(texts), ["id", "text_hash"], "left").select(
-        "doc_id", removed(F.col("text"), F.col("spans")).alias("r")).select("doc_id", "r.*")
+        F.when(F.col("text_hash") >= 0, F.col("id")).alias("doc_id"), removed(F.col("text"), F.col("spans")).alias("r")).select("doc_id", "r.*")
