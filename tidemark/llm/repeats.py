@@ -35,7 +35,8 @@ LANDMARK_BYTES = 16
 
 _LOW_BITS = np.uint64(2**32 - 1)
 
-SAMPLE_TYPE = "id bigint, text_hash int, first int, last int, name bigint, surroundings bigint"
+#: `place` packs the starts that a position stands for: the first one times PERIOD, plus how many follow.
+SAMPLE_TYPE = "id bigint, text_hash int, place bigint, name bigint, surroundings bigint"
 
 
 def _landmarks(hashes: textscan.SpanHashes) -> np.ndarray:
@@ -51,9 +52,9 @@ def _landmarks(hashes: textscan.SpanHashes) -> np.ndarray:
 
 
 def samples(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Sampled positions as (text, first, last, name, surroundings).
+    """Sampled positions as (text, place, name, surroundings).
 
-    first to last are the starts, within the text, of the suffixes that the position stands for;
+    `place` packs the starts, within the text, of the suffixes that the position stands for;
     `name` ranks the bytes after it and `surroundings` all bytes that these suffixes compare.
     """
     hashes = textscan.SpanHashes(data)
@@ -68,7 +69,7 @@ def samples(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     name = hashes.of(position, position + NAME_BYTES)
     way = ((position - first) * PERIOD + position - last).astype(np.uint64)
     surroundings = textscan.mix(hashes.of(first, last + LENGTH) + textscan.mix(way + np.uint64(1)))
-    return text, first - offsets[text], last - offsets[text], name.view(np.int64), surroundings.view(np.int64)
+    return text, (first - offsets[text]) * PERIOD + last - first, name.view(np.int64), surroundings.view(np.int64)
 
 
 def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,9 +79,7 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own, *columns = samples(data, offsets)
             ids = [batch.column(c).to_numpy(zero_copy_only=False)[row + own] for c in ("id", "text_hash")]
             row += len(offsets) - 1
-            first, last, *ranks = columns
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*ids, first.astype(np.int32), last.astype(np.int32), *ranks)],
-                                             names=["id", "text_hash", "first", "last", "name", "surroundings"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*ids, *columns)], names=["id", "text_hash", "place", "name", "surroundings"])
 
 
 def _ranks(text: Column, spans: Column) -> Column:
@@ -134,10 +133,10 @@ def removed(text: Column, spans: Column) -> Column:
 
 def _recurring(rows: DataFrame, column: str) -> DataFrame:
     """The rows whose value in a column other rows have too."""
-    again = rows.groupBy(column).agg(F.count("*").alias("times")).where("times > 1")
+    again = rows.groupBy(column).agg(F.count("*").alias("times")).where("times > 1").select(F.col(column).alias("recurring"))
+    value, counted = rows[column], again["recurring"]
     # The second key has the counted values dealt anew; only then can Spark split a hot one's rows.
-    odd = F.pmod(column, F.lit(2)).alias("odd")
-    return rows.select("*", odd).join(again.select(column, odd), [column, "odd"]).drop("odd")
+    return rows.join(again, (value == counted) & (F.pmod(value, F.lit(2)) == F.pmod(counted, F.lit(2)))).select(*(rows[c] for c in rows.columns))
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
@@ -146,11 +145,13 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     sampled = texts.where(F.octet_length("text") >= LENGTH).mapInArrow(_sampled, SAMPLE_TYPE)
     named = _recurring(sampled, "name").checkpoint()
     # Of suffixes with the same surroundings one speaks for all against those with others.
-    voice = F.xxhash64(*key, "first")
+    voice = F.xxhash64(*key, "place")
     alike = named.groupBy("name", "surroundings").agg(F.count("*").alias("alike"), F.min(voice).alias("speaker"))
     kinds = alike.groupBy("name").agg(F.count("*").alias("kinds"))
+    first = F.expr(f"int(place div {PERIOD})")
+    last = first + F.expr(f"int(place % {PERIOD})")
     found = named.join(alike.join(kinds, "name"), ["name", "surroundings"]).select(
-        *key, "first", "last", (F.col("alike") > 1).alias("repeated"), ((F.col("kinds") > 1) & (F.col("speaker") == voice)).alias("speaks"))
+        *key, first.alias("first"), last.alias("last"), (F.col("alike") > 1).alias("repeated"), ((F.col("kinds") > 1) & (F.col("speaker") == voice)).alias("speaks"))
     unsettled = found.where("speaks").groupBy(*key).agg(F.collect_list(F.struct("first", "last")).alias("unsettled"))
     ranked = texts.join(unsettled, key).select(*key, F.explode(_ranks(F.col("text"), F.col("unsettled"))).alias("r")).select(*key, "r.*")
     edges = _recurring(ranked, "rank").select(*key, F.col("start").alias("first"), F.col("start").alias("last"))
