@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.builders import registry, registry_row, ts
 from tidemark.operators import profile as prof
 from tidemark.plans import monitor
-from tidemark.sources import sinks
+from tidemark.sources import sinks, workspace
 
 BASE_SCHEMA = "row_id bigint, schema_name string, table_name string, loaded_at timestamp, update_timestamp timestamp, biz_date date, load_text string"
 
@@ -150,3 +150,29 @@ def test_unreadable_column_only_disables_its_measure(spark, scratch):
                                  diagnostics_location=os.path.join(scratch, "err"))
     row = run.log_rows.first()
     assert (row["rowscount"], row["time_up"], row["maxrecdate"]) == (1, day(20), day(6))
+
+
+def test_damaged_table_leaves_the_others_exact(spark, scratch):
+    healthy = landed(spark)
+    copies = [healthy.withColumn("table_name", F.lit(name)).withColumn("schema_name", F.lit(schema))
+              for name, schema in (("a", "s"), ("t", "s"), ("t", "other"), ("z", "s"), (None, "s"))]
+    rows = copies[0]
+    for copy in copies[1:]:
+        rows = rows.unionByName(copy)
+    entries = registry(spark, [registry_row("t"), registry_row("a"), registry_row("never")])
+    broken = (F.col("table_name") == "t") & (F.col("schema_name") == "s")
+    damaged = rows.withColumn("loaded_at", F.when(broken, F.raise_error(F.lit("damaged")).cast("timestamp")).otherwise(F.col("loaded_at")))
+
+    def logged(source, name):
+        run = monitor.profile_tables(spark, entries, source, "2024-12-20 12:00:00", "",
+                                     log_location=os.path.join(scratch, name, "log"),
+                                     diagnostics_location=os.path.join(scratch, name, "err"))
+        return {(r["schema_name"], r["table_name"]): r for r in run.log_rows.collect()}
+
+    exact, found = logged(rows, "exact"), logged(damaged, "damaged")
+    assert found.keys() == exact.keys() and len(found) == 6
+    assert [key for key in exact if found[key] != exact[key]] == [("s", "t")]
+
+
+def test_workspace_stays_when_an_application_starts_anew(spark):
+    assert workspace.workspace(spark) == spark.conf.get("spark.checkpoint.dir") + "/tidemark"

@@ -1,7 +1,7 @@
 """Profiling runs that write: the load log and the diagnostics that go with it.
 
-A run profiles its tables in one aggregate while appending the log rows, then derives the
-diagnostics from the rows written, so the landed rows are scanned once.
+A run profiles its tables in one aggregate and keeps the result, one row per table; the log rows
+and the diagnostics both come from it, so the landed rows are scanned once.
 Each run writes its own partition of the log and of the diagnostics table.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import profile as prof
 from tidemark.plans.status import clock
 from tidemark.sources import sinks, tables
-from tidemark.sources.workspace import new_run_id, table_location
+from tidemark.sources.workspace import checkpoint_dir, new_run_id, table_location
 
 
 @dataclass
@@ -32,13 +32,14 @@ def run_profiles(spark: SparkSession, profiles: DataFrame, logged_at=None, proc_
                  run_id: str | None = None, proc_groups: DataFrame | None = None) -> ProfileRun:
     """Append the log rows of computed profiles and raise the diagnostics they call for.
 
-    The log write is the one pass that computes the profiles; diagnostics are derived from
-    the rows as written (a readable table always has a row count, an unreadable one none).
-    If appending to the log fails, one write-failure diagnostic per table is appended
+    The profiles are computed and kept first, so an error in them reaches the caller and is not
+    taken for a failed log write. If appending to the log fails, one write-failure diagnostic per table is appended
     instead; a failure to write diagnostics reaches the caller. `proc_groups` (table keys and
     proc_group) gives each table's diagnostics a group of their own instead of `proc_group`.
     """
     run_id = run_id or new_run_id()
+    checkpoint_dir(spark)
+    profiles = profiles.checkpoint()
     rows = prof.log_rows(profiles, clock(logged_at))
     log_location = log_location or table_location(spark, "load_log")
     diagnostics_location = diagnostics_location or table_location(spark, "error_log")
@@ -76,22 +77,57 @@ def readable_columns(landed: DataFrame) -> list[str]:
     return readable
 
 
+def _profiles_apart(registry: DataFrame, landed: DataFrame, pairs: list[tuple[str, str]]) -> list[DataFrame]:
+    """Profiles of some tables, given in order as (table_name, schema_name), in parts that can be computed.
+
+    Where damaged data stops a part, it is halved until the damaged table is alone. Only that
+    table goes without its unreadable columns, and its tier falls back as for absent ones.
+    """
+    spark = landed.sparkSession
+    wanted = spark.createDataFrame(pairs, "table_name string, schema_name string")
+    schemas = [schema for _, schema in pairs]
+    part = landed.where(F.col("table_name").between(pairs[0][0], pairs[-1][0]) & F.col("schema_name").between(min(schemas), max(schemas)))
+    try:
+        return [prof.profile_frame(registry, part, wanted).checkpoint()]
+    except Exception:
+        if len(pairs) == 1:
+            return [prof.profile_frame(registry, part.select(*readable_columns(part)), wanted).checkpoint()]
+    middle = len(pairs) // 2
+    return _profiles_apart(registry, part, pairs[:middle]) + _profiles_apart(registry, part, pairs[middle:])
+
+
+def isolated_profiles(registry: DataFrame, landed: DataFrame) -> DataFrame:
+    """Every table's profile, whatever data of other tables is damaged.
+
+    The driver holds the tables' names. Rows without a schema or table name are profiled together.
+    """
+    checkpoint_dir(landed.sparkSession)
+    names = landed.select("table_name", "schema_name").union(registry.select("table_name", "schema_name")).distinct()
+    unnamed = F.col("table_name").isNull() | F.col("schema_name").isNull()
+    nameless = landed.where(unnamed)
+    try:
+        profiles = prof.profile_frame(registry, nameless).where(unnamed).checkpoint()
+    except Exception:
+        profiles = prof.profile_frame(registry, nameless.select(*readable_columns(nameless))).where(unnamed).checkpoint()
+    pairs = sorted(tuple(row) for row in names.where(~unnamed).collect())
+    for part in _profiles_apart(registry, landed, pairs) if pairs else []:
+        profiles = profiles.unionByName(part)
+    return profiles
+
+
 def profile_tables(spark: SparkSession, registry: DataFrame, landed: DataFrame, logged_at=None,
                    proc_group: str | None = "", **locations) -> ProfileRun:
     """Profile every table of the landed rows or the registry and append one log row each.
 
-    If the fused profile cannot be computed (for example a damaged column chunk), columns
-    are probed one by one and the profile is recomputed without the unreadable ones, whose
-    tier then falls back as for an absent column; every table still gets its log row.
+    If the fused profile cannot be computed (for example a damaged column chunk), the damaged
+    tables are found and profiled apart; all others keep their exact profile.
     """
+    checkpoint_dir(spark)
     try:
-        return run_profiles(spark, prof.profile_frame(registry, landed), logged_at, proc_group, **locations)
+        profiles = prof.profile_frame(registry, landed).checkpoint()
     except Exception:
-        columns = readable_columns(landed)
-        if not set(tables.TABLE_KEYS) <= set(columns):
-            raise
-        trimmed = landed.select(*columns)
-        return run_profiles(spark, prof.profile_frame(registry, trimmed), logged_at, proc_group, **locations)
+        profiles = isolated_profiles(registry, landed)
+    return run_profiles(spark, profiles, logged_at, proc_group, **locations)
 
 
 def single_table(spark: SparkSession, schema: str, table: str) -> DataFrame:

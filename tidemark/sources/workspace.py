@@ -17,13 +17,17 @@ WORKSPACE_CONF = "tidemark.workspace"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint directory, set to a temporary folder only on a local master."""
+    """The folder checkpoints go to, set to a temporary folder only on a local master.
+
+    The setting comes first: Spark adds a new random folder to it in every application, and an
+    application that starts anew has to find the tables and streams of the one before.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
-        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured and not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+    if configured or sc.getCheckpointDir():
+        return configured or sc.getCheckpointDir()
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "set spark.checkpoint.dir (or tidemark.workspace) to a folder shared by the cluster"
