@@ -1,6 +1,7 @@
 """Approximate aggregates against exact answers, merges, backfill resume and learned views."""
 
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -12,7 +13,7 @@ from tidemark.functions import policy as P
 from tidemark.operators import landed as land
 from tidemark.operators import tasks as task_ops
 from tidemark.plans import learning, status
-from tidemark.sources import tables as T
+from tidemark.sources import tables as T, workspace
 
 
 def test_approx_distinct_within_bound_and_exact_when_small(spark, data_root):
@@ -72,6 +73,19 @@ def test_profile_history_resumes_without_duplicates(spark, data_root):
     assert 0 < first < full.count()
 
 
+def test_profile_history_starts_at_the_first_missing_day(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    location = workspace.table_location(spark, f"profile_history/source={jobs.source_key(root)}/edition=resumed")
+    jobs.profile_history(spark, root, "2024-12-01", "2024-12-03", edition="resumed")
+    written = set(glob.glob(f"{location}/day=*/*.parquet"))
+    assert {os.path.basename(os.path.dirname(p)) for p in written} == {"day=2024-12-01", "day=2024-12-02", "day=2024-12-03"}
+    found = jobs.profile_history(spark, root, "2024-12-02", "2024-12-05", edition="resumed")
+    assert written < set(glob.glob(f"{location}/day=*/*.parquet"))
+    expected = land.profile_history(T.landed(spark, root), "2024-12-02", "2024-12-05")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
+
+
+
 def test_open_tasks_use_current_state(spark):
     ntz = dt.datetime
     rows = [

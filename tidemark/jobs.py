@@ -11,6 +11,7 @@ suit the bundled tables; pass others as keyword arguments.
 from __future__ import annotations
 
 import hashlib
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from tidemark.operators import tasks as task_ops
 from tidemark.streaming import jobs as streams
 from tidemark.plans import learning, monitor, status
 from tidemark.sources import sinks, tables as T
-from tidemark.sources.workspace import new_run_id, table_location
+from tidemark.sources.workspace import checkpoint_dir, new_run_id, table_location
 
 AS_OF = "2024-12-20 12:00:00"
 LOGGED_AT = "2024-12-20 12:00:00"
@@ -296,17 +297,29 @@ def source_key(root: str) -> str:
     return hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
 
 
-def profile_history(spark: SparkSession, root: str, start: str = "2024-12-01", end: str = "2024-12-19") -> DataFrame:
-    """Backfill daily profiles for a period in one job, one folder per day.
+def profile_history(spark: SparkSession, root: str, start: str = "2024-12-01", end: str = "2024-12-19",
+                    edition: str = "1") -> DataFrame:
+    """Backfill daily profiles, appending one day at a time.
 
-    The period's rows land under `period=<start>_<end>`; a rerun of the same period finds
-    that write committed and reads it back instead of adding the rows again.
+    Days already written are kept, so an interrupted run resumes at the first missing day and
+    overlapping periods store each day once. Name a new `edition` to build the history anew
+    after more rows have landed for days gone by.
     """
-    location = table_location(spark, f"profile_history/source={source_key(root)}")
-    history = land.profile_history(T.landed(spark, root), start, end)
-    path = sinks.write_partition(history, location, "period", f"{start}_{end}", partition_by="day")
+    location = table_location(spark, f"profile_history/source={source_key(root)}/edition={edition}")
+    first, last = date.fromisoformat(start), date.fromisoformat(end)
+    days = [first + timedelta(n) for n in range((last - first).days + 1)]
+    missing = [day for day in days if not sinks.path_exists(spark, f"{location}/day={day}/_SUCCESS")]
+    if missing:
+        checkpoint_dir(spark)
+        history = land.profile_history(T.landed(spark, root), str(missing[0]), str(missing[-1])).checkpoint()
+        for day in missing:
+            sinks.write_partition(history.where(F.col("day") == F.lit(day)).drop("day"), location, "day", day)
     schema = "schema_name string, table_name string, rows bigint, max_loaded_at timestamp, day date"
-    return spark.read.schema(schema).parquet(path).select("day", "schema_name", "table_name", "rows", "max_loaded_at")
+    return (
+        spark.read.schema(schema).parquet(location)
+        .where(F.col("day").between(F.lit(first), F.lit(last)))
+        .select("day", "schema_name", "table_name", "rows", "max_loaded_at")
+    )
 
 
 # Tasks, notices, diagnostics ----------------------------------------------------------
