@@ -50,7 +50,7 @@ def ingest_registry(spark: SparkSession, root: str) -> DataFrame:
     accepted, rejected = reg.split_valid(T.registry(spark, root))
     run_id = new_run_id()
     sinks.write_run(rejected, table_location(spark, "registry_quarantine"), run_id)
-    location = table_location(spark, "registry")
+    location = table_location(spark, "registry_accepted")
     sinks.write_run(accepted, location, run_id)
     return sinks.read_run(spark, location, run_id, T.REGISTRY)
 
