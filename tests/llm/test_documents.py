@@ -38,6 +38,20 @@ def test_near_copies(docs):
     assert {r.doc_id for r in near_dedup.drop_near_copies(docs).collect()} == {1, 4, None, 6, 7, 9, 10}
 
 
+def test_one_row_of_each_group_stays(spark):
+    base = words(5, 120)
+    text, near = " ".join(base), " ".join([*base[:60], "changed", *base[61:]])
+    other, unnamed = " ".join(words(6, 80)), " ".join(words(7, 80))
+    docs = documents(spark, [(1, text, "en", "a"), (1, text, "de", "a"), (1, near, "en", "a"), (2, other, "en", "a"),
+                             *[(None, unnamed, "en", "b")] * 5, (None, unnamed + " more", "en", "b")])
+    exact = exact_dedup.drop_copies(docs)
+    assert sorted(r.text for r in exact.collect()) == sorted([text, near, other, unnamed, unnamed + " more"])
+    for rows in (docs, exact):
+        left = near_dedup.drop_near_copies(rows)
+        assert left.columns == docs.columns
+        assert sorted((r.doc_id or 0, r.text[:9]) for r in left.collect()) == [(0, unnamed[:9]), (1, text[:9]), (2, other[:9])]
+
+
 def test_components_follow_chains(spark):
     links = spark.createDataFrame([(n, n + 1) for n in range(20)] + [(30, 31), (31, 30), (40, 40), (None, 1)], "a int, b int")
     assert {r.node: r.component for r in components(links).collect()} == {**{n: 0 for n in range(1, 21)}, 31: 30}

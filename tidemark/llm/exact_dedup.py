@@ -8,7 +8,8 @@ expressions.
 
 Texts are equal when their bytes are: a null text counts as empty, and nothing else is normalised. Of
 equal texts the row with the largest doc_id stays. Rows that repeat a doc_id with the same text are one
-document delivered twice and get the same verdict; a null doc_id stays only if its text has no other.
+document delivered twice: they get the same verdict, and drop_copies lets one of them through. A null
+doc_id stays only if its text has no other.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.rows import drop_rows
+from tidemark.llm.rows import keep_once
 
 #: Runs merged into one per round, and rounds: RUNS_MERGED ** ROUNDS runs at the bottom.
 RUNS_MERGED = 32
@@ -56,9 +57,9 @@ def copy_groups(documents: DataFrame) -> DataFrame:
 
 
 def drop_copies(documents: DataFrame) -> DataFrame:
-    """The documents whose text is not that of another one that stays, with all their columns."""
-    dropped = copy_groups(documents.select("doc_id", "text")).where(~F.col("kept")).select("doc_id", "text_sha256")
-    return drop_rows(documents, dropped, F.sha2(F.coalesce("text", F.lit("")), 256))
+    """Exactly one document of each text, with all its columns."""
+    verdicts = copy_groups(documents.select("doc_id", "text")).select("doc_id", "text_sha256", "kept")
+    return keep_once(documents, verdicts, F.sha2(F.coalesce("text", F.lit("")), 256))
 
 
 #: copy_groups as one SQL statement over a table `documents`.

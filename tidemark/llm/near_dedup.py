@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import textscan
 from tidemark.llm.components import components
-from tidemark.llm.rows import drop_rows
+from tidemark.llm.rows import keep_once
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -192,7 +192,9 @@ def _text_key(text: Column) -> Column:
 def near_groups(documents: DataFrame) -> DataFrame:
     """Per document: doc_id, group_id (the group's smallest doc_id), group_size, kept and text_key.
 
-    One document of each group is kept, the one that names it; if all have a null doc_id, all of these.
+    One document of each group is kept, the one that names it. If several texts of the group have its
+    doc_id, or all have a null one, it is the text with the smallest key. Rows equal in doc_id and text get
+    the same verdict.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     keyed = documents.select("doc_id", _text_key(text).alias("text_key"), text.alias("text"))
@@ -225,13 +227,15 @@ def near_groups(documents: DataFrame) -> DataFrame:
     grouped = components(links.union(_similar(_sharing_rare_shingles(apart.join(sets, "node")), sets)))
 
     groups = nodes.join(grouped, "node", "left").select("node", "doc_id", "copies", F.coalesce("component", "node").alias("component"))
-    named = groups.groupBy("component").agg(F.min("doc_id").alias("group_id"), F.sum("copies").alias("group_size"))
-    named = groups.join(named, "component").select(F.col("node").alias("text_key"), "group_id", "group_size")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "node"))
+    named = groups.groupBy("component").agg(first.alias("first"), F.sum("copies").alias("group_size"))
+    named = groups.join(named, "component").select(
+        F.col("node").alias("text_key"), F.col("first.doc_id").alias("group_id"), "group_size", (F.col("node") == F.col("first.node")).alias("names"))
     return signed.select("doc_id", "text_key").join(named, "text_key").select(
-        "doc_id", "group_id", "group_size", F.col("doc_id").eqNullSafe(F.col("group_id")).alias("kept"), "text_key")
+        "doc_id", "group_id", "group_size", (F.col("names") & F.col("doc_id").eqNullSafe(F.col("group_id"))).alias("kept"), "text_key")
 
 
 def drop_near_copies(documents: DataFrame) -> DataFrame:
-    """One document of each group of near-duplicates, with all its columns."""
-    dropped = near_groups(documents.select("doc_id", "text")).where(~F.col("kept")).select("doc_id", "text_key")
-    return drop_rows(documents, dropped, _text_key(F.coalesce("text", F.lit(""))))
+    """Exactly one document of each group of near-duplicates, with all its columns."""
+    verdicts = near_groups(documents.select("doc_id", "text")).select("doc_id", "text_key", "kept")
+    return keep_once(documents, verdicts, _text_key(F.coalesce("text", F.lit(""))))

@@ -5,13 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Up to so many repeated documents are sent to every task, so that the copies of each are thinned where they lie.
+BROADCAST_REPEATED = 100_000
 
-def drop_rows(documents: DataFrame, dropped: DataFrame, text_key: Column) -> DataFrame:
-    """The documents, with all their columns, but those whose doc_id and text_key are a row of `dropped`.
 
-    The key tells apart texts that share a doc_id; a null doc_id equals itself.
+def keep_once(documents: DataFrame, verdicts: DataFrame, text_key: Column) -> DataFrame:
+    """The documents, with all their columns, that `verdicts` keeps, each once.
+
+    `verdicts` has a row (doc_id, text_key, kept) per document. The key tells apart texts that share a
+    doc_id; a null doc_id equals itself. Of rows equal in both, which may differ in other columns, the one
+    with the lowest hash stays. Only documents that are dropped or repeated are looked up.
     """
     whole = documents.select(F.struct("*").alias("document"), F.col("doc_id").alias("own_id"), text_key.alias("own_key"))
-    gone = dropped.toDF("gone_id", "gone_key")
-    same = F.col("own_id").eqNullSafe(F.col("gone_id")) & (F.col("own_key") == F.col("gone_key"))
-    return whole.join(gone, same, "left_anti").select("document.*")
+    special = (
+        verdicts.toDF("of_id", "of_key", "kept").groupBy("of_id", "of_key")
+        .agg(F.first("kept").alias("kept"), F.count("*").alias("rows")).where("not kept or rows > 1").checkpoint()
+    )
+    same = F.col("own_id").eqNullSafe(F.col("of_id")) & (F.col("own_key") == F.col("of_key"))
+    others = whole.join(special, same, "left_anti").select("document.*")
+    repeated = special.where("kept")
+    count = repeated.count()
+    if not count:
+        return others
+    known = F.broadcast(repeated) if count <= BROADCAST_REPEATED else repeated
+    once = whole.join(known, same, "left_semi").groupBy("own_id", "own_key").agg(
+        F.min_by("document", F.xxhash64(F.to_json("document"))).alias("document"))
+    return others.union(once.select("document.*"))
