@@ -129,6 +129,21 @@ def test_mix_meets_its_targets(spark, docs):
     assert mixing.mix(docs).count() == docs.count()
 
 
+def test_each_row_is_mixed_on_its_own(spark):
+    ids = [None] * 1500 + [2**60 + 1] * 300 + [*range(1200)]
+    rows = [(doc_id, " ".join(words(n % 2900, 5 + n % 90)), "en", "abc"[n % 3]) for n, doc_id in enumerate(ids)]
+    frame = documents(spark, rows + [(None, "all the same", "en", "a")] * 50)
+    mixed = mixing.mixed_documents(frame)
+    assert mixed.columns == frame.columns
+    taken = collections.Counter(r.kept for r in mixed.where("text != 'all the same'").collect())
+    assert max(taken.values()) <= mixing.MAX_COPIES
+    size = mixing.word_count(F.col("text"))
+    found = {r.source: r.size for r in mixed.groupBy("source").agg(F.sum(size).alias("size")).collect()}
+    targets = mixing.source_targets(frame.select("source", size.alias("size"))).collect()
+    assert all(abs(found[r.source] - r.target) < 100 for r in targets)
+    assert {r.doc_id for r in mixing.mix(frame).collect()} == set(ids)
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     labels = spark.createDataFrame([], "doc_id long, quality int")

@@ -9,7 +9,8 @@ until a source has one block. Only its last two open documents are rounded, to w
 nearest to the expected words.
 
 Null texts have no words and null sources form one source, last in order. Every choice follows from a
-hash of doc_id, so reruns agree. Rows that repeat a doc_id are sampled as separate documents.
+hash of doc_id, source and text and a number among the rows equal in all three, so reruns agree. Each row
+is sampled as a document of its own, whether its doc_id is repeated or null.
 """
 
 from __future__ import annotations
@@ -34,6 +35,12 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
+def _numbered(documents: DataFrame, *columns: Column) -> DataFrame:
+    """The columns, with row_key, a hash of doc_id, source and text, and each row's number from 1 among those of its key."""
+    keyed = documents.select(*columns, F.xxhash64("doc_id", "source", "text").alias("row_key"))
+    return keyed.withColumn("number", F.row_number().over(Window.partitionBy("row_key").orderBy("row_key")))
+
+
 def source_targets(sizes: DataFrame) -> DataFrame:
     """Per source: source_size, documents and target, from rows (source, size).
 
@@ -109,14 +116,16 @@ def _settle_blocks(rows: DataFrame, last: bool) -> DataFrame:
 
 
 def sample_copies(documents: DataFrame) -> DataFrame:
-    """Per document: doc_id, size, source_size, target and copies (0 to MAX_COPIES times taken)."""
-    sizes = documents.select("doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint()
+    """Per document: doc_id, row_key, size, source_size, target and copies (0 to MAX_COPIES times taken)."""
+    # As text, since pandas would turn whole numbers beside a null into floating-point ones.
+    doc_id = F.col("doc_id").cast("string").alias("doc_id")
+    sizes = _numbered(documents, doc_id, F.col("source"), word_count(F.col("text")).alias("size")).checkpoint()
     targets = source_targets(sizes).checkpoint()
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     few = targets.count() <= 100_000
     known = F.broadcast(targets) if few else targets
     rows = sizes.join(known.withColumnRenamed("source", "known"), F.col("source").eqNullSafe(F.col("known"))).select(
-        "doc_id", "source", "size", F.xxhash64(F.col("doc_id"), F.lit("place")).alias("place"),
+        "doc_id", "row_key", "source", "size", F.xxhash64("row_key", "number").alias("place"),
         F.floor(ratio).cast("double").alias("whole"), (ratio - F.floor(ratio)).alias("chance"),
         F.ceil(F.col("documents") / BLOCK_DOCUMENTS).alias("blocks"), "source_size", "target")
     largest = targets.agg(F.max("documents")).first()[0] or 0
@@ -133,7 +142,8 @@ def sample_copies(documents: DataFrame) -> DataFrame:
         largest = 2 * -(-largest // BLOCK_DOCUMENTS)
     for part in settled:
         rows = rows.unionByName(part)
-    return rows.select("doc_id", "size", "source_size", "target", (F.col("whole") + F.col("chance")).cast("long").alias("copies"))
+    return rows.select(F.col("doc_id").cast(documents.schema["doc_id"].dataType).alias("doc_id"), "row_key", "size", "source_size", "target",
+                       (F.col("whole") + F.col("chance")).cast("long").alias("copies"))
 
 
 def mix(documents: DataFrame) -> DataFrame:
@@ -144,10 +154,10 @@ def mix(documents: DataFrame) -> DataFrame:
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
     """The mix itself: each document as often as it is taken, with all its columns."""
-    copies = sample_copies(documents).where("copies > 0").select(F.col("doc_id").alias("taken_id"), "copies")
+    copies = sample_copies(documents).groupBy("row_key").agg(F.sort_array(F.collect_list("copies")).alias("copies"))
     return (
-        documents.select(F.struct("*").alias("document"), F.col("doc_id").alias("own_id"))
-        .join(copies, F.col("own_id").eqNullSafe(F.col("taken_id")))
-        .select("document", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+        _numbered(documents, F.struct("*").alias("document")).join(copies, "row_key")
+        .select("document", F.get("copies", F.col("number") - 1).cast("int").alias("taken")).where("taken > 0")
+        .select("document", F.explode(F.sequence(F.lit(1), F.col("taken"))))
         .select("document.*")
     )
