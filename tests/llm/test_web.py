@@ -25,6 +25,20 @@ def test_odd_pages(page, text):
     assert main_text.main_text(page) == text
 
 
+LONG = "A long paragraph, with commas, and stops. It goes on, as prose does, for a while; then it ends."
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<nav>Menu</nav><article><section><p>{LONG}</p></section><section><h2>Ingredients</h2><ul><li>Salt<li>Oil</ul></section></article>",
+     [LONG, "Ingredients", "Salt", "Oil"]),
+    (f"<main><h1>Title</h1><div class=body><p>{LONG}</p><p>{LONG}</p></div><table><tr><td>1<td>2</table></main><div>Away</div>",
+     ["Title", LONG, LONG, "1", "2"]),
+    (f"<div><h1>Title</h1><div class=body><p>{LONG}</p><div><p>{LONG}</p></div><p>End</p></div></div>", ["Title", LONG, LONG, "End"]),
+])
+def test_all_parts_of_an_article_stay(page, text):
+    assert main_text.main_text(page) == "\n\n".join(text)
+
+
 def arc(version: int, bodies: list[bytes]) -> bytes:
     fields, line = {
         1: ("URL IP-address Archive-date Content-type Archive-length", b"http://a.example/x y 1.2.3.4 20010203040506 text/html %d\n"),

@@ -3,8 +3,10 @@
 All blocks of text that share the tags from the page's root down to them form one tag path. Articles
 put much text and punctuation into each block of a few paths; menus, notices and lists of links do not.
 Each path's text length and punctuation per block are smoothed over the blocks beside them, fused into
-one score and held against a threshold relative to the page's best path. The nodes that hold a chosen
-path contribute all their blocks, so headings and short paragraphs stay with their article.
+one score and held against a threshold relative to the page's best path. The node that joins all chosen
+paths contributes all its blocks: the article or main element around them, else their closest common
+ancestor. So headings, lists, tables and short sections stay with their article, and so does an h1 that
+stands elsewhere on the page.
 
 Elements that declare themselves page furniture (nav, footer, aside, forms, scripts, or a class or id
 such as "sidebar" or "comments") never count. Null, empty or textless pages give an empty string, markup
@@ -14,6 +16,7 @@ that is cut off or badly nested is read as far as it goes, and no text is shorte
 from __future__ import annotations
 
 import html
+import os
 import re
 
 import numpy as np
@@ -117,6 +120,17 @@ def blocks(page: str) -> list[tuple[tuple[int, ...], tuple[str, ...], str]]:
     return found
 
 
+def _joining_node(found: list[tuple[tuple[int, ...], tuple[str, ...], str]]) -> tuple[int, ...]:
+    """The open elements down to the one that joins these blocks: the outermost article or main, else the closest."""
+    nodes, tags, _ = found[0]
+    shared = len(os.path.commonprefix([b[0] for b in found]))
+    for depth, tag in enumerate(tags[:shared], 1):
+        if tag in ("article", "main"):
+            return nodes[:depth]
+    alone = all(len(b[0]) == shared for b in found)
+    return nodes[:max(shared - alone, 0)]
+
+
 def main_text(page: str) -> str:
     """The main text of one page: its article's blocks, joined by an empty line."""
     found = blocks(page)
@@ -136,8 +150,8 @@ def main_text(page: str) -> str:
     # Punctuation separates prose from long labels; all of a path's text counts, not one long block.
     score = length * (1 + punctuation) * np.log1p(np.bincount(path, weights=[len(b[2]) for b in found]))
     chosen = score >= CHOSEN_SHARE * score.max()
-    holders = {b[0][-2] if len(b[0]) > 1 else 0 for b, p in zip(found, path) if chosen[p]}
-    return "\n\n".join(b[2] for b, p in zip(found, path) if chosen[p] or not holders.isdisjoint(b[0]))
+    node = _joining_node([b for b, p in zip(found, path) if chosen[p]])
+    return "\n\n".join(b[2] for b in found if b[0][:len(node)] == node or "h1" in b[1])
 
 
 def extracted(page: Column) -> Column:
