@@ -39,6 +39,14 @@ def test_all_parts_of_an_article_stay(page, text):
     assert main_text.main_text(page) == "\n\n".join(text)
 
 
+def test_only_whole_names_mark_furniture():
+    kept = ['section id="related-work"', 'section id="social-impact"', 'h2 id="cookies"', 'div class="has-sidebar"', 'div data-role="menu"', "figure"]
+    gone = ['div class="site-footer"', 'div class="x related-posts"', 'div id="comments"', 'div class="ad-300x250"', 'ul role="navigation"']
+    parts = "".join(f"<{tag}>Part {n}</{tag.split()[0]}>" for n, tag in enumerate(kept + gone))
+    found = main_text.main_text(f"<article><p>{LONG}</p>{parts}</article>")
+    assert found.split("\n\n") == [LONG, *(f"Part {n}" for n in range(len(kept)))]
+
+
 def arc(version: int, bodies: list[bytes]) -> bytes:
     fields, line = {
         1: ("URL IP-address Archive-date Content-type Archive-length", b"http://a.example/x y 1.2.3.4 20010203040506 text/html %d\n"),

@@ -30,13 +30,21 @@ CHOSEN_SHARE = 0.5
 SMOOTHING = (0.25, 0.5, 0.25)
 
 #: Elements whose text is never part of an article.
-FURNITURE = frozenset("nav footer aside form button select option menu dialog head template iframe object svg figure audio video canvas".split())
-#: Words that mark page furniture in a class, id or role.
+FURNITURE = frozenset("nav footer aside form button select option menu dialog head template iframe object svg audio video canvas".split())
+#: Names that mark page furniture as a class, id or role.
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo"
     " cookie cookies disqus footer menu nav navbar navigation newsletter notice popup promo related share sharing"
     " sidebar skip social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that leave such a name its meaning when joined to it, as in "site-footer" or "related-posts".
+PLACE_WORDS = frozenset(
+    "area article articles bar block blog bottom box btn button buttons container content entry form global google group"
+    " header icon icons inner item items left link links list main mobile module outer page panel post posts primary right"
+    " secondary section signup site slot title top trail unit wrap wrapper".split()
+)
+#: Elements whose id is often made from their title, whatever that is about.
+TITLED = frozenset("h1 h2 h3 h4 h5 h6 section".split())
 #: Elements that never have an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that run on within a block.
@@ -54,20 +62,23 @@ _MARKUP = re.compile(
     r"|</?[a-z!?][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
-_NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-#: Names such as "has-sidebar" describe the layout around an element, not the element.
-_ABOUT_LAYOUT = re.compile(r"\b(?:has|no|with|without)[-_][a-z]+")
+_NAMED = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 
 
+def _names_furniture(name: str) -> bool:
+    """Whether a whole name means furniture: "related-posts" does, "related-work" and "has-sidebar" do not."""
+    words = {word for word in re.split(r"[\W\d_]+", name) if len(word) > 1}
+    return not FURNITURE_WORDS.isdisjoint(words) and words <= FURNITURE_WORDS | PLACE_WORDS
+
+
 def _is_furniture(tag: str, rest: str, inside_article: bool) -> bool:
     if tag in FURNITURE or tag == "header" and not inside_article:
         return True
     if tag in ("html", "body", "main", "article") or "=" not in rest:
         return False
-    names = " ".join(x for found in _NAMED.findall(rest) for x in found).lower()
-    names = _ABOUT_LAYOUT.sub(" ", names)
-    return bool(names) and not FURNITURE_WORDS.isdisjoint(re.split(r"[^a-z]+", names))
+    named = ((kind.lower(), "".join(values).lower()) for kind, *values in _NAMED.findall(rest))
+    return any(_names_furniture(name) for kind, names in named if kind != "id" or tag not in TITLED for name in names.split())
 
 
 def blocks(page: str) -> list[tuple[tuple[int, ...], tuple[str, ...], str]]:
