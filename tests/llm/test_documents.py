@@ -88,6 +88,14 @@ def test_repeated_lines(spark):
     assert by_id(line_dedup.drop_repeated_lines(docs))[2].text == "only here\nshort lines"
 
 
+def test_short_lines_may_differ_in_one_character(spark):
+    notice = "Copyright 2023 Acmé Inc. All rights reserved."
+    rows = [(1, f"{notice}\nPage 1\nMenu of the day"), (2, f"{notice.replace('2023', '2024')}\nPage 2\nMenu of the week"),
+            (3, f"{notice.replace('é', 'e')}\n{notice.replace('Inc.', 'Inc')}\nMenus of  the day\n{notice.replace('Acmé', 'Other')}")]
+    found = by_id(line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {n: r.dropped for n, r in found.items()} == {1: [], 2: [0], 3: [0, 1, 2]}
+
+
 def test_tokens_equal_the_tokenizers_library(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)

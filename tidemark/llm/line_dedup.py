@@ -1,4 +1,4 @@
-"""Dropping lines that repeat an earlier line, up to one word added, left out or replaced.
+"""Dropping lines that repeat an earlier line, up to one word (in short lines one character) added, left out or replaced.
 
 The earliest of such lines stays; documents are ordered by doc_id (null last), lines by their place.
 Copies are lines of the same words. Near-copies are found by their deletion neighbourhood: a line emits
@@ -6,8 +6,10 @@ itself and each version of itself with one word left out, as hashed keys. Lines
 then share a key, and within a key only the earliest line for each place of the missing word matters, so
 a key of any number of lines costs each of them one lookup. Found pairs are verified word by word.
 
-Only lines that share their first or last half with another line can have a near-copy, so only these emit
-their neighbourhood. Lines of fewer than MIN_WORDS words must be equal, since one word is much of them.
+Only lines that share their first or last half with another line can have a near-copy, and only with the edit
+in the other half, so only these emit a neighbourhood, and only that half of it. One word is much of a line of fewer than MIN_WORDS words, so these are compared in the
+same way by their characters, white space aside: a notice with another year's last digit is a near-copy. In
+lines of fewer than MIN_CHARACTERS even one character is much ("Page 1"), so these must be equal.
 A near-copy is dropped even if the line it resembles is itself dropped for a still earlier one. Null and
 empty texts have no lines, lines without words always stay, and rows that repeat a document are treated
 alike.
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from tidemark.llm import textscan
 
 MIN_WORDS = 8
+MIN_CHARACTERS = 12
 
 _LAST_ID = 2**63 - 1
 _WHOLE = -1
@@ -42,6 +45,20 @@ def _halves(hashes: textscan.SpanHashes, first: np.ndarray, last: np.ndarray) ->
     return np.stack(keys, axis=1).view(np.int64)
 
 
+def _characters(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[textscan.SpanHashes, np.ndarray, np.ndarray]:
+    """The characters of some lines without white space, and where those of each line start and end."""
+    line = np.repeat(np.arange(len(start)), end - start)
+    data = data[textscan.ranges(start, end - start)]
+    solid = ~textscan.WHITE_SPACE[data]
+    data, line = data[solid], line[solid]
+    begin = np.flatnonzero(data & 0xC0 != 0x80)
+    # Mixed once more, since a character is no word of one letter.
+    characters = textscan.mix(textscan.SpanHashes(data).of(begin, np.append(begin, len(data))[1:]))
+    count = textscan.count_by_text(line[begin], len(start))
+    last = np.cumsum(count)
+    return textscan.SpanHashes(characters), last - count, last
+
+
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every line that has words, with a key of its words and of its halves."""
     for batch in batches:
@@ -52,11 +69,16 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             number = np.arange(len(start)) - np.searchsorted(text, text)
             first, last = np.searchsorted(word_start, start), np.searchsorted(word_start, end)
             wordy = np.flatnonzero(last > first)
-            first, last, text, number = first[wordy], last[wordy], text[wordy], number[wordy]
+            start, end, first, last, text, number = (x[wordy] for x in (start, end, first, last, text, number))
             hashes = textscan.SpanHashes(textscan.SpanHashes(data).of(word_start, word_end))
             long = last - first >= MIN_WORDS
-            halves = _halves(hashes, first[long], last[long]).ravel()
-            ends = np.concatenate(([0], np.cumsum(4 * long))).astype(np.int32)
+            short = np.flatnonzero(~long)
+            characters, left, right = _characters(data, start[short], end[short])
+            enough = right - left >= MIN_CHARACTERS
+            halved = np.concatenate((np.flatnonzero(long), short[enough]))
+            halves = np.concatenate((_halves(hashes, first[long], last[long]), _halves(characters, left[enough], right[enough])))
+            halves = halves[np.argsort(halved)].ravel()
+            ends = np.concatenate(([0], np.cumsum(4 * np.bincount(halved, minlength=len(long))))).astype(np.int32)
             ids = [pa.array(batch.column(c).to_numpy(zero_copy_only=False)[row + text]) for c in ("id", "document")]
             row += len(offsets) - 1
             yield pa.RecordBatch.from_arrays(
@@ -65,8 +87,18 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["id", "document", "line", "words", "halves"])
 
 
+def _variants(hashes: textscan.SpanHashes, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of each span whole and without each of its items, the place left out, and the number of the span."""
+    count = last - first
+    own = np.repeat(np.arange(len(count)), count)
+    left_out = textscan.ranges(first, count)
+    return (np.concatenate((hashes.without(first[own], last[own], left_out), hashes.of(first, last))),
+            np.concatenate((left_out - first[own], np.full(len(count), _WHOLE))),
+            np.concatenate((own, np.arange(len(count)))))
+
+
 def neighbourhood(line: Column) -> Column:
-    """Keys of each line whole (place -1) and with the word at each place left out."""
+    """Keys of each line whole (place -1) and with the word, in short lines the character, at each place left out."""
 
     @F.arrow_udf("array<struct<key: bigint, place: int>>")
     def keys(lines: pa.Array) -> pa.Array:
@@ -76,22 +108,29 @@ def neighbourhood(line: Column) -> Column:
             hashes = textscan.SpanHashes(textscan.SpanHashes(data).of(word_start, word_end))
             count = textscan.count_by_text(text, len(offsets) - 1)
             last = np.cumsum(count)
-            first = last - count
-            own = np.repeat(np.arange(len(count)), count)
-            left_out = np.arange(len(own))
-            owner = np.concatenate((own, np.arange(len(count))))
+            long, short = np.flatnonzero(count >= MIN_WORDS), np.flatnonzero(count < MIN_WORDS)
+            by_word = _variants(hashes, (last - count)[long], last[long])
+            by_character = _variants(*_characters(data, offsets[:-1][short], offsets[1:][short]))
+            owner = np.concatenate((long[by_word[2]], short[by_character[2]]))
             order = np.argsort(owner, kind="stable")
-            key.append(np.concatenate((hashes.without(first[own], last[own], left_out), hashes.of(first, last)))[order].view(np.int64))
-            place.append(np.concatenate((left_out - first[own], np.full(len(count), _WHOLE)))[order].astype(np.int32))
-            sizes.append(count + 1)
+            key.append(np.concatenate((by_word[0], by_character[0]))[order].view(np.int64))
+            place.append(np.concatenate((by_word[1], by_character[1]))[order].astype(np.int32))
+            sizes.append(textscan.count_by_text(owner, len(count)))
         values = pa.StructArray.from_arrays([pa.array(np.concatenate(key)), pa.array(np.concatenate(place))], ["key", "place"])
         return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)).astype(np.int32)), values)
 
     return keys(line)
 
 
-def one_edit_apart(a: list[bytes], b: list[bytes]) -> bool:
-    """Whether one word added, left out or replaced at most turns a into b."""
+def compared_parts(line: str) -> list[bytes] | list[str]:
+    """The words of a line, or the characters of a short one."""
+    # bytes.split() parts words at the same six white-space characters as the word scan.
+    words = line.encode().split()
+    return words if len(words) >= MIN_WORDS else list(b"".join(words).decode())
+
+
+def one_edit_apart(a: list, b: list) -> bool:
+    """Whether one part added, left out or replaced at most turns a into b."""
     if abs(len(a) - len(b)) > 1:
         return False
     same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
@@ -102,25 +141,30 @@ def one_edit_apart(a: list[bytes], b: list[bytes]) -> bool:
 def _verified(a: Column, b: Column) -> Column:
     @F.arrow_udf("boolean")
     def check(left: pa.Array, right: pa.Array) -> pa.Array:
-        # bytes.split() parts words at the same six white-space characters as the word scan.
-        return pa.array([one_edit_apart(x.as_py().encode().split(), y.as_py().encode().split()) for x, y in zip(left, right)], pa.bool_())
+        return pa.array([one_edit_apart(compared_parts(x.as_py()), compared_parts(y.as_py())) for x, y in zip(left, right)], pa.bool_())
 
     return check(a, b)
 
 
 def _near_copies(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     """`words` keys of lines that are one edit away from an earlier line."""
-    halves = distinct.select("words", F.explode(F.array_distinct("halves")).alias("half"))
+    halves = distinct.select("words", F.posexplode(F.array_distinct("halves")).alias("side", "half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1")
-    wanted = halves.join(shared, "half").select("words").distinct().join(distinct.select("words", "first"), "words")
+    is_last = F.col("side") % 2 == 1  # first and last halves take turns
+    sides = halves.join(shared, "half").groupBy("words").agg(F.bool_or(~is_last).alias("same_start"), F.bool_or(is_last).alias("same_end"))
+    wanted = sides.join(distinct.select("words", "first"), "words")
     split = texts.select("id", "document", F.posexplode(F.split("text", "\n")).alias("line", "content")).where(
-        F.octet_length("content") >= 2 * MIN_WORDS - 1)
+        F.octet_length("content") >= MIN_CHARACTERS)
     lines = (
-        split.join(wanted.select("words", "first", "first.*"), ["id", "document", "line"])
-        .groupBy("words").agg(F.first("first").alias("first"), F.first("content").alias("content")).checkpoint()
+        split.join(wanted.select("*", "first.*"), ["id", "document", "line"])
+        .groupBy("words").agg(*(F.first(c).alias(c) for c in ("first", "content", "same_start", "same_end"))).checkpoint()
     )
-    entries = lines.select("words", "first", F.explode(neighbourhood(F.col("content"))).alias("n")).select("words", "first", "n.*")
-    # Per key: the earliest line for each place of the missing word. Lines that miss a word at different
+    keys = lines.select("words", "first", "same_start", "same_end", neighbourhood(F.col("content")).alias("keys"))
+    half = F.floor((F.size("keys") - 2) / 2)  # of the parts, one fewer than the keys
+    entries = keys.select("*", half.alias("half"), F.size("keys").alias("size"), F.explode("keys").alias("n")).select("*", "n.*").where(
+        (F.col("place") == _WHOLE) | F.col("same_start") & (F.col("place") >= F.col("half"))
+        | F.col("same_end") & (F.col("place") < F.col("size") - 1 - F.col("half"))).select("words", "first", "key", "place")
+    # Per key: the earliest line for each place of the missing part. Lines that miss a part at different
     # places may be two edits apart; the whole line is one edit from all.
     own = F.struct("first", "words")
     by_place = entries.groupBy("key", "place").agg(F.min(own).alias("earliest"), F.count("*").alias("lines"))
@@ -130,7 +174,7 @@ def _near_copies(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     earlier = by_place.drop("lines").join(by_key, "key").select(
         "key", "place", F.when(F.col("place") == _WHOLE, F.col("any")).otherwise(F.least("earliest", "whole")).alias("partner"))
     links = (
-        entries.join(earlier, ["key", "place"]).where("partner.first < first")
+        entries.drop("first").join(earlier, ["key", "place"]).where("partner.words != words")  # no partner is later
         .groupBy("words").agg(F.min("partner")["words"].alias("partner"))
     )
     a, b = (lines.select(F.col("words").alias(x), F.col("content").alias(f"{x}_content")) for x in ("words", "partner"))
