@@ -86,6 +86,18 @@ def test_profile_history_starts_at_the_first_missing_day(spark, data_root):
 
 
 
+def test_profile_history_follows_rows_that_land_later(spark, data_root, scratch):
+    landed = T.landed(spark, os.path.join(data_root, "sf0.001"))
+    period = ("2024-12-01", "2024-12-04")
+    late = F.col("loaded_at").between("2024-12-03", "2024-12-04")
+    for rows in (landed.where(~late), landed, landed.where(~late), landed.where("false")):
+        rows.write.mode("overwrite").parquet(f"{scratch}/landed_rows.parquet")
+        found = jobs.profile_history(spark, scratch, *period)
+        assert sorted(map(tuple, found.collect())) == sorted(map(tuple, land.profile_history(rows, *period).collect()))
+    location = workspace.table_location(spark, f"profile_history/source={jobs.source_key(scratch)}/edition=1")
+    assert len(glob.glob(f"{location}/day=2024-12-02*")) == 2 and len(glob.glob(f"{location}/day=2024-12-03*")) == 3
+
+
 def test_open_tasks_use_current_state(spark):
     ntz = dt.datetime
     rows = [

@@ -301,25 +301,37 @@ def profile_history(spark: SparkSession, root: str, start: str = "2024-12-01", e
                     edition: str = "1") -> DataFrame:
     """Backfill daily profiles, appending one day at a time.
 
-    Days already written are kept, so an interrupted run resumes at the first missing day and
-    overlapping periods store each day once. Name a new `edition` to build the history anew
-    after more rows have landed for days gone by.
+    Days already written are kept while the landed rows still give the same profiles, so an
+    interrupted run resumes at the first missing day and overlapping periods store each day
+    once. A day whose rows have changed since is written again, as a partition named by the day
+    and a digest of its profiles; the one before stays on disk and is no longer read. Name a new
+    `edition` to store the whole history anew.
     """
     location = table_location(spark, f"profile_history/source={source_key(root)}/edition={edition}")
     first, last = date.fromisoformat(start), date.fromisoformat(end)
     days = [first + timedelta(n) for n in range((last - first).days + 1)]
-    missing = [day for day in days if not sinks.path_exists(spark, f"{location}/day={day}/_SUCCESS")]
-    if missing:
-        checkpoint_dir(spark)
-        history = land.profile_history(T.landed(spark, root), str(missing[0]), str(missing[-1])).checkpoint()
-        for day in missing:
-            sinks.write_partition(history.where(F.col("day") == F.lit(day)).drop("day"), location, "day", day)
-    schema = "schema_name string, table_name string, rows bigint, max_loaded_at timestamp, day date"
-    return (
-        spark.read.schema(schema).parquet(location)
-        .where(F.col("day").between(F.lit(first), F.lit(last)))
-        .select("day", "schema_name", "table_name", "rows", "max_loaded_at")
-    )
+    schema = "schema_name string, table_name string, rows bigint, max_loaded_at timestamp, day string"
+
+    def stored(partitions: list[str]) -> DataFrame:
+        paths = [f"{location}/day={name}" for name in partitions]
+        found = spark.read.schema(schema).option("basePath", location).parquet(*paths)
+        return found.select(F.substring("day", 1, 10).cast("date").alias("day"), "schema_name", "table_name", "rows", "max_loaded_at")
+
+    def digests(history: DataFrame) -> dict[date, str]:
+        profile = F.xxhash64("schema_name", "table_name", "rows", "max_loaded_at")
+        found = history.groupBy("day").agg(F.count("*").alias("tables"), F.hex(F.bit_xor(profile)).alias("digest"))
+        return {r["day"]: f"{r['tables']}-{r['digest']}" for r in found.collect()}
+
+    checkpoint_dir(spark)
+    history = land.profile_history(T.landed(spark, root), start, end).checkpoint()
+    written = [str(day) for day in days if sinks.path_exists(spark, f"{location}/day={day}/_SUCCESS")]
+    current, before = digests(history), digests(stored(written)) if written else {}
+    partitions = []
+    for day in days:
+        changed = str(day) in written and before.get(day) != current.get(day)
+        partitions.append(f"{day}.{current.get(day, 'none')}" if changed else str(day))
+        sinks.write_partition(history.where(F.col("day") == F.lit(day)).drop("day"), location, "day", partitions[-1])
+    return stored(partitions)
 
 
 # Tasks, notices, diagnostics ----------------------------------------------------------
