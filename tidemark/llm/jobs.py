@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import exact_dedup, line_dedup, line_labels, main_text, mixing, near_dedup, quality_rules, repeats, tokenize
+from tidemark.llm import (
+    exact_dedup, filter_audit, line_dedup, line_labels, main_text, mixing, near_dedup, quality_rules, repeats, tokenize, toxicity, whitening,
+)
 from tidemark.sources.workspace import checkpoint_dir
 
 
@@ -68,3 +70,18 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the weighted mix of sources takes from each document."""
     return mixing.mix(read(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes per source, at every step of every order of applying them."""
+    return filter_audit.audit(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score, learnt from the labelled documents that are not held out."""
+    return toxicity.document_toxicity(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's whitened coordinates along the leading components of all distinct embeddings."""
+    return whitening.whiten(read(spark, folder, "embeddings"))

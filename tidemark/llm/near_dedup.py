@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import textscan
 from tidemark.llm.components import components
-from tidemark.llm.rows import keep_once
+from tidemark.llm.rows import keep_once, text_digest
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -185,10 +185,6 @@ def _sharing_rare_shingles(nodes: DataFrame) -> DataFrame:
     return a.join(b, (a["shingle"] == b["shingle"]) & possible).select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()
 
 
-def _text_key(text: Column) -> Column:
-    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
-
-
 def near_groups(documents: DataFrame) -> DataFrame:
     """Per document: doc_id, group_id (the group's smallest doc_id), group_size, kept and text_key.
 
@@ -197,7 +193,7 @@ def near_groups(documents: DataFrame) -> DataFrame:
     the same verdict.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    keyed = documents.select("doc_id", _text_key(text).alias("text_key"), text.alias("text"))
+    keyed = documents.select("doc_id", text_digest(text).alias("text_key"), text.alias("text"))
     signed = keyed.select("doc_id", "text_key", bands(F.col("text")).alias("bands")).checkpoint()
     nodes = signed.groupBy(F.col("text_key").alias("node")).agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("bands").alias("bands")).checkpoint()
@@ -238,4 +234,4 @@ def near_groups(documents: DataFrame) -> DataFrame:
 def drop_near_copies(documents: DataFrame) -> DataFrame:
     """Exactly one document of each group of near-duplicates, with all its columns."""
     verdicts = near_groups(documents.select("doc_id", "text")).select("doc_id", "text_key", "kept")
-    return keep_once(documents, verdicts, _text_key(F.coalesce("text", F.lit(""))))
+    return keep_once(documents, verdicts, text_digest(F.coalesce("text", F.lit(""))))

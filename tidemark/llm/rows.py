@@ -31,3 +31,8 @@ def keep_once(documents: DataFrame, verdicts: DataFrame, text_key: Column) -> Da
     once = whole.join(known, same, "left_semi").groupBy("own_id", "own_key").agg(
         F.min_by("document", F.xxhash64(F.to_json("document"))).alias("document"))
     return others.union(once.select("document.*"))
+
+
+def text_digest(text: Column) -> Column:
+    """The first 128 bits of a text's SHA-256, to tell texts apart."""
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
