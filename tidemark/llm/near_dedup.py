@@ -22,12 +22,12 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import textscan
 from tidemark.llm.components import components
-from tidemark.llm.rows import keep_once, text_digest
+from tidemark.llm.rows import keep_once, known_to_all, text_digest
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -171,8 +171,9 @@ def _sharing_rare_shingles(nodes: DataFrame) -> DataFrame:
     texts with nothing else in common never meet.
     """
     size = F.size("shingles")
-    counted = nodes.select("node", "component", size.alias("size"), F.explode("shingles").alias("shingle")).withColumn(
-        "nodes", F.count("*").over(Window.partitionBy("shingle")))
+    cells = nodes.select("node", "component", size.alias("size"), F.explode("shingles").alias("shingle"))
+    common = cells.groupBy("shingle").agg(F.count("*").alias("nodes")).where("nodes > 1")
+    counted = cells.join(common, "shingle", "left").withColumn("nodes", F.coalesce("nodes", F.lit(1)))
     rarest = counted.groupBy("node", "component", "size").agg(F.sort_array(F.collect_list(F.struct("nodes", "shingle"))).alias("shingles"))
     needed = F.ceil(MIN_SIMILARITY * F.col("size") - 1e-9)
     rarest = rarest.select("node", "component", "size", F.posexplode(F.slice("shingles", F.lit(1), (F.col("size") - needed + 1).cast("int"))))
@@ -209,7 +210,8 @@ def near_groups(documents: DataFrame) -> DataFrame:
     shared = met.join(centres, "band").select("band", "node", "centre").checkpoint()
     starred = shared.where("node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
 
-    wanted = shared.select("node").distinct().join(nodes.select("node", "doc_id"), "node")
+    wanted = shared.select("node").distinct().join(nodes.select("node", "doc_id"), "node").checkpoint()
+    wanted = known_to_all(wanted, wanted.count())
     is_wanted = (keyed["text_key"] == wanted["node"]) & keyed["doc_id"].eqNullSafe(wanted["doc_id"])
     sets = (keyed.join(wanted, is_wanted, "left_semi").select(F.col("text_key").alias("node"), shingles(F.col("text")).alias("shingles"))
             .groupBy("node").agg(F.first("shingles").alias("shingles")).checkpoint())

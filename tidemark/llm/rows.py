@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Up to so many repeated documents are sent to every task, so that the copies of each are thinned where they lie.
-BROADCAST_REPEATED = 100_000
+#: Up to so many row keys are sent to every task, so that whole documents need not move to be looked up.
+BROADCAST_KEYS = 200_000
+
+
+def known_to_all(keys: DataFrame, rows: int) -> DataFrame:
+    """The keys to join with, sent to every task if they are few."""
+    return F.broadcast(keys) if rows <= BROADCAST_KEYS else keys
 
 
 def keep_once(documents: DataFrame, verdicts: DataFrame, text_key: Column) -> DataFrame:
@@ -22,13 +27,11 @@ def keep_once(documents: DataFrame, verdicts: DataFrame, text_key: Column) -> Da
         .agg(F.first("kept").alias("kept"), F.count("*").alias("rows")).where("not kept or rows > 1").checkpoint()
     )
     same = F.col("own_id").eqNullSafe(F.col("of_id")) & (F.col("own_key") == F.col("of_key"))
-    others = whole.join(special, same, "left_anti").select("document.*")
-    repeated = special.where("kept")
-    count = repeated.count()
-    if not count:
+    count, kept = special.agg(F.count("*"), F.count_if("kept")).first()
+    others = whole.join(known_to_all(special, count), same, "left_anti").select("document.*")
+    if not kept:
         return others
-    known = F.broadcast(repeated) if count <= BROADCAST_REPEATED else repeated
-    once = whole.join(known, same, "left_semi").groupBy("own_id", "own_key").agg(
+    once = whole.join(known_to_all(special.where("kept"), kept), same, "left_semi").groupBy("own_id", "own_key").agg(
         F.min_by("document", F.xxhash64(F.to_json("document"))).alias("document"))
     return others.union(once.select("document.*"))
 

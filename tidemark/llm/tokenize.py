@@ -29,7 +29,7 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 
 #: Characters split into words at a time, and distinct words remembered by each Python worker.
 PIECE_CHARACTERS = 1 << 19
-REMEMBERED_WORDS = 1 << 19
+REMEMBERED_WORDS = 1 << 17
 
 _NO_RANK = np.iinfo(np.int64).max
 
@@ -186,9 +186,9 @@ def encoded(text: Column, path: str) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         v = vocabulary(path)
-        rows = list(v.encode_all(t.as_py() or "" for t in texts))
+        rows = [ids.astype(np.int32) for ids in v.encode_all(t.as_py() or "" for t in texts)]
         offsets = np.concatenate(([0], np.cumsum([len(r) for r in rows]))).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*rows, np.zeros(0, np.int64)]).astype(np.int32)))
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*rows, np.zeros(0, np.int32)])))
 
     return encode(text)
 
