@@ -13,8 +13,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes of text scanned at a time (a longer text is scanned alone).
+#: Bytes of text scanned at a time (a longer text is scanned alone), and texts looked at for them.
 SLICE_BYTES = 1 << 20
+SLICE_TEXTS = 1 << 10
 
 WHITE_SPACE = np.isin(np.arange(256), [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20])
 
@@ -39,19 +40,24 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
     A null text counts as empty. All texts together are covered exactly once, in order.
     """
+    release_memory()
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    if not len(texts):
-        return
-    _, offset_buffer, data_buffer = texts.buffers()
-    offsets = np.frombuffer(offset_buffer, np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    data = np.frombuffer(data_buffer, np.uint8) if data_buffer else np.zeros(0, np.uint8)
-    first = 0
-    while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1)
-        yield data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
-        first = last
+    for start in range(0, len(texts), SLICE_TEXTS):
+        part = pc.fill_null(texts.slice(start, SLICE_TEXTS).cast(pa.large_string()), "")
+        _, offset_buffer, data_buffer = part.buffers()
+        offsets = np.frombuffer(offset_buffer, np.int64)[part.offset:part.offset + len(part) + 1]
+        data = np.frombuffer(data_buffer, np.uint8) if data_buffer else np.zeros(0, np.uint8)
+        first = 0
+        while first < len(part):
+            last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1)
+            yield data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
+            first = last
+
+
+def release_memory() -> None:
+    """Give back what Arrow keeps of batches done with, as Python workers live on between stages."""
+    pa.default_memory_pool().release_unused()
 
 
 def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidemark.llm.textscan import ranges
+from tidemark.llm.textscan import ranges, release_memory
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -185,6 +185,7 @@ def encoded(text: Column, path: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
+        release_memory()
         v = vocabulary(path)
         rows = [ids.astype(np.int32) for ids in v.encode_all(t.as_py() or "" for t in texts)]
         offsets = np.concatenate(([0], np.cumsum([len(r) for r in rows]))).astype(np.int32)
@@ -198,6 +199,7 @@ def decoded(ids: Column, path: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
+        release_memory()
         v = vocabulary(path)
         return pa.array([v.decode(np.array(r.as_py() or [], np.int64)) for r in rows], pa.string())
 
@@ -213,6 +215,7 @@ def round_trip_digests(text: Column, path: str) -> Column:
 
     @F.arrow_udf("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>")
     def digests(texts: pa.Array) -> pa.Array:
+        release_memory()
         v = vocabulary(path)
         counts, of_ids, of_texts = [], [], []
         for ids in v.encode_all(t.as_py() or "" for t in texts):
