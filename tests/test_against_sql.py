@@ -6,8 +6,8 @@ import pytest
 
 from tests import oracle
 from tidemark import jobs
-from tidemark.operators import diagnostics, landed, loadlog, notices, profile, registry, tasks, workdays
-from tidemark.plans import status_sql
+from tidemark.operators import completeness, diagnostics, landed, loadlog, notices, profile, registry, service, tasks, workdays
+from tidemark.plans import status_sql, upkeep
 from tidemark.streaming import sql as stream_sql
 
 CASES = [
@@ -25,6 +25,11 @@ CASES = [
     (jobs.profile_tables, profile.PROFILE_TABLES_SQL),
     (jobs.no_timestamp_diagnostics, profile.NO_TIMESTAMP_DIAGNOSTICS_SQL),
     (jobs.record_load, profile.RECORD_LOAD_SQL),
+    (jobs.missed_profiles, service.MISSED_PROFILES_SQL),
+    (jobs.archive_load_log, upkeep.ARCHIVE_LOAD_LOG_SQL),
+    (jobs.retire_dead_tables, upkeep.RETIRE_DEAD_TABLES_SQL),
+    (jobs.business_date_gaps, completeness.BUSINESS_DATE_GAPS_SQL),
+    (jobs.reported_completeness, completeness.REPORTED_COMPLETENESS_SQL),
     (jobs.latest_loads, loadlog.LATEST_LOADS_SQL),
     (jobs.registry_with_latest, loadlog.REGISTRY_WITH_LATEST_SQL),
     (jobs.never_loaded_tables, loadlog.NEVER_LOADED_TABLES_SQL),

@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from tidemark.functions import policy as P
 from tidemark.operators import diagnostics as diag
 from tidemark.operators import landed as land
-from tidemark.operators import loadlog, profile as prof, registry as reg, rules, workdays
+from tidemark.operators import completeness, loadlog, profile as prof, registry as reg, rules, service, workdays
 from tidemark.operators import notices as notice_ops
 from tidemark.operators import tasks as task_ops
 from tidemark.streaming import jobs as streams
-from tidemark.plans import learning, monitor, status
+from tidemark.plans import catalog, incidents, learning, monitor, registry_jobs, status, status_view, upkeep
 from tidemark.sources import sinks, tables as T
+from tidemark.sources.store import StoredTable
 from tidemark.sources.workspace import checkpoint_dir, new_run_id, table_location
 
 AS_OF = "2024-12-20 12:00:00"
@@ -35,6 +36,24 @@ def _rwl(spark, root):
     return status.report_rows(T.registry(spark, root), T.load_log(spark, root))
 
 
+def source_key(root: str) -> str:
+    """A short stable key of a tables folder, naming the tables derived from it."""
+    return hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
+
+
+def stored(spark: SparkSession, root: str, name: str, edition: str = "main") -> StoredTable:
+    """The workspace's own copy of a warehouse table, which jobs may change; it begins with the given rows.
+
+    Jobs that name the same edition see each other's changes.
+    """
+    location = table_location(spark, f"stored/{source_key(root)}/{edition}/{name}")
+    return StoredTable(spark, location, T.SCHEMAS[name]).begun_with(T.read(spark, root, name))
+
+
+def _given(root: str, name: str) -> str:
+    return f"SELECT * FROM parquet.`{T.table_path(root, name)}`"
+
+
 # Registry -----------------------------------------------------------------------------
 
 def active_registry(spark: SparkSession, root: str) -> DataFrame:
@@ -63,6 +82,15 @@ def missing_config_columns(spark: SparkSession, root: str) -> DataFrame:
     return reg.missing_columns(T.registry(spark, root), T.landed(spark, root).columns)
 
 
+def retire_dead_tables(spark: SparkSession, root: str, as_of: str = AS_OF, idle_days: int = 540, edition: str | None = None) -> DataFrame:
+    """Mark tables without a load for `idle_days` deprecated in the stored registry; returns it.
+
+    Name an `edition` to edit the registry that other jobs edit; by default a new copy of the given one is edited.
+    """
+    registry = stored(spark, root, "control_registry", edition or new_run_id())
+    return registry_jobs.retire_dead_tables(registry, T.load_log(spark, root), as_of, idle_days)
+
+
 # Profiles -----------------------------------------------------------------------------
 
 def _profiles(spark, root):
@@ -115,6 +143,28 @@ def record_load(spark: SparkSession, root: str, schema: str = "nsi", table: str
     return run.log_rows
 
 
+def catalog_profile(spark: SparkSession, root: str, logged_at: str = LOGGED_AT, proc_group: str = "") -> DataFrame:
+    """Profile every table stored on its own as `<schema>__<table>.parquet`; append and return one log row each."""
+    registry = T.registry(spark, root)
+    entries = catalog.registered_tables(registry, catalog.stored_pairs(spark, root))
+    profiles = catalog.profile_catalog(spark, registry, catalog.stored_pair_reader(spark, root), entries)
+    return monitor.run_profiles(spark, profiles, logged_at, proc_group).log_rows
+
+
+def monitor_cycle(spark: SparkSession, root: str, as_of: str = AS_OF, view: str = "tech_control_view_status",
+                  edition: str | None = None) -> DataFrame:
+    """Profile every table, append the profiles to the load log, publish the report over that log and grade it.
+
+    Name an `edition` to go on with the log of earlier cycles; by default a new copy of the given log is extended.
+    """
+    log = stored(spark, root, "load_log", edition or new_run_id())
+    registry, calendar = T.registry(spark, root), T.work_calendar(spark, root)
+    monitor.profile_tables(spark, registry, T.landed(spark, root), as_of, log=log)
+    status_view.publish(spark, view, _given(root, "control_registry"), log.rows_sql(), _given(root, "work_calendar"))
+    graded = status.status_report(registry, log.read(), calendar, as_of)
+    return graded.select(*loadlog.REGISTRY_WITH_LATEST_COLUMNS, "status")
+
+
 # Load log -----------------------------------------------------------------------------
 
 def latest_loads(spark: SparkSession, root: str) -> DataFrame:
@@ -129,8 +179,26 @@ def never_loaded_tables(spark: SparkSession, root: str) -> DataFrame:
     return loadlog.never_loaded(_rwl(spark, root))
 
 
-def log_exact_dedup(spark: SparkSession, root: str) -> DataFrame:
-    return loadlog.exact_dedup(T.load_log(spark, root))
+def log_exact_dedup(spark: SparkSession, root: str, edition: str | None = None) -> DataFrame:
+    """Drop exact copies from the stored load log in place; returns the log."""
+    log = stored(spark, root, "load_log", edition or new_run_id())
+    upkeep.compact_log(log)
+    return log.read()
+
+
+def archive_load_log(spark: SparkSession, root: str, keep_from: str = "2024-01-01 00:00:00", edition: str | None = None) -> DataFrame:
+    """Move log rows that no report needs any more to the stored log's archive; returns the live log."""
+    log = stored(spark, root, "load_log", edition or new_run_id())
+    upkeep.archive_log(log, keep_from)
+    return log.read()
+
+
+def missed_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return service.missed_profiles(T.notices(spark, root), T.load_log(spark, root))
+
+
+def freshness_uptime(spark: SparkSession, root: str, start: str = "2024-12-01 00:00:00", end: str = AS_OF) -> DataFrame:
+    return service.freshness_uptime(T.registry(spark, root), T.load_log(spark, root), start, end)
 
 
 def log_tie_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -216,8 +284,8 @@ def status_report(spark: SparkSession, root: str, as_of: str = AS_OF, weekly_sco
 
 
 def publish_status_view(spark: SparkSession, root: str, name: str = "tech_control_view_status") -> DataFrame:
-    return status.publish_status_view(T.registry(spark, root), T.load_log(spark, root),
-                                      T.work_calendar(spark, root), name)
+    """Store the report as a view of the catalog: every query of it reads the tables anew and grades by its own clock."""
+    return status_view.publish(spark, name, *(_given(root, table) for table in ("control_registry", "load_log", "work_calendar")))
 
 
 def freshness_by_engineer(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
@@ -292,9 +360,12 @@ def largest_tables(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     return land.largest_tables(T.landed(spark, root), k)
 
 
-def source_key(root: str) -> str:
-    """A short stable key of a tables folder, naming the tables derived from it."""
-    return hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
+def business_date_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return completeness.business_date_gaps(T.registry(spark, root), T.landed(spark, root), T.work_calendar(spark, root))
+
+
+def reported_completeness(spark: SparkSession, root: str) -> DataFrame:
+    return completeness.reported_completeness(T.landed(spark, root), T.load_log(spark, root))
 
 
 def profile_history(spark: SparkSession, root: str, start: str = "2024-12-01", end: str = "2024-12-19",
@@ -345,6 +416,20 @@ def append_tasks(spark: SparkSession, root: str, stamp: str = "2024-12-20 12:00:
     return sinks.read_run(spark, location, run_id, T.TASKS)
 
 
+def task_for_late_tables(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Open an incident task for each late table that no open task covers; returns the opening events."""
+    events = incidents.tasks_for_late_tables(status_report(spark, root, as_of), T.tasks(spark, root), as_of)
+    incidents.append_once(stored(spark, root, "control_tasks"), events)
+    return events
+
+
+def close_recovered_tasks(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Close every open incident task whose tables are all on time again; returns the closing events."""
+    events = incidents.recovered_tasks(status_report(spark, root, as_of), T.tasks(spark, root), as_of)
+    incidents.append_once(stored(spark, root, "control_tasks"), events)
+    return events
+
+
 def task_current_state(spark: SparkSession, root: str) -> DataFrame:
     return task_ops.current_state(T.tasks(spark, root))
 

@@ -55,6 +55,11 @@ def to_timestamp(value: Column, dtype: T.DataType) -> Column:
     return F.lit(None).cast("timestamp")
 
 
+def quoted(name: str) -> Column:
+    """The column of exactly this name, dots and quotes included."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _choose(name: Column, options: dict) -> Column:
     """CASE name WHEN option THEN value ... END over a small dict of columns."""
     out = F.lit(None)
@@ -67,7 +72,8 @@ def registry_resolution(registry: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Per-pair load column and per-name business-date column, from the registry.
 
     The load column comes from the row registered under both names; the business-date
-    column may come from any row with the same table_name (the row's own one first).
+    column may come from any row with the same table_name: the row's own one, else the one
+    registered under the smallest schema_name.
     """
     per_pair = registry.groupBy(*TABLE_KEYS).agg(
         F.min("update_timestamp_column_name").alias("load_column"),
@@ -77,7 +83,7 @@ def registry_resolution(registry: DataFrame) -> tuple[DataFrame, DataFrame]:
     per_name = (
         registry.where(F.col("maxrecdate_column_name").isNotNull())
         .groupBy("table_name")
-        .agg(F.min("maxrecdate_column_name").alias("_any_date_column"))
+        .agg(F.min(F.struct("schema_name", "maxrecdate_column_name"))["maxrecdate_column_name"].alias("_any_date_column"))
     )
     return per_pair, per_name
 
@@ -103,9 +109,9 @@ class ProfilePlan:
         for name, i in self.index.items():
             if names is not None and name not in names:
                 continue
-            aggs.append(F.max(F.col(name)).alias(f"_max{i}"))
+            aggs.append(F.max(quoted(name)).alias(f"_max{i}"))
             if name in self.counted:
-                aggs.append(F.count(F.col(name)).alias(f"_cnt{i}"))
+                aggs.append(F.count(quoted(name)).alias(f"_cnt{i}"))
         return aggs
 
     def measure(self, landed: DataFrame, registry: DataFrame | None = None) -> DataFrame:
@@ -307,7 +313,7 @@ WITH reg_pair AS (
          min(maxrecdate_column_name) AS own_date
   FROM control_registry GROUP BY schema_name, table_name
 ), reg_name AS (
-  SELECT table_name, min(maxrecdate_column_name) AS any_date
+  SELECT table_name, arg_min(maxrecdate_column_name, schema_name) AS any_date
   FROM control_registry WHERE maxrecdate_column_name IS NOT NULL GROUP BY table_name
 ), m AS (
   SELECT schema_name, table_name, count(*) AS n,

@@ -37,6 +37,22 @@ SELECT schema_name, table_name, incident_id, dataflow_id, periodicl, last_timest
 FROM control_tasks
 """
 
+def newest_events(tasks: DataFrame) -> DataFrame:
+    """The newest events of every task id, ties all kept (a NULL stamp is oldest), with `is_open` added.
+
+    An event without a status, or with any but a closed one, is open.
+    """
+    status = F.lower(strip(F.col("status")))
+    events = tasks.where(F.col("id_task").isNotNull()).withColumn("is_open", ~F.coalesce(status.isin(*CLOSED_STATUSES), F.lit(False)))
+    newest = events.groupBy("id_task").agg(F.max("update_timestamp").alias("_newest")).withColumnRenamed("id_task", "_id")
+    is_newest = (F.col("id_task") == F.col("_id")) & F.col("update_timestamp").eqNullSafe(F.col("_newest"))
+    return events.join(newest, is_newest, "left_semi")
+
+
+def open_events(tasks: DataFrame) -> DataFrame:
+    return newest_events(tasks).where("is_open")
+
+
 _STATE = ("update_timestamp", "schema_name", "table_name", "status", "stage", "data_engineer", "assignee_name")
 
 

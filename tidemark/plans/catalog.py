@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from tidemark.operators import profile as prof
 from tidemark.sources import sinks
-from tidemark.sources.tables import TABLE_KEYS
+from tidemark.sources.tables import TABLE_KEYS, table_path
 from tidemark.sources.workspace import new_run_id, table_location
 
 PROFILE_SCHEMA = T.StructType([
@@ -55,18 +55,21 @@ def _null(kind: str):
 def one_table(df: DataFrame, schema: str, table: str, load_column: str | None, date_column: str | None) -> DataFrame:
     """The one-row profile of one table: a single aggregate over the columns it names."""
     types = {f.name: f.dataType for f in df.schema.fields}
+    # Columns are taken by place, so names with dots or differing only in case mean exactly themselves.
+    places = {name: F.col(f"c{n}") for n, name in enumerate(types)}
+    df = df.toDF(*(f"c{n}" for n in range(len(types))))
 
     def usable(name):
         return name is not None and name in types and prof.convertible(types[name])
 
     aggs = [F.count(F.lit(1)).alias("landed_rows")]
     if usable(load_column):
-        aggs += [F.max(F.col(load_column)).alias("_cmax"), F.count(F.col(load_column)).alias("configured_count")]
+        aggs += [F.max(places[load_column]).alias("_cmax"), F.count(places[load_column]).alias("configured_count")]
     if usable(prof.DEFAULT_LOAD_COLUMN):
-        aggs += [F.max(F.col(prof.DEFAULT_LOAD_COLUMN)).alias("_dmax"),
-                 F.count(F.col(prof.DEFAULT_LOAD_COLUMN)).alias("default_count")]
+        aggs += [F.max(places[prof.DEFAULT_LOAD_COLUMN]).alias("_dmax"),
+                 F.count(places[prof.DEFAULT_LOAD_COLUMN]).alias("default_count")]
     if usable(date_column):
-        aggs.append(F.max(F.col(date_column)).alias("_bmax"))
+        aggs.append(F.max(places[date_column]).alias("_bmax"))
     row = df.agg(*aggs)
     return row.select(
         F.lit(schema).alias("schema_name"), F.lit(table).alias("table_name"),
@@ -80,9 +83,25 @@ def one_table(df: DataFrame, schema: str, table: str, load_column: str | None, d
     )
 
 
-def registered_tables(registry: DataFrame) -> list:
-    """(schema, table, load column, business-date column) per registered pair, names only."""
+def stored_pair_reader(spark: SparkSession, root: str) -> Callable[[str, str], DataFrame]:
+    """Read `<root>/<schema>__<table>.parquet`."""
+    return lambda schema, table: spark.read.parquet(table_path(root, f"{schema}__{table}"))
+
+
+def stored_pairs(spark: SparkSession, root: str) -> list[tuple[str, str]]:
+    """(schema, table) of every table stored as `<root>/<schema>__<table>.parquet`, split at the first `__`."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, "*__*"))
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    names = [status.getPath().getName().removesuffix(".parquet") for status in found]
+    return sorted(tuple(name.split("__", 1)) for name in names)
+
+
+def registered_tables(registry: DataFrame, pairs: list[tuple[str, str]] | None = None) -> list:
+    """(schema, table, load column, business-date column) per registered pair, or per given pair, names only."""
     per_pair, per_name = prof.registry_resolution(registry)
+    if pairs is not None:
+        wanted = registry.sparkSession.createDataFrame(pairs, "schema_name string, table_name string")
+        per_pair = wanted.join(per_pair, list(TABLE_KEYS), "left")
     resolved = per_pair.join(per_name, "table_name", "left").select(
         *TABLE_KEYS, "load_column", F.coalesce("_own_date_column", "_any_date_column").alias("date_column")
     )

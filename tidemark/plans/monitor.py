@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import profile as prof
 from tidemark.plans.status import clock
 from tidemark.sources import sinks, tables
+from tidemark.sources.store import StoredTable
 from tidemark.sources.workspace import checkpoint_dir, new_run_id, table_location
 
 
@@ -29,13 +30,15 @@ class ProfileRun:
 
 def run_profiles(spark: SparkSession, profiles: DataFrame, logged_at=None, proc_group: str | None = "",
                  log_location: str | None = None, diagnostics_location: str | None = None,
-                 run_id: str | None = None, proc_groups: DataFrame | None = None) -> ProfileRun:
+                 run_id: str | None = None, proc_groups: DataFrame | None = None,
+                 log: StoredTable | None = None) -> ProfileRun:
     """Append the log rows of computed profiles and raise the diagnostics they call for.
 
     The profiles are computed and kept first, so an error in them reaches the caller and is not
     taken for a failed log write. If appending to the log fails, one write-failure diagnostic per table is appended
     instead; a failure to write diagnostics reaches the caller. `proc_groups` (table keys and
-    proc_group) gives each table's diagnostics a group of their own instead of `proc_group`.
+    proc_group) gives each table's diagnostics a group of their own instead of `proc_group`. With `log`, the
+    rows are appended to that stored log, once per run_id.
     """
     run_id = run_id or new_run_id()
     checkpoint_dir(spark)
@@ -44,7 +47,7 @@ def run_profiles(spark: SparkSession, profiles: DataFrame, logged_at=None, proc_
     log_location = log_location or table_location(spark, "load_log")
     diagnostics_location = diagnostics_location or table_location(spark, "error_log")
     try:
-        written = sinks.append_load_log(spark, rows, run_id, log_location)
+        written = sinks.append_load_log(spark, rows, run_id, log_location) if log is None else log.append(rows, run_id)
         failures = sinks.empty_diagnostics(spark)
         missing_time = written.where(F.col("time_up").isNull() & F.col("rowscount").isNotNull())
     except Exception:

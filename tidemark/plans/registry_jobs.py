@@ -1,23 +1,25 @@
-"""Registry maintenance that writes: validated snapshots of the registry."""
+"""Registry maintenance that writes: edits of the stored registry, each validated and committed whole."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tidemark.operators import registry as reg
-from tidemark.sources import sinks, tables
-from tidemark.sources.workspace import new_run_id, table_location
+from tidemark.plans.upkeep import with_dead_retired
+from tidemark.sources.store import StoredTable
 
 
-def register_tables(spark: SparkSession, registry: DataFrame, entries: DataFrame,
-                    location: str | None = None) -> DataFrame:
-    """Add or update registry entries (keyed by table_name) and write the new snapshot.
+def register_tables(registry: StoredTable, entries: DataFrame) -> DataFrame:
+    """Add or update registry entries (keyed by table_name); returns the registry as it is now.
 
     Entries that would break a registry constraint are refused with ValueError and nothing
     is written.
     """
-    updated = reg.upsert_entry(registry.select(*tables.REGISTRY.fieldNames()), entries)
-    location = location or table_location(spark, "registry")
-    run_id = new_run_id()
-    sinks.write_run(updated, location, run_id)
-    return sinks.read_run(spark, location, run_id, tables.REGISTRY)
+    registry.rewrite(lambda rows: reg.upsert_entry(rows, entries))
+    return registry.read()
+
+
+def retire_dead_tables(registry: StoredTable, log: DataFrame, as_of: str, idle_days: int) -> DataFrame:
+    """Mark tables without a load for `idle_days` deprecated; returns the registry as it is now."""
+    registry.rewrite(lambda rows: with_dead_retired(rows, log, as_of, idle_days))
+    return registry.read()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import policy as P
 from tidemark.functions.time import US_PER_DAY, elapsed_us, instant, instant_micros
 from tidemark.operators import loadlog, registry as reg, rules, workdays
-from tidemark.operators.tasks import CLOSED_STATUSES, strip
+from tidemark.operators.tasks import open_events
 from tidemark.sources.tables import TABLE_KEYS
 
 REPORT_COLUMNS = (
@@ -83,18 +83,6 @@ def status_report(registry: DataFrame, log: DataFrame, calendar: DataFrame, as_o
     return grade_rows(report_rows(registry, log), calendar, as_of, policy)
 
 
-def publish_status_view(registry: DataFrame, log: DataFrame, calendar: DataFrame,
-                        name: str = "tech_control_view_status", policy: P.Policy = P.DEFAULT_POLICY) -> DataFrame:
-    """Register the report as a temporary view graded by the query's own clock.
-
-    The view stores no result: every query of it re-reads the log and grades at the time it
-    runs, so readers always see current grades.
-    """
-    report = status_report(registry, log, calendar, None, policy)
-    report.createOrReplaceTempView(name)
-    return report.sparkSession.table(name)
-
-
 def freshness_by_engineer(rwl: DataFrame, as_of=None, policy: P.Policy = P.DEFAULT_POLICY) -> DataFrame:
     rows = rules.age_rule_status(rwl, clock(as_of), policy, keep=("data_engineer",))
     per_table = rows.groupBy("data_engineer", *TABLE_KEYS).agg(
@@ -242,24 +230,8 @@ def status_summary(report: DataFrame) -> DataFrame:
 
 
 def untracked_late_tables(report: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Late report rows of tables that have no open incident task.
-
-    A task is open unless its newest event (NULL stamps oldest) is closed or resolved; when
-    several newest events tie, the task is open if any of them is.
-    """
-    newest = tasks.where(F.col("id_task").isNotNull()).groupBy("id_task").agg(
-        F.max(F.coalesce(F.unix_micros(F.col("update_timestamp").cast("timestamp")), F.lit(-(2 ** 62)))).alias("_m")
-    )
-    events = tasks.where(F.col("id_task").isNotNull()).withColumn(
-        "_m", F.coalesce(F.unix_micros(F.col("update_timestamp").cast("timestamp")), F.lit(-(2 ** 62)))
-    )
-    status_clean = F.lower(strip(F.col("status")))
-    open_tables = (
-        events.join(newest, ["id_task", "_m"], "inner")
-        .where(status_clean.isNull() | ~status_clean.isin(*CLOSED_STATUSES))
-        .select(*TABLE_KEYS)
-        .distinct()
-    )
-    return report.where(F.col("status") == P.WARNING).join(open_tables, list(TABLE_KEYS), "left_anti").select(
+    """Late report rows of tables that no open incident task covers."""
+    covered = open_events(tasks).select(*TABLE_KEYS).distinct()
+    return report.where(F.col("status") == P.WARNING).join(covered, list(TABLE_KEYS), "left_anti").select(
         "schema_name", "table_name", "periodicl", "data_engineer", "time_up", "update_timestamp"
     )
