@@ -7,6 +7,7 @@ bounded size, whatever the size of the Arrow batch.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -53,11 +54,15 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1)
             yield data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
             first = last
+    release_memory()
 
 
 def release_memory() -> None:
-    """Give back what Arrow keeps of batches done with, as Python workers live on between stages."""
+    """Give back memory that Arrow and the C library keep of batches done with, as Python workers outlive their tasks."""
     pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library has it
+    if trim is not None:
+        trim(0)
 
 
 def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

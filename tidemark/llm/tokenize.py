@@ -15,7 +15,6 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -174,22 +173,25 @@ class Vocabulary:
         return self._token_bytes[at].tobytes().decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=2)
-def vocabulary(path: str) -> Vocabulary:
-    """The vocabulary of a file that every executor can open, read once per Python worker."""
-    return Vocabulary(path)
-
-
 def encoded(text: Column, path: str) -> Column:
-    """The identifiers of each text, as an array of integers."""
+    """The identifiers of each text, as an array of integers.
+
+    `path` is a vocabulary file that every executor can open. Each task reads it once and drops it at its end.
+    """
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        v = Vocabulary(path)
+        for texts in batches:
+            rows = [ids.astype(np.int32) for ids in v.encode_all(t.as_py() or "" for t in texts)]
+            offsets = np.concatenate(([0], np.cumsum([len(r) for r in rows]))).astype(np.int32)
+            flat = np.concatenate([*rows, np.zeros(0, np.int32)])
+            del rows
+            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
+            del texts, flat
+            release_memory()
+        del v
         release_memory()
-        v = vocabulary(path)
-        rows = [ids.astype(np.int32) for ids in v.encode_all(t.as_py() or "" for t in texts)]
-        offsets = np.concatenate(([0], np.cumsum([len(r) for r in rows]))).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*rows, np.zeros(0, np.int32)])))
 
     return encode(text)
 
@@ -198,10 +200,10 @@ def decoded(ids: Column, path: str) -> Column:
     """The text of each array of identifiers (null: empty)."""
 
     @F.arrow_udf("string")
-    def decode(rows: pa.Array) -> pa.Array:
-        release_memory()
-        v = vocabulary(path)
-        return pa.array([v.decode(np.array(r.as_py() or [], np.int64)) for r in rows], pa.string())
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        v = Vocabulary(path)
+        for rows in batches:
+            yield pa.array([v.decode(np.array(r.as_py() or [], np.int64)) for r in rows], pa.string())
 
     return decode(ids)
 
@@ -214,15 +216,15 @@ def round_trip_digests(text: Column, path: str) -> Column:
     """
 
     @F.arrow_udf("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>")
-    def digests(texts: pa.Array) -> pa.Array:
-        release_memory()
-        v = vocabulary(path)
-        counts, of_ids, of_texts = [], [], []
-        for ids in v.encode_all(t.as_py() or "" for t in texts):
-            counts.append(len(ids))
-            of_ids.append(hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest())
-            of_texts.append(hashlib.sha256(v.decode(ids).encode()).hexdigest())
-        return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_texts, pa.string())],
-                                          ["n_tokens", "ids_sha256", "decoded_sha256"])
+    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        v = Vocabulary(path)
+        for texts in batches:
+            counts, of_ids, of_texts = [], [], []
+            for ids in v.encode_all(t.as_py() or "" for t in texts):
+                counts.append(len(ids))
+                of_ids.append(hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest())
+                of_texts.append(hashlib.sha256(v.decode(ids).encode()).hexdigest())
+            yield pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_texts, pa.string())],
+                                             ["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return digests(text)
