@@ -1,6 +1,7 @@
 import gzip
 import hashlib
 import base64
+import time
 
 import pytest
 
@@ -20,7 +21,7 @@ def test_main_text():
         "Head & line", "First paragraph, with bold text, and a stop.", "Second one: it has, for sure, commas; and stops. New line.", "Short."])
 
 
-@pytest.mark.parametrize("page, text", [("", ""), ("<nav>Menu</nav>", ""), ("just text", "just text"), ("<p>cut <b>off", "cut off"), ("<p>a < b</p></div></p>", "a < b")])
+@pytest.mark.parametrize("page, text", [("", ""), ("<nav>Menu</nav>", ""), ("just text", "just text"), ("<p>cut <b>off", "cut off"), ("<p>a < b</p></div></p>", "a < b"), ("a < b", "a < b"), ("<p>a<script>b", "a"), ("<p>a<!-- b", "a"), ("<p>a<a href", "a")])
 def test_odd_pages(page, text):
     assert main_text.main_text(page) == text
 
@@ -47,6 +48,22 @@ def test_only_whole_names_mark_furniture():
     assert found.split("\n\n") == [LONG, *(f"Part {n}" for n in range(len(kept)))]
 
 
+def test_furniture_inside_and_headings_outside_an_article():
+    gone = ['div class="reader-comments"', 'ul class="user-comments-list"', 'div class="advertising"', 'p class="promo-text"', 'div class="alert"', 'div id="respond"']
+    parts = "".join(f"<{tag}>Away, gone, and hidden.</{tag.split()[0]}>" for tag in gone)
+    code = '<pre>x = 1 <span class="comment"># one</span></pre>'
+    page = f'<div class="brand"><h1>Site name</h1></div><article><h1>Title</h1><p>{LONG}</p>{parts}{code}</article>'
+    assert main_text.main_text(page) == f"Title\n\n{LONG}\n\nx = 1 # one"
+    assert main_text.main_text(f'<div class="brand"><h1>Site name</h1></div><div><p>{LONG}</p><p>{LONG}</p></div>') == f"{LONG}\n\n{LONG}"
+
+
+@pytest.mark.parametrize("part", ["<a", "<div>", "<div>text, ", "<b>x<i>", "</p>", "<x-y>a</z>", "<a \"", "<!-", "<script", "<td><p>", "<a href='>"])
+def test_broken_markup_takes_time_in_proportion(part):
+    begun = time.process_time()
+    main_text.main_text(part * (1_000_000 // len(part)))
+    assert time.process_time() - begun < 20
+
+
 def arc(version: int, bodies: list[bytes]) -> bytes:
     fields, line = {
         1: ("URL IP-address Archive-date Content-type Archive-length", b"http://a.example/x y 1.2.3.4 20010203040506 text/html %d\n"),

@@ -5,19 +5,21 @@ put much text and punctuation into each block of a few paths; menus, notices and
 Each path's text length and punctuation per block are smoothed over the blocks beside them, fused into
 one score and held against a threshold relative to the page's best path. The node that joins all chosen
 paths contributes all its blocks: the article or main element around them, else their closest common
-ancestor. So headings, lists, tables and short sections stay with their article, and so does an h1 that
-stands elsewhere on the page.
+ancestor. So headings, lists, tables and short sections stay with their article, and so does an h1 right beside
+the content where no article or main element says what belongs to it.
 
 Elements that declare themselves page furniture (nav, footer, aside, forms, scripts, or a class or id
-such as "sidebar" or "comments") never count. Null, empty or textless pages give an empty string, markup
+such as "sidebar" or "reader-comments") never count. Time and memory are in proportion to the page, however deep
+or broken its markup is. Null, empty or textless pages give an empty string, markup
 that is cut off or badly nested is read as far as it goes, and no text is shortened.
 """
 
 from __future__ import annotations
 
 import html
-import os
 import re
+from collections import Counter
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -33,15 +35,18 @@ SMOOTHING = (0.25, 0.5, 0.25)
 FURNITURE = frozenset("nav footer aside form button select option menu dialog head template iframe object svg audio video canvas".split())
 #: Names that mark page furniture as a class, id or role.
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo"
+    "ad ads advert advertisement advertising alert alerts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo"
     " cookie cookies disqus footer menu nav navbar navigation newsletter notice popup promo related share sharing"
-    " sidebar skip social sponsor sponsored subscribe toolbar widget".split()
+    " respond sidebar skip social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those that mean furniture whatever they are joined to, but for words like "has" that speak of something else.
+ALWAYS_FURNITURE = frozenset("advert advertisement advertising comments disqus sponsored".split())
+SPEAKS_OF = frozenset("has no show with without".split())
 #: Words that leave such a name its meaning when joined to it, as in "site-footer" or "related-posts".
 PLACE_WORDS = frozenset(
     "area article articles bar block blog bottom box btn button buttons container content entry form global google group"
     " header icon icons inner item items left link links list main mobile module outer page panel post posts primary right"
-    " secondary section signup site slot title top trail unit wrap wrapper".split()
+    " secondary section signup site slot text title top trail unit wrap wrapper".split()
 )
 #: Elements whose id is often made from their title, whatever that is about.
 TITLED = frozenset("h1 h2 h3 h4 h5 h6 section".split())
@@ -58,7 +63,7 @@ ENDS_OPEN = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|textarea|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|</?[a-z!?][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
@@ -69,6 +74,8 @@ _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 def _names_furniture(name: str) -> bool:
     """Whether a whole name means furniture: "related-posts" does, "related-work" and "has-sidebar" do not."""
     words = {word for word in re.split(r"[\W\d_]+", name) if len(word) > 1}
+    if not ALWAYS_FURNITURE.isdisjoint(words):
+        return SPEAKS_OF.isdisjoint(words)
     return not FURNITURE_WORDS.isdisjoint(words) and words <= FURNITURE_WORDS | PLACE_WORDS
 
 
@@ -81,28 +88,49 @@ def _is_furniture(tag: str, rest: str, inside_article: bool) -> bool:
     return any(_names_furniture(name) for kind, names in named if kind != "id" or tag not in TITLED for name in names.split())
 
 
-def blocks(page: str) -> list[tuple[tuple[int, ...], tuple[str, ...], str]]:
-    """Every block of text outside page furniture: its open elements (numbered), its tag path, its text."""
-    found, text, hidden = [], [], 0
-    stack: list[tuple[str, int, bool]] = []  # tag, number and whether it is furniture
-    number, at = 0, 0
+@dataclass
+class Outline:
+    """The elements of a page, each after its parent, and the blocks of text outside page furniture.
+
+    Element 0 is the page. Elements with the same tags down to them share a path.
+    """
+
+    parents: list[int]
+    tags: list[str]
+    paths: list[int]
+    blocks: list[tuple[int, str]]  # the element that holds each block, and its text
+
+
+def outline(page: str) -> Outline:
+    found = Outline([0], [""], [0], [])
+    path_of: dict[tuple[int, str], int] = {}
+    text: list[str] = []
+    stack: list[tuple[int, bool]] = [(0, False)]  # open elements and whether they are furniture
+    opened: Counter[str] = Counter()
+    hidden, at = 0, 0
 
     def end_block():
         joined = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if joined and not hidden:
-            found.append((tuple(x[1] for x in stack), tuple(x[0] for x in stack), joined))
+            found.blocks.append((stack[-1][0], joined))
 
     def close(tags: set[str], barrier: frozenset[str] = frozenset()):
         nonlocal hidden
-        for depth in range(len(stack) - 1, -1, -1):
-            if stack[depth][0] in tags:
-                hidden -= sum(x[2] for x in stack[depth:])
-                del stack[depth:]
-                return
-            if stack[depth][0] in barrier:
+        if not any(opened[tag] for tag in tags):
+            return
+        depth = len(stack) - 1
+        while found.tags[stack[depth][0]] not in tags:
+            if found.tags[stack[depth][0]] in barrier:
                 return
-
+            depth -= 1
+        for element, furniture in stack[depth:]:
+            opened[found.tags[element]] -= 1
+            hidden -= furniture
+        del stack[depth:]
+
+    size = len(page)
+    page += ">"  # ends a tag that is cut off
     for markup in _MARKUP.finditer(page):
         if not hidden:
             text.append(page[at:markup.start()])
@@ -112,8 +140,8 @@ def blocks(page: str) -> list[tuple[tuple[int, ...], tuple[str, ...], str]]:
             text.append(" ")
         if not tag or tag in VOID and tag != "hr":
             continue
-        furniture = not markup["end"] and _is_furniture(tag, markup["rest"], any(x[0] in ("article", "main") for x in stack))
-        if tag in INLINE and not furniture and not any(x[0] == tag for x in stack):
+        furniture = not markup["end"] and not opened["pre"] and _is_furniture(tag, markup["rest"], opened["article"] + opened["main"] > 0)
+        if tag in INLINE and not furniture and not opened[tag]:
             continue
         end_block()
         if markup["end"]:
@@ -122,33 +150,44 @@ def blocks(page: str) -> list[tuple[tuple[int, ...], tuple[str, ...], str]]:
             if tag not in INLINE:
                 close({"p"}, frozenset({"article", "section", "div", "td", "li", "table"}))
             close(ENDS_OPEN.get(tag, set()), frozenset({"ul", "ol", "dl", "table"}))
-            number += 1
-            stack.append((tag, number, furniture))
+            parent = stack[-1][0]
+            stack.append((len(found.tags), furniture))
+            found.parents.append(parent)
+            found.tags.append(tag)
+            found.paths.append(path_of.setdefault((found.paths[parent], tag), len(path_of) + 1))
+            opened[tag] += 1
             hidden += furniture
     if not hidden:
-        text.append(page[at:])
+        text.append(page[at:size])
     end_block()
     return found
 
 
-def _joining_node(found: list[tuple[tuple[int, ...], tuple[str, ...], str]]) -> tuple[int, ...]:
-    """The open elements down to the one that joins these blocks: the outermost article or main, else the closest."""
-    nodes, tags, _ = found[0]
-    shared = len(os.path.commonprefix([b[0] for b in found]))
-    for depth, tag in enumerate(tags[:shared], 1):
-        if tag in ("article", "main"):
-            return nodes[:depth]
-    alone = all(len(b[0]) == shared for b in found)
-    return nodes[:max(shared - alone, 0)]
+def _joining_element(page: Outline, chosen: list[int]) -> int:
+    """The element that joins the elements `chosen`: the outermost article or main around them, else the closest."""
+    below = [0] * len(page.tags)
+    for element in chosen:
+        below[element] += 1
+    for element in range(len(below) - 1, 0, -1):
+        below[page.parents[element]] += below[element]
+    closest = max(element for element, count in enumerate(below) if count == len(chosen))
+    joining = closest
+    if all(element == closest for element in chosen):
+        joining = page.parents[closest]
+    element = closest
+    while element:
+        if page.tags[element] in ("article", "main"):
+            joining = element
+        element = page.parents[element]
+    return joining
 
 
 def main_text(page: str) -> str:
     """The main text of one page: its article's blocks, joined by an empty line."""
-    found = blocks(page)
-    if not found:
+    found = outline(page)
+    if not found.blocks:
         return ""
-    paths = {path: k for k, path in enumerate(dict.fromkeys(b[1] for b in found))}
-    path = np.array([paths[b[1]] for b in found])
+    _, path = np.unique([found.paths[element] for element, _ in found.blocks], return_inverse=True)
     nodes = np.bincount(path)
 
     def smoothed_ratio(amounts: list[int]) -> np.ndarray:
@@ -156,13 +195,25 @@ def main_text(page: str) -> str:
         around = np.convolve(np.pad(ratio, 1, "edge"), SMOOTHING, "valid")
         return np.bincount(path, weights=around) / nodes
 
-    length = smoothed_ratio([len(b[2]) for b in found])
-    punctuation = smoothed_ratio([len(_PUNCTUATION.findall(b[2])) for b in found])
+    lengths = [len(text) for _, text in found.blocks]
+    length = smoothed_ratio(lengths)
+    punctuation = smoothed_ratio([len(_PUNCTUATION.findall(text)) for _, text in found.blocks])
     # Punctuation separates prose from long labels; all of a path's text counts, not one long block.
-    score = length * (1 + punctuation) * np.log1p(np.bincount(path, weights=[len(b[2]) for b in found]))
+    score = length * (1 + punctuation) * np.log1p(np.bincount(path, weights=lengths))
     chosen = score >= CHOSEN_SHARE * score.max()
-    node = _joining_node([b for b, p in zip(found, path) if chosen[p]])
-    return "\n\n".join(b[2] for b in found if b[0][:len(node)] == node or "h1" in b[1])
+    joining = _joining_element(found, [element for (element, _), p in zip(found.blocks, path) if chosen[p]])
+    inside, around = [False] * len(found.tags), {0}
+    for element, parent in enumerate(found.parents):
+        inside[element] = element == joining or inside[parent] and element > 0
+    if found.tags[joining] not in ("article", "main"):
+        element = joining
+        while element:
+            element = found.parents[element]
+            around.add(element)
+    else:
+        around = set()
+    return "\n\n".join(text for element, text in found.blocks
+                       if inside[element] or found.tags[element] == "h1" and found.parents[element] in around)
 
 
 def extracted(page: Column) -> Column:
