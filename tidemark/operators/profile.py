@@ -95,9 +95,10 @@ class ProfilePlan:
     plan can measure a batch of landed rows or keep running totals over a stream.
     """
 
-    def __init__(self, registry: DataFrame, landed_schema: T.StructType):
+    def __init__(self, registry: DataFrame, landed_schema: T.StructType, names: list[str] | None = None):
+        """`names` fixes the measured columns, so that kept totals stay good whatever the registry comes to name."""
         self.schema = {f.name: f.dataType for f in landed_schema.fields}
-        self.load_names, self.date_names, self.text_tables = _named(registry, self.schema)
+        self.load_names, self.date_names, self.text_tables = _named(registry, self.schema) if names is None else (names, names, 0)
         self.has_default = DEFAULT_LOAD_COLUMN in self.schema and convertible(self.schema[DEFAULT_LOAD_COLUMN])
         counted = set(self.load_names) | ({DEFAULT_LOAD_COLUMN} if self.has_default else set())
         self.counted = sorted(counted)
@@ -114,6 +115,11 @@ class ProfilePlan:
                 aggs.append(F.count(quoted(name)).alias(f"_cnt{i}"))
         return aggs
 
+    def merged(self, totals: DataFrame) -> DataFrame:
+        """One row per table of several rows of totals: counts added, maxima kept."""
+        measures = [c for c in totals.columns if c not in TABLE_KEYS]
+        return totals.groupBy(*TABLE_KEYS).agg(*((F.max if c.startswith("_max") else F.sum)(c).alias(c) for c in measures))
+
     def measure(self, landed: DataFrame, registry: DataFrame | None = None) -> DataFrame:
         """One row per landed table with every measured maximum and count.
 

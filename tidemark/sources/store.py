@@ -10,6 +10,9 @@ table. A job that stops before its commit leaves the table as it was, and may si
 Any number of jobs may append while one rewrites: the rewrite retires only the pieces it has read. Two rewrites at
 once are refused where they are noticed, so schedule them one after another. Retired pieces stay on disk, unread,
 until the operator removes them.
+
+A keyed table deals its rows to buckets by a hash of their key, each a part of its own. A merge rewrites only the
+buckets that the new rows fall into, so readers open one file per bucket however many batches were merged.
 """
 
 from __future__ import annotations
@@ -40,14 +43,15 @@ class StoredTable:
             self.append(rows, batch="first")
         return self
 
-    def rows_sql(self, part: str = LIVE) -> str:
-        """A query of the rows that count whenever it runs, for views as well as for reading here."""
+    def rows_sql(self, part: str | None = LIVE) -> str:
+        """A query of the rows that count whenever it runs, of one part or all, for views as well as for reading here."""
         columns = ", ".join(f"`{name}`" for name in self.schema.fieldNames())
-        return f"""SELECT {columns} FROM parquet.`{self.location}/pieces` WHERE part = '{part}' AND array_contains((
-            SELECT collect_list(piece) FROM (
-                SELECT piece FROM parquet.`{self.location}/commits` WHERE part = '{part}' GROUP BY piece HAVING every(live))), piece)"""
+        of_part = "true" if part is None else f"part = '{part}'"
+        return f"""SELECT {columns} FROM parquet.`{self.location}/pieces` WHERE {of_part} AND array_contains((
+            SELECT collect_list(concat(piece, part)) FROM (
+                SELECT piece, part FROM parquet.`{self.location}/commits` WHERE {of_part} GROUP BY piece, part HAVING every(live))), concat(piece, part))"""
 
-    def read(self, part: str = LIVE) -> DataFrame:
+    def read(self, part: str | None = LIVE) -> DataFrame:
         return self.spark.sql(self.rows_sql(part))
 
     def _commits(self) -> DataFrame:
@@ -91,3 +95,23 @@ class StoredTable:
         if not set(old) <= set(self.pieces()):
             raise RuntimeError(f"{self.location} was rewritten by another job meanwhile; run this one again")
         self._commit(entries)
+
+    def merge(self, rows: DataFrame, keys: list[str], combine: Callable[[DataFrame], DataFrame], batch: str | None = None, buckets: int = 16) -> None:
+        """Bring new rows into a keyed table; `combine` makes one row per key of stored and new ones.
+
+        A batch that was merged before changes nothing. `buckets` is fixed when the table is first written.
+        """
+        commits = self._commits().checkpoint()
+        if batch is not None and commits.where(F.col("batch") == batch).first() is not None:
+            return
+        bucket = F.format_string("b%04d", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
+        new = rows.select(*self.schema.fieldNames()).checkpoint()
+        touched = [row[0] for row in new.select(bucket.alias("part")).distinct().collect()]
+        live = commits.where(F.col("part").isin(touched)).groupBy("piece", "part").agg(F.every("live").alias("live")).where("live").collect()
+        for row in live:
+            new = new.unionByName(self._read_pieces([row["piece"]], row["part"]))
+        piece = f"p-{uuid.uuid4().hex}"
+        combined = combine(new).select(*self.schema.fieldNames()).withColumn("part", bucket)
+        combined.repartition(buckets, "part").write.partitionBy("part").parquet(f"{self.location}/pieces/piece={piece}")
+        if touched:
+            self._commit([(piece, part, True, batch) for part in touched] + [(row["piece"], row["part"], False, batch) for row in live])

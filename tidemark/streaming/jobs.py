@@ -14,12 +14,15 @@ from tidemark.operators import registry as reg
 from tidemark.operators.loadlog import registry_with_latest
 from tidemark.plans import monitor, status
 from tidemark.sources import sinks, tables
+from tidemark.sources.store import StoredTable
 from tidemark.sources.tables import TABLE_KEYS
 
 BATCH = "batch_id"
 # Most tables named by one micro-batch that are broadcast to the landed-rows scan.
 BROADCAST_NAMED_TABLES = 100_000
 KEYS = list(TABLE_KEYS)
+# The landed column that holds a record's content, never a time: streams do not read it.
+PAYLOAD = "payload"
 
 
 def _run(stream: DataFrame, process, checkpoint: str, output_mode: str = "append", available_now: bool = True,
@@ -41,6 +44,12 @@ def _read_sink(spark: SparkSession, location: str, schema: T.StructType) -> Data
     return spark.createDataFrame([], full) if rows is None else rows
 
 
+def _current(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
+    """The rows of a keyed table that a stream maintains; none before its first batch."""
+    begun = sinks.path_exists(spark, f"{location}/commits")
+    return StoredTable(spark, location, schema).read(None) if begun else spark.createDataFrame([], schema)
+
+
 # Notices ------------------------------------------------------------------------------
 
 def dedup_notices(spark: SparkSession, notices: DataFrame, sink: str, checkpoint: str, **kw):
@@ -60,22 +69,23 @@ NOTICE_HOURLY = T.StructType([
 
 
 def hourly_notices(spark: SparkSession, notices: DataFrame, sink: str, checkpoint: str, **kw):
-    """Per batch, new unique notices counted per (hour, schema, table); late hours included."""
+    """Keep notices counted per (hour, schema, table), each notice id once; late notices reach their own hour."""
     unique = notices.dropDuplicates(["notice_id"])
+    table, keys = StoredTable(spark, sink, NOTICE_HOURLY), ["hour", "log_catalog", "log_table"]
 
     def process(df, bid):
         counts = df.groupBy(utc_hour_start(F.col("sent_at")).alias("hour"), "log_catalog", "log_table").agg(
             F.count(F.lit(1)).alias("notices")
         )
-        sinks.write_partition(counts, sink, BATCH, bid)
+        table.merge(counts, keys, lambda rows: rows.groupBy(*keys).agg(F.sum("notices").alias("notices")), f"batch {bid}")
 
     return _run(unique, process, checkpoint, **kw)
 
 
 def read_hourly(spark: SparkSession, sink: str) -> DataFrame:
-    increments = _read_sink(spark, sink, NOTICE_HOURLY)
-    return increments.groupBy("hour", "log_catalog").agg(
-        F.sum("notices").cast("long").alias("notices"), F.countDistinct("log_table").alias("tables")
+    counts = _current(spark, sink, NOTICE_HOURLY)
+    return counts.groupBy("hour", "log_catalog").agg(
+        F.sum("notices").cast("long").alias("notices"), F.count("*").alias("tables")
     )
 
 
@@ -89,22 +99,20 @@ LATEST = T.StructType([
 
 
 def latest_loads_stream(spark: SparkSession, log: DataFrame, sink: str, checkpoint: str, **kw):
-    """Keep each table's newest logged profile: a running max of (stamp, values) in state."""
-    newest = (
-        log.where(F.col("update_timestamp").isNotNull())
-        .groupBy(*KEYS)
-        .agg(F.max(F.struct("update_timestamp", "rowscount", "time_up", "maxrecdate")).alias("_n"))
-        .select(*KEYS, "_n.update_timestamp", "_n.rowscount", "_n.time_up", "_n.maxrecdate")
-    )
-    return _run(newest, lambda df, bid: sinks.write_partition(df, sink, BATCH, bid), checkpoint, "update", **kw)
+    """Keep each table's newest logged profile; an older stamp that arrives late replaces nothing."""
+    table = StoredTable(spark, sink, LATEST)
+
+    def newest(rows):
+        values = F.max(F.struct("update_timestamp", "rowscount", "time_up", "maxrecdate")).alias("_n")
+        return rows.groupBy(*KEYS).agg(values).select(*KEYS, "_n.*")
+
+    stamped = log.where(F.col("update_timestamp").isNotNull())
+    return _run(stamped, lambda df, bid: table.merge(newest(df), KEYS, newest, f"batch {bid}"), checkpoint, **kw)
 
 
 def read_latest(spark: SparkSession, sink: str) -> DataFrame:
-    """Current newest profile per table: the greatest value any batch wrote for it."""
-    rows = _read_sink(spark, sink, LATEST)
-    return rows.groupBy(*KEYS).agg(F.max(F.struct("update_timestamp", "rowscount", "time_up", "maxrecdate")).alias("_n")).select(
-        *KEYS, "_n.update_timestamp", "_n.rowscount", "_n.time_up", "_n.maxrecdate"
-    )
+    """Current newest profile per table."""
+    return _current(spark, sink, LATEST)
 
 
 def status_from_latest(registry: DataFrame, latest: DataFrame, calendar: DataFrame, as_of=None) -> DataFrame:
@@ -115,28 +123,36 @@ def status_from_latest(registry: DataFrame, latest: DataFrame, calendar: DataFra
 
 # Landed rows --------------------------------------------------------------------------
 
+def _stream_plan(registry: DataFrame, landed_schema: T.StructType) -> prof.ProfilePlan:
+    names = [f.name for f in landed_schema.fields if f.name not in (*KEYS, PAYLOAD) and prof.convertible(f.dataType)]
+    return prof.ProfilePlan(registry, landed_schema, names)
+
+
+def _totals_schema(plan: prof.ProfilePlan) -> T.StructType:
+    """The kept totals: rows, and per measured column its maximum and count."""
+    fields = [T.StructField(key, T.StringType()) for key in KEYS] + [T.StructField("_rows", T.LongType())]
+    for name, i in plan.index.items():
+        fields += [T.StructField(f"_max{i}", plan.schema[name]), T.StructField(f"_cnt{i}", T.LongType())]
+    return T.StructType(fields)
+
+
 def profile_stream(spark: SparkSession, registry: DataFrame, landed: DataFrame, sink: str, checkpoint: str, **kw):
-    """Running profile totals per landed table (counts and maxima of the measured columns)."""
-    plan = prof.ProfilePlan(registry, landed.schema)
-    totals = landed.groupBy(*KEYS).agg(*plan.aggregates())
-    _run(totals, lambda df, bid: sinks.write_partition(df, sink, BATCH, bid), checkpoint, "update", **kw)
+    """Running profile totals per landed table: counts and maxima of every column that may hold a time or date.
+
+    What is kept depends on the landed columns alone, so the registry may change between runs.
+    """
+    plan = _stream_plan(registry, landed.schema)
+    table = StoredTable(spark, sink, _totals_schema(plan))
+    _run(landed, lambda df, bid: table.merge(df.groupBy(*KEYS).agg(*plan.aggregates()), KEYS, plan.merged, f"batch {bid}"), checkpoint, **kw)
     return plan
 
 
 def read_profile_stream(spark: SparkSession, registry: DataFrame, landed_schema: T.StructType, sink: str) -> DataFrame:
-    """Profiles of every landed table from the newest running totals in the sink."""
-    plan = prof.ProfilePlan(registry, landed_schema)
-    totals = sinks.read_parquet_if_present(spark, sink)
-    if totals is None:
-        empty = spark.createDataFrame([], landed_schema)
-        return prof.profile_frame(registry, empty, plan=plan, include_registered=False)
-    # The newest batch's totals per table, picked in one grouped pass rather than a self-join.
-    measures = [c for c in totals.columns if c not in KEYS and c != BATCH]
-    current = totals.groupBy(*KEYS).agg(F.max_by(F.struct(*measures), F.col(BATCH)).alias("_t")).select(
-        *KEYS, *[F.col(f"_t.{c}").alias(c) for c in measures]
-    )
+    """Profiles of every landed table from the running totals, by what the registry names now."""
+    plan = _stream_plan(registry, landed_schema)
+    totals = _current(spark, sink, _totals_schema(plan))
     empty = spark.createDataFrame([], landed_schema)
-    return prof.profile_frame(registry, empty, measured=current, plan=plan, include_registered=False)
+    return prof.profile_frame(registry, empty, measured=totals, plan=plan, include_registered=False)
 
 
 def on_load(spark: SparkSession, registry: DataFrame, landed: DataFrame, notices: DataFrame,
@@ -158,7 +174,7 @@ def on_load(spark: SparkSession, registry: DataFrame, landed: DataFrame, notices
             logged_at = _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
             profiles = prof.profile_frame(registry, landed, requests=requests)
             monitor.run_profiles(
-                spark, profiles, logged_at, "", log_location=log_location,
+                spark, profiles, logged_at, "", log=StoredTable(spark, log_location, tables.LOAD_LOG),
                 diagnostics_location=diagnostics_location, run_id=f"batch-{bid}", proc_groups=named,
             )
         finally:
@@ -169,9 +185,7 @@ def on_load(spark: SparkSession, registry: DataFrame, landed: DataFrame, notices
 
 def read_on_load(spark: SparkSession, log_location: str) -> DataFrame:
     """One row per named table: the profile from the newest batch that named it."""
-    log = sinks.read_parquet_if_present(spark, log_location)
-    if log is None:
-        return spark.createDataFrame([], tables.LOAD_LOG)
+    log = _current(spark, log_location, tables.LOAD_LOG)
     newest = log.groupBy(*KEYS).agg(F.max(F.struct("update_timestamp", "rowscount", "time_up", "maxrecdate")).alias("_n"))
     return newest.select(
         "table_name", F.col("_n.rowscount").alias("rowscount"), F.col("_n.time_up").alias("time_up"),
