@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Links per partition. Rounds are many, and each of their shuffles writes files per partition it reads.
+LINKS_PER_PARTITION = 500_000
+
+
 def _downward(edges: DataFrame) -> DataFrame:
     return edges.where("high > low").distinct()
 
@@ -28,6 +32,7 @@ def components(links: DataFrame) -> DataFrame:
         if totals == before:
             return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
         before = totals
+        edges = edges.coalesce(1 + totals[0] // LINKS_PER_PARTITION)
         around = edges.select(F.col("high").alias("node"), F.col("low").alias("other")).union(
             edges.select(F.col("low").alias("node"), F.col("high").alias("other")))
         smallest = around.groupBy("node").agg(F.min("other").alias("smallest"))
