@@ -1,11 +1,16 @@
 """Time spent fresh and missed profiles, against a direct reading of their definitions."""
 
 import datetime as dt
+import os
 import random
 
+from pyspark.sql import functions as F
+
 from tests.builders import registry, registry_row
+from tidemark import jobs
 from tidemark.functions import policy as P
-from tidemark.operators import service
+from tidemark.operators import profile, service
+from tidemark.plans import backfill
 from tidemark.sources import tables as T
 
 START, END = dt.datetime(2024, 12, 1), dt.datetime(2024, 12, 6, 12)
@@ -55,3 +60,25 @@ def test_missed_profiles_at_equal_and_boundary_stamps(spark):
     log = spark.createDataFrame([("t", 1, None, None, x, "s") for x in (at[2], at[2], at[3], at[6], None)], T.LOAD_LOG)
     found = {r.notice_id: (r.next_sent_at, r.logged_at, r.missed) for r in service.missed_profiles(notices, log).collect()}
     assert found == {1: (at[2], None, True), 2: (at[2], None, True), 3: (at[4], at[2], False), 4: (None, at[6], False), 9: (None, None, True)}
+
+
+def test_backfilled_rows_equal_profiles_of_the_data_as_it_stood(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    entries, landed, log = T.registry(spark, root), T.landed(spark, root), T.load_log(spark, root)
+    missed = service.missed_profiles(T.notices(spark, root), log)
+    rows = backfill.missed_log_rows(missed, entries, landed).cache()
+    found = rows.orderBy(F.xxhash64("table_name", "update_timestamp")).limit(5).collect()
+    assert len(found) == 5
+    for row in found:
+        then = landed.where((F.col("loaded_at") <= row.update_timestamp) & (F.col("table_name") == row.table_name) & (F.col("schema_name") == row.schema_name))
+        expected = profile.profile_frame(entries, then, then.select("schema_name", "table_name")).first()
+        assert (row.rowscount, row.time_up, row.maxrecdate) == (expected.rowscount, expected.time_up, expected.maxrecdate)
+    points = missed.where("missed").selectExpr("log_catalog AS schema_name", "log_table AS table_name", "sent_at").distinct()
+    by_then = points.join(landed, ["schema_name", "table_name"]).where("loaded_at <= sent_at").select("schema_name", "table_name", "sent_at").distinct()
+    assert rows.count() == by_then.count()
+    again = service.missed_profiles(T.notices(spark, root), log.unionByName(rows))
+    assert backfill.missed_log_rows(again, entries, landed).count() == 0
+    before = jobs.stored(spark, root, "load_log").read().count()
+    for _ in range(2):
+        jobs.backfill_missed_profiles(spark, root)
+        assert jobs.stored(spark, root, "load_log").read().count() == before + rows.count()

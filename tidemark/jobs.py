@@ -23,7 +23,7 @@ from tidemark.operators import completeness, loadlog, profile as prof, registry
 from tidemark.operators import notices as notice_ops
 from tidemark.operators import tasks as task_ops
 from tidemark.streaming import jobs as streams
-from tidemark.plans import catalog, incidents, learning, monitor, registry_jobs, status, status_view, upkeep
+from tidemark.plans import backfill, catalog, incidents, learning, monitor, registry_jobs, status, status_view, upkeep
 from tidemark.sources import sinks, tables as T
 from tidemark.sources.store import StoredTable
 from tidemark.sources.workspace import checkpoint_dir, new_run_id, table_location
@@ -197,6 +197,13 @@ def missed_profiles(spark: SparkSession, root: str) -> DataFrame:
     return service.missed_profiles(T.notices(spark, root), T.load_log(spark, root))
 
 
+def backfill_missed_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Append the log rows that missed profilings should have left, as the landed data stood then; returns them."""
+    rows = backfill.missed_log_rows(missed_profiles(spark, root), T.registry(spark, root), T.landed(spark, root))
+    stored(spark, root, "load_log").append_missing(rows, [*T.TABLE_KEYS, "update_timestamp"])
+    return rows
+
+
 def freshness_uptime(spark: SparkSession, root: str, start: str = "2024-12-01 00:00:00", end: str = AS_OF) -> DataFrame:
     return service.freshness_uptime(T.registry(spark, root), T.load_log(spark, root), start, end)
 

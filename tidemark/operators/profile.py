@@ -153,8 +153,8 @@ class ProfilePlan:
     def _count(self, name):
         return F.col(f"_cnt{self.index[name]}")
 
-    def resolve(self, tables: DataFrame) -> DataFrame:
-        """Pick tier, time_up, rowscount and maxrecdate for measured-and-resolved table rows."""
+    def resolve(self, tables: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+        """Pick tier, time_up, rowscount and maxrecdate for measured-and-resolved table rows; `keep` names further columns."""
         load_column = F.col("load_column")
         date_column = F.coalesce(F.col("_own_date_column"), F.col("_any_date_column"))
         configured_max = _choose(load_column, {n: self._max(n) for n in self.load_names})
@@ -167,7 +167,7 @@ class ProfilePlan:
         exists = F.col("_rows").isNotNull() | F.col("registered").eqNullSafe(True)
         landed_names = [F.lit(n) for n in self.schema]
         out = tables.select(
-            *TABLE_KEYS,
+            *TABLE_KEYS, *keep,
             load_column.alias("load_column"),
             load_column.isin(*landed_names).eqNullSafe(True).alias("load_present"),
             date_column.alias("date_column"),

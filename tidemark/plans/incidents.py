@@ -68,7 +68,5 @@ def recovered_tasks(graded: DataFrame, tasks: DataFrame, as_of: str) -> DataFram
 
 
 def append_once(log: StoredTable, events: DataFrame) -> None:
-    """Add the events that the task log does not hold; a repeated or resumed run adds none twice."""
-    same = ["id_task", *KEYS, "status", "update_timestamp"]
-    new = events.alias("new").join(log.read().select(*same).alias("old"), [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in same], "left_anti")
-    log.append(new)
+    """Add the events that the task log does not hold."""
+    log.append_missing(events, ["id_task", *KEYS, "status", "update_timestamp"])

@@ -81,6 +81,11 @@ class StoredTable:
         self._commit([(piece, part, True, batch)])
         return self._read_pieces([piece], part)
 
+    def append_missing(self, rows: DataFrame, same: list[str]) -> None:
+        """Add the rows that are not here yet, told by the columns `same`; a repeated or resumed run adds none twice."""
+        here = self.read().select(*(F.col(name).alias(f"_here_{name}") for name in same))
+        self.append(rows.join(here, [F.col(name).eqNullSafe(F.col(f"_here_{name}")) for name in same], "left_anti"))
+
     def rewrite(self, change: Callable[[DataFrame], DataFrame], moved: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Replace the live rows by change(rows), and add moved(rows) to the archive in the same commit."""
         old = self.pieces()
