@@ -199,7 +199,9 @@ def missed_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 def backfill_missed_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Append the log rows that missed profilings should have left, as the landed data stood then; returns them."""
-    rows = backfill.missed_log_rows(missed_profiles(spark, root), T.registry(spark, root), T.landed(spark, root))
+    checkpoint_dir(spark)
+    missed = missed_profiles(spark, root).where("missed").checkpoint()
+    rows = backfill.missed_log_rows(missed, T.registry(spark, root), T.landed(spark, root)).checkpoint()
     stored(spark, root, "load_log").append_missing(rows, [*T.TABLE_KEYS, "update_timestamp"])
     return rows
 
@@ -425,14 +427,16 @@ def append_tasks(spark: SparkSession, root: str, stamp: str = "2024-12-20 12:00:
 
 def task_for_late_tables(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Open an incident task for each late table that no open task covers; returns the opening events."""
-    events = incidents.tasks_for_late_tables(status_report(spark, root, as_of), T.tasks(spark, root), as_of)
+    checkpoint_dir(spark)
+    events = incidents.tasks_for_late_tables(status_report(spark, root, as_of), T.tasks(spark, root), as_of).checkpoint()
     incidents.append_once(stored(spark, root, "control_tasks"), events)
     return events
 
 
 def close_recovered_tasks(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Close every open incident task whose tables are all on time again; returns the closing events."""
-    events = incidents.recovered_tasks(status_report(spark, root, as_of), T.tasks(spark, root), as_of)
+    checkpoint_dir(spark)
+    events = incidents.recovered_tasks(status_report(spark, root, as_of), T.tasks(spark, root), as_of).checkpoint()
     incidents.append_once(stored(spark, root, "control_tasks"), events)
     return events
 
