@@ -30,6 +30,23 @@ def test_exact_copies(spark, docs):
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {2, 3, 5, None, 6, 7, 8, 9, 10}
 
 
+def test_exact_copies_equal_a_table_of_texts(spark):
+    rng = np.random.default_rng(3)
+    texts = [None, "", " ", "a", "A", "a ", "é", "e\u0301", *(" ".join(words(n, 30)) for n in range(40))]
+    rows = [(None if rng.random() < 0.2 else int(rng.integers(900)), texts[int(rng.integers(len(texts)) * rng.random())], "en", "a") for _ in range(1500)]
+    groups = collections.defaultdict(list)
+    for doc_id, text, *_ in rows:
+        groups[text or ""].append(-1 if doc_id is None else doc_id)
+    expected = []
+    for text, ids in groups.items():
+        keep, digest = max(ids), hashlib.sha256(text.encode()).hexdigest()
+        expected += [(n, keep, len(ids), n == keep, digest) for n in ids]
+    # Few partitions merge in one round, more than RUNS_MERGED in two.
+    for partitions in (1, 5, exact_dedup.RUNS_MERGED + 6):
+        found = exact_dedup.copy_groups(documents(spark, rows).repartition(partitions)).fillna(-1, ["doc_id", "keep_id"])
+        assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
 def test_near_copies(docs):
     found = by_id(near_dedup.near_groups(docs))
     assert found[1].group_id == found[2].group_id == found[3].group_id == 1 and found[1].group_size == 4
@@ -137,6 +154,16 @@ def test_mix_meets_its_targets(spark, docs):
     assert mixing.mix(docs).count() == docs.count()
 
 
+def test_few_long_documents_land_near_their_target():
+    rng = np.random.default_rng(5)
+    for count in (25, 60, 400):
+        sizes = np.sort(rng.integers(5, 3_000, count))[::-1]
+        taken = mixing.settle(sizes, np.full(count, 0.37), rng.random(count), last=True)
+        assert set(taken) <= {0.0, 1.0}
+        assert abs(taken @ sizes - 0.37 * sizes.sum()) < 0.002 * sizes.sum() and abs(taken.sum() - 0.37 * count) < 4
+    assert list(mixing.settle(np.array([7]), np.array([0.9]), np.array([0.5]), last=True)) == [1.0]
+
+
 def test_each_row_is_mixed_on_its_own(spark):
     ids = [None] * 1500 + [2**60 + 1] * 300 + [*range(1200)]
     rows = [(doc_id, " ".join(words(n % 2900, 5 + n % 90)), "en", "abc"[n % 3]) for n, doc_id in enumerate(ids)]

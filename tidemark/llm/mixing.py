@@ -5,8 +5,8 @@ target divided by the source's words; whole copies are certain, and the fraction
 probability. Probabilities are then moved, a few documents at a time, along directions that change
 neither the expected words nor the expected documents, until each reaches 0 or 1. This runs in blocks
 of bounded size: each block leaves at most two open documents, which meet in the next round's blocks,
-until a source has one block. Only its last two open documents are rounded, to whichever choice comes
-nearest to the expected words.
+until a source has one block. There a dozen documents of all lengths are held back and rounded at the end,
+together with the two still open, to the choice that comes nearest to the expected words.
 
 Null texts have no words and null sources form one source, last in order. Every choice follows from a
 hash of doc_id, source and text and a number among the rows equal in all three, so reruns agree. Each row
@@ -15,8 +15,6 @@ is sampled as a document of its own, whether its doc_id is repeated or null.
 
 from __future__ import annotations
 
-from itertools import product
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -27,6 +25,8 @@ SOURCE_WEIGHTS = (5, 2, 1)
 TOTAL_PERCENT = 150
 MAX_COPIES = 2
 BLOCK_DOCUMENTS = 2_000
+#: Documents of a source's last block that are held back for rounding; 2 ** (LANDING + 2) choices are compared.
+LANDING = 12
 
 _UNDECIDED = 1e-9
 
@@ -76,12 +76,14 @@ def settle(sizes: np.ndarray, chances: np.ndarray, draws: np.ndarray, last: bool
 
     Three open documents always allow such a move: along (b - c, c - a, a - b) for sizes a, b and c. The
     draws (0 to 1, one per document) choose between its two directions so that every document is taken
-    with the chance it began with. If `last`, the two that stay open are rounded too, to the nearest
-    expected size.
+    with the chance it began with. If `last`, LANDING documents, evenly spread over the rows, are held back;
+    these and the two that stay open are rounded to the nearest expected size. A document too many or too few
+    weighs as much as a hundredth of a document's mean size.
     """
     chances = chances.astype(float)
+    held = np.unique(np.linspace(0, len(sizes) - 1, LANDING).round().astype(int)) if last and len(sizes) else np.array([], int)
     open_rows: list[int] = []
-    for row in range(len(sizes)):
+    for row in np.setdiff1d(np.arange(len(sizes)), held):
         if _UNDECIDED < chances[row] < 1 - _UNDECIDED:
             open_rows.append(row)
         if len(open_rows) < 3:
@@ -96,11 +98,12 @@ def settle(sizes: np.ndarray, chances: np.ndarray, draws: np.ndarray, last: bool
             moved = p + far * s
             chances[i] = 0.0 if moved < _UNDECIDED else 1.0 if moved > 1 - _UNDECIDED else moved
         open_rows = [i for i in open_rows if 0 < chances[i] < 1]
-    if last and open_rows:
-        expected = float((chances[open_rows] * sizes[open_rows]).sum())
-        choices = list(product((0.0, 1.0), repeat=len(open_rows)))
-        off = [abs(float(np.dot(c, sizes[open_rows])) - expected) for c in choices]
-        chances[open_rows] = choices[int(np.argmin(off))]
+    landing = np.array([*open_rows, *(i for i in held if _UNDECIDED < chances[i] < 1 - _UNDECIDED)], int)
+    if last and len(landing):
+        choices = np.arange(2 ** len(landing))[:, None] >> np.arange(len(landing)) & 1
+        words_off = np.abs((choices - chances[landing]) @ sizes[landing].astype(float))
+        documents_off = np.abs((choices - chances[landing]).sum(axis=1))
+        chances[landing] = choices[np.argmin(words_off + documents_off * sizes.mean() / 100)]
     return np.where(chances < _UNDECIDED, 0.0, np.where(chances > 1 - _UNDECIDED, 1.0, chances))
 
 
