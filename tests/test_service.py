@@ -12,6 +12,7 @@ from tidemark.functions import policy as P
 from tidemark.operators import profile, service
 from tidemark.plans import backfill
 from tidemark.sources import tables as T
+from tidemark.streaming import jobs as streams
 
 START, END = dt.datetime(2024, 12, 1), dt.datetime(2024, 12, 6, 12)
 
@@ -53,6 +54,47 @@ def test_uptime_equals_a_timeline(spark):
     assert all(r.fresh_share == r.fresh_us / 475_200_000_000 for r in found)
 
 
+def alerts(rows, limit, as_of):
+    """Late stretches (since, known load, recovery) from every moment at which freshness can change."""
+    stamps = [r[4] for r in rows if r[4]]
+    moments = sorted({*stamps, *(r[2] + limit for r in rows if r[2])})
+    found, late = [], False
+    for at in (m for m in moments if min(stamps) <= m <= as_of):
+        newest = max(s for s in stamps if s <= at)
+        known = max((r[2] for r in rows if r[4] == newest and r[2]), default=None)
+        fresh = known is not None and at - known < limit
+        if fresh and late:
+            found[-1] = (*found[-1][:2], at)
+        elif not fresh and not late:
+            found.append((at, known, None))
+        late = not fresh
+    return found
+
+
+def test_streamed_alerts_equal_a_timeline(spark, scratch):
+    rng = random.Random(8)
+    codes = {f"t{n}": ["5МИН", "ЧС", "ЕЖ", "ПН"][n % 4] for n in range(16)}
+    log = []
+    for table, code in codes.items():
+        limit = P.AGE_LIMIT_SECONDS[code]
+        for _ in range(rng.randint(1, 25)):
+            stamp = START + dt.timedelta(seconds=rng.randint(-3, 6) * limit if rng.random() < 0.4 else rng.randint(-90_000, 500_000))
+            load = None if rng.random() < 0.1 else stamp - dt.timedelta(seconds=rng.choice([0, limit, limit - 1, -60, limit // 2]))
+            log += [(table, 1, load, None, stamp, "s")] * rng.choice([1, 1, 2])
+        log.append((table, 1, START, None, None, "s"))
+    rng.shuffle(log)
+    entries = registry(spark, [registry_row(table, code=code) for table, code in codes.items()] + [registry_row("silent", code="ЕЖ")])
+    # Rows arrive in any order, in two runs of the stream; each run reads what the one before has left.
+    for part in (log[::2], log[1::2]):
+        spark.createDataFrame(part, T.LOAD_LOG).coalesce(1).write.mode("append").parquet(f"{scratch}/log")
+        streams.known_loads_stream(spark, spark.readStream.schema(T.LOAD_LOG).parquet(f"{scratch}/log"), f"{scratch}/known", f"{scratch}/progress")
+    for as_of in (END, END - dt.timedelta(days=3), END + dt.timedelta(days=30)):
+        found = streams.read_late_alerts(spark, entries, f"{scratch}/known", str(as_of)).collect()
+        expected = [(table, *alert) for table, code in codes.items() if any(r[0] == table and r[4] and r[4] <= as_of for r in log)
+                    for alert in alerts([r for r in log if r[0] == table], dt.timedelta(seconds=P.AGE_LIMIT_SECONDS[code]), as_of)]
+        assert sorted((r.table_name, r.late_since, str(r.time_up), str(r.recovered_at)) for r in found) == sorted((t, s, str(u), str(r)) for t, s, u, r in expected)
+
+
 def test_missed_profiles_at_equal_and_boundary_stamps(spark):
     at = [dt.datetime(2024, 12, day) for day in range(1, 8)]
     sent = [(1, at[0]), (2, at[0]), (1, at[0]), (3, at[2]), (4, at[4])]

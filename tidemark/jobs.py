@@ -500,6 +500,13 @@ def stream_status(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFra
                                       T.work_calendar(spark, root), as_of)
 
 
+def stream_late_alerts(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Follow the streamed log and return an alert for each stretch in which a table was past its age limit."""
+    sink, checkpoint = _stream_paths(spark, "late_alerts", root)
+    streams.known_loads_stream(spark, T.read_stream(spark, root, "load_log"), sink, checkpoint)
+    return streams.read_late_alerts(spark, T.registry(spark, root), sink, as_of)
+
+
 def stream_profile(spark: SparkSession, root: str) -> DataFrame:
     sink, checkpoint = _stream_paths(spark, "profile", root)
     registry = T.registry(spark, root)

@@ -45,6 +45,47 @@ def freshness_uptime(registry: DataFrame, log: DataFrame, start: str, end: str,
     ).select(*KEYS, "periodicl", "fresh_us", (F.col("fresh_us") / F.lit(instant_micros(end) - instant_micros(start))).alias("fresh_share"), "breaches")
 
 
+#: Stands for the end of time: what has not ended by then is open.
+OPEN_END = "9999-01-01"
+
+
+def late_stretches(registry: DataFrame, known: DataFrame, as_of: str | None, policy: P.Policy = P.DEFAULT_POLICY) -> DataFrame:
+    """Every unbroken stretch in which an active table was past its age limit, from its first log row up to `as_of` (None: now).
+
+    `known` has one row (schema, table, at, load) per moment at which a table's newest logged load changed. Between
+    two such moments a table can only turn late, when its load reaches the limit; it recovers only at one of them.
+    So each pair of neighbouring moments tells the turns between them by itself, and each turn to late ends with the
+    table's next turn. Moments after `as_of` change nothing before it.
+    """
+    end, now = instant(OPEN_END), instant(as_of)
+    limit = P.limit_us(F.col("periodicl"), policy)
+    tables = reg.active(registry).select(*KEYS, "periodicl", limit.alias("limit")).where("limit IS NOT NULL").distinct()
+    ends = tables.select(*KEYS, end.alias("at"), F.lit(None).cast("timestamp").alias("load"))
+    moments = known.select(*KEYS, "at", "load").where(F.col("at") <= now).union(ends).join(tables, KEYS)
+    spans = with_previous(moments, [*KEYS, "periodicl"], "at", ["load"], utc_day_number(F.col("at")))
+
+    def within_limit(at: str, load: str) -> Column:
+        return F.coalesce(elapsed_us(F.col(at), F.col(load)) < F.col("limit"), F.lit(False))
+
+    expires = F.timestamp_micros(F.unix_micros("prev_load") + F.col("limit"))
+    late_before = F.col("prev_at").isNotNull() & F.coalesce(expires < F.col("at"), F.lit(True))
+    is_end, fresh = F.col("at") == end, within_limit("at", "load")
+
+    def turn(happens: Column, since: Column, late: bool, load: Column) -> Column:
+        return F.when(happens, F.struct(since.alias("since"), F.lit(late).alias("late"), load.alias("load")))
+
+    turns = F.array_compact(F.array(
+        turn(within_limit("prev_at", "prev_load") & (expires < F.col("at")), expires, True, F.col("prev_load")),
+        turn(~is_end & ~fresh & ~late_before, F.col("at"), True, F.col("load")),
+        turn(is_end | (fresh & late_before), F.col("at"), False, F.col("load")),
+    ))
+    turned = spans.select(*KEYS, "periodicl", F.inline(turns))
+    stretches = with_previous(turned, [*KEYS, "periodicl"], "since", ["late", "load"], utc_day_number(F.col("since")))
+    return stretches.where(F.col("prev_late") & (F.col("prev_since") <= now)).select(
+        *KEYS, "periodicl", F.col("prev_since").alias("late_since"), F.col("prev_load").alias("time_up"),
+        F.when(F.col("since") <= now, F.col("since")).alias("recovered_at"))
+
+
 def at_or_before(events: DataFrame, points: DataFrame) -> DataFrame:
     """(schema, table, at, point): for each event the newest point of its table that is not later, or null.
 

@@ -12,7 +12,8 @@ once are refused where they are noticed, so schedule them one after another. Ret
 until the operator removes them.
 
 A keyed table deals its rows to buckets by a hash of their key, each a part of its own. A merge rewrites only the
-buckets that the new rows fall into, so readers open one file per bucket however many batches were merged.
+buckets that the new rows fall into, so readers open one file per bucket however many batches were merged. A table
+that grows with time can have buckets of its own for each period, so that merging new rows leaves old periods alone.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -101,15 +102,19 @@ class StoredTable:
             raise RuntimeError(f"{self.location} was rewritten by another job meanwhile; run this one again")
         self._commit(entries)
 
-    def merge(self, rows: DataFrame, keys: list[str], combine: Callable[[DataFrame], DataFrame], batch: str | None = None, buckets: int = 16) -> None:
+    def merge(self, rows: DataFrame, keys: list[str], combine: Callable[[DataFrame], DataFrame], batch: str | None = None, buckets: int = 16,
+              period: Column | None = None) -> None:
         """Bring new rows into a keyed table; `combine` makes one row per key of stored and new ones.
 
-        A batch that was merged before changes nothing. `buckets` is fixed when the table is first written.
+        A batch that was merged before changes nothing. `buckets` and `period`, a text that follows from the keys, are
+        fixed when the table is first written.
         """
         commits = self._commits().checkpoint()
         if batch is not None and commits.where(F.col("batch") == batch).first() is not None:
             return
         bucket = F.format_string("b%04d", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
+        if period is not None:
+            bucket = F.concat_ws("-", period, bucket)
         new = rows.select(*self.schema.fieldNames()).checkpoint()
         touched = [row[0] for row in new.select(bucket.alias("part")).distinct().collect()]
         live = commits.where(F.col("part").isin(touched)).groupBy("piece", "part").agg(F.every("live").alias("live")).where("live").collect()

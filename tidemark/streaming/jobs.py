@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.time import utc_hour_start
+from tidemark.functions.time import utc_date, utc_hour_start
 from tidemark.operators import profile as prof
-from tidemark.operators import registry as reg
+from tidemark.operators import registry as reg, service
 from tidemark.operators.loadlog import registry_with_latest
 from tidemark.plans import monitor, status
 from tidemark.sources import sinks, tables
@@ -121,6 +121,39 @@ def status_from_latest(registry: DataFrame, latest: DataFrame, calendar: DataFra
     return status.grade_rows(rwl, calendar, as_of)
 
 
+KNOWN_LOADS = T.StructType([
+    T.StructField("schema_name", T.StringType()), T.StructField("table_name", T.StringType()),
+    T.StructField("at", T.TimestampType()), T.StructField("load", T.TimestampType()),
+])
+
+
+def known_loads_stream(spark: SparkSession, log: DataFrame, sink: str, checkpoint: str, **kw):
+    """Keep which load each table was known to have from which moment on, whatever order log rows arrive in.
+
+    Each month has buckets of its own, so a batch rewrites only the months that its rows are stamped in.
+    """
+    table, keys = StoredTable(spark, sink, KNOWN_LOADS), [*KEYS, "at"]
+
+    def greatest(rows):
+        return rows.groupBy(*keys).agg(F.max("load").alias("load"))
+
+    def process(df, bid):
+        month = F.date_format(utc_date(F.col("at")), "yyyyMM")
+        table.merge(greatest(df), keys, greatest, f"batch {bid}", buckets=4, period=month)
+
+    stamped = log.where(F.col("update_timestamp").isNotNull())
+    return _run(stamped.select(*KEYS, F.col("update_timestamp").alias("at"), F.col("time_up").alias("load")), process, checkpoint, **kw)
+
+
+def read_late_alerts(spark: SparkSession, registry: DataFrame, sink: str, as_of: str | None = None) -> DataFrame:
+    """The alerts raised by `as_of` (None: now), one per late stretch, with the moment each was closed.
+
+    When a table turns late follows from its last known load, so its alert is there from that moment on even if
+    no row arrives any more. Rows that arrive late correct the alerts of their time at the next read.
+    """
+    return service.late_stretches(registry, _current(spark, sink, KNOWN_LOADS), as_of)
+
+
 # Landed rows --------------------------------------------------------------------------
 
 def _stream_plan(registry: DataFrame, landed_schema: T.StructType) -> prof.ProfilePlan:
