@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import policy as P
+from tidemark.functions.time import instant
 from tidemark.operators import diagnostics as diag
 from tidemark.operators import landed as land
 from tidemark.operators import completeness, loadlog, profile as prof, registry as reg, rules, service, workdays
 from tidemark.operators import notices as notice_ops
 from tidemark.operators import tasks as task_ops
 from tidemark.streaming import jobs as streams
-from tidemark.plans import backfill, catalog, incidents, learning, monitor, registry_jobs, status, status_view, upkeep
+from tidemark.plans import backfill, catalog, causes, incidents, learning, monitor, registry_jobs, status, status_view, upkeep
 from tidemark.sources import sinks, tables as T
 from tidemark.sources.store import StoredTable
 from tidemark.sources.workspace import checkpoint_dir, new_run_id, table_location
@@ -329,6 +330,12 @@ def untracked_late_tables(spark: SparkSession, root: str, as_of: str = AS_OF) ->
     return status.untracked_late_tables(status_report(spark, root, as_of), T.tasks(spark, root))
 
 
+def late_root_causes(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Each late table with the late table it usually loads after and the one where that chain began."""
+    known = T.load_log(spark, root).where(F.col("update_timestamp") <= instant(as_of))
+    return causes.late_root_causes(status_report(spark, root, as_of), known)
+
+
 # Landed rows --------------------------------------------------------------------------
 
 
