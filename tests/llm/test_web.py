@@ -2,6 +2,7 @@ import gzip
 import hashlib
 import base64
 import time
+import zlib
 
 import pytest
 
@@ -88,3 +89,21 @@ def test_archives_round_trip(spark, scratch):
     assert [rows[n].record_type for n in range(6)] == ["response"] * 3 + ["revisit", "response", "revisit"]
     assert rows[3].refers_to_id == rows[0].record_id and rows[5].refers_to_id == rows[2].record_id
     assert bytes(rows[4].payload) == payloads[4] and rows[1].captured_at == "2001-02-03T04:05:06Z" and rows[1].target_uri == "http://a.example/x y"
+
+
+def test_each_record_is_a_gzip_member(spark, scratch):
+    files = [("a.arc", b"".join(b"http://x/%d 0.0.0.0 20240131120000 text/html 5\n\xff\x00\n%02d\n" % (n, n) for n in range(9)))]
+    captures = archives.read_arc(spark.createDataFrame(files, "path string, content binary"))
+    archives.write_warc(archives.mark_revisits(captures, F.col("target_uri")), f"{scratch}/warc")
+    members = []
+    for row in spark.read.format("binaryFile").load(f"{scratch}/warc").collect():
+        rest = bytes(row.content)
+        while rest:
+            one = zlib.decompressobj(wbits=31)
+            members.append(one.decompress(rest))
+            rest = one.unused_data
+    assert len(members) == 9 and all(m.startswith(b"WARC/1.1") and m.endswith(b"\r\n\r\n") for m in members)
+    assert sorted(m[-9:-4] for m in members) == [b"\xff\x00\n%02d" % n for n in range(9)]
+    large = bytes(1 << 24)
+    assert gzip.decompress(archives.gzip_member(large) + b"\0") == large
+    assert archives.read_arc(spark.createDataFrame([], "path string, content binary")).count() == 0

@@ -37,7 +37,7 @@ WARC_TYPE = (
 ARC_FIELDS = ["url", "ip-address", "archive-date", "content-type", "archive-length"]
 
 #: Records per archive file at most, and payload bytes per batch handed back to Spark.
-RECORDS_PER_FILE = 20_000
+RECORDS_PER_FILE = 4_000
 BATCH_BYTES = 1 << 23
 
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
@@ -163,7 +163,7 @@ def mark_revisits(captures: DataFrame, order: Column, min_payload_bytes: int = 0
     first = (
         captures.where(F.col("payload_bytes") >= min_payload_bytes)
         .groupBy("payload_digest", "payload_bytes")
-        .agg(F.count("*").alias("copies"), F.min(F.struct(order.isNull(), order, "record_id", "target_uri")).alias("first"))
+        .agg(F.count("*").alias("copies"), F.min(F.struct(order.isNull(), order.alias("place"), "record_id", "target_uri")).alias("first"))
         .where("copies > 1")
         .select("payload_digest", "payload_bytes", F.col("first.record_id").alias("first_id"), F.col("first.target_uri").alias("first_uri"))
     )
@@ -175,9 +175,25 @@ def mark_revisits(captures: DataFrame, order: Column, min_payload_bytes: int = 0
     )
 
 
+def gzip_member(record: bytes) -> bytes:
+    """A record as a gzip member of its own, without its last byte, which is always zero.
+
+    A member ends with the record's length, lowest byte first. From 16 MiB on the highest byte may not be zero;
+    then an empty member follows.
+    """
+    member = gzip.compress(record, mtime=0)
+    return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
+
+
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([pa.array([gzip_member(record.as_py()) for record in batch.column(0)], pa.binary())], ["value"])
+
+
 def write_warc(captures: DataFrame, folder: str) -> None:
-    """Write captures (marked by mark_revisits) as gzip-compressed WARC files in a new folder.
+    """Write captures (marked by mark_revisits) as WARC files in a new folder, each record compressed on its own.
 
+    So readers can begin at any record, as the format's standard recommends.
     Revisits keep their HTTP head and the digest and length of the full payload, but not the payload.
     """
     revisit = F.col("refers_to_id").isNotNull()
@@ -207,10 +223,11 @@ def write_warc(captures: DataFrame, folder: str) -> None:
         line("Content-Length", F.octet_length(block).cast("string")),
         F.lit("\r\n"),
     )
-    # A WARC record ends with two line breaks, which is what the text writer puts between rows.
-    captures.select(F.concat(header.cast("binary"), block).cast("string").alias("value")).write.option(
+    # The text writer ends each row with a zero byte: the one that gzip_member leaves out.
+    records = captures.select(F.concat(header.cast("binary"), block, F.lit(b"\r\n\r\n")).alias("value"))
+    records.mapInArrow(_compressed, "value binary").select(F.col("value").cast("string")).write.option(
         "maxRecordsPerFile", RECORDS_PER_FILE
-    ).text(folder, compression="gzip", lineSep="\r\n\r\n")
+    ).text(folder, lineSep="\0")
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
