@@ -181,7 +181,7 @@ def gzip_member(record: bytes) -> bytes:
     A member ends with the record's length, lowest byte first. From 16 MiB on the highest byte may not be zero;
     then an empty member follows.
     """
-    member = gzip.compress(record, mtime=0)
+    member = gzip.compress(record, 6, mtime=0)
     return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
 
 
