@@ -78,6 +78,16 @@ def test_leading_components_match_a_full_decomposition():
         assert np.allclose(matrix @ axes.T, axes.T * values, atol=1e-11)
 
 
+def test_components_of_nearly_equal_variance_are_told_apart():
+    # The more vectors without a preferred direction, the nearer the variances lie to each other.
+    for seed in range(20):
+        noise = np.random.default_rng(seed).normal(size=(64, 64))
+        matrix = 68 * np.eye(64) + (noise + noise.T) * 68 / 1_000
+        values, axes = whitening.leading_components(matrix, 16)
+        assert np.allclose(values, np.linalg.eigvalsh(matrix)[::-1][:16], rtol=1e-13)
+        assert np.abs(axes @ matrix @ axes.T - np.diag(values)).max() < 1e-11
+
+
 def test_whitening_matches_numpy(spark):
     rng = np.random.default_rng(8)
     vectors = (rng.normal(size=(60, 5)) * [3, 1, 0.5, 2, 0.2]).tolist()
