@@ -2,7 +2,11 @@
 
 import datetime as dt
 import random
+from collections import Counter
 
+from pyspark.sql import functions as F
+
+from tidemark.functions.time import US_PER_HOUR
 from tidemark.plans import causes
 from tidemark.sources import tables as T
 
@@ -45,3 +49,14 @@ def test_a_table_that_is_on_time_causes_nothing(spark):
         found = causes.late_root_causes(spark.createDataFrame(rows, REPORT), log).where("table_name = 'b'").first()
         assert found.cause_table == cause
     assert causes.late_root_causes(spark.createDataFrame([], REPORT), log.where("false")).count() == 0
+
+
+def test_the_loads_of_busy_hours_are_shared_among_tasks(spark):
+    rng, busy = random.Random(4), US_PER_HOUR * 2 // 3
+    loads = sorted({(rng.choice([rng.randrange(busy), 7 * 60_000_000]), rng.randrange(60)) for _ in range(9_000)} | {(9 * US_PER_HOUR, 1), (15 * US_PER_HOUR + 1, 2)})
+    frame = spark.createDataFrame([(table, at, True) for at, table in loads], "id long, at long, asked boolean")
+    found = causes._nearest_before(frame, 8, 16).withColumn("task", F.spark_partition_id()).collect()
+    expected = {load: [other for other in loads[max(0, place - 8):place] if other[1] != load[1] and load[0] - other[0] <= 6 * US_PER_HOUR]
+                for place, load in enumerate(loads)}
+    assert len(found) == len(loads) and {(r.at, r.id): [(o.at, o.id) for o in r.recent] for r in found} == expected
+    assert max(Counter(r.task for r in found).values()) < len(loads) / 4
