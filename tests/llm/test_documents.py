@@ -3,6 +3,7 @@ import hashlib
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -121,6 +122,16 @@ def test_tokens_equal_the_tokenizers_library(docs):
         assert row.back == (row.text or "")
 
 
+def test_encoded_texts_are_handed_on_a_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(tokenize, "IDS_AT_ONCE", 100)
+    vocabulary = tokenize.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = [" ".join(words(n, 30)) for n in range(40)] + [None, ""]
+    pieces = list(tokenize.encoded_lists(vocabulary, pa.array(texts)))
+    assert len(pieces) > 5 and all(len(piece[:-1].flatten()) < 100 for piece in pieces)
+    rows = [row for piece in pieces for row in piece.to_pylist()]
+    assert [vocabulary.decode(np.array(row, np.int64)) for row in rows] == [text or "" for text in texts]
+
+
 def test_quality_counts_and_cutoffs(spark, docs):
     labels = spark.createDataFrame([(1, 1), (6, 0), (77, 1), (None, 1), (2, None)], "doc_id long, quality int")
     found = by_id(quality_rules.quality_verdicts(docs, labels))
