@@ -1,6 +1,7 @@
 import collections
 import hashlib
 import os
+import pathlib
 
 import numpy as np
 import pyarrow as pa
@@ -114,6 +115,19 @@ def test_short_lines_may_differ_in_one_character(spark):
     assert {n: r.dropped for n, r in found.items()} == {1: [], 2: [0], 3: [0, 1, 2]}
 
 
+def test_text_of_lines_unlike_all_others_is_not_moved(spark):
+    rng = np.random.default_rng(5)
+    line = "one two three four five six seven eight"
+    rows = [(n, "\n".join(" ".join(rng.bytes(8).hex() for _ in range(200)) for _ in range(5))) for n in range(100)]
+    docs = spark.createDataFrame([*rows, (100, f"{line}\n{line} nine")], "doc_id long, text string").repartition(4).checkpoint()
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    moved = lambda: {f: f.stat().st_size for folder in folders for f in pathlib.Path(folder).rglob("shuffle_*.data")}
+    before = moved()
+    found = by_id(line_dedup.repeated_lines(docs))
+    assert {n: r.dropped for n, r in found.items() if r.dropped} == {100: [1]}
+    assert sum(size for f, size in moved().items() if f not in before) < 0.2 * sum(len(text) for _, text in rows)
+
+
 def test_tokens_equal_the_tokenizers_library(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
