@@ -78,3 +78,10 @@ def test_shared_weekly_deadline_aggregates_instead_of_windowing_by_code(spark, d
         windows = [line for line in text.splitlines() if "Window [" in line and "periodicl" in line]
         assert not windows
         assert "HashAggregate(keys=[periodicl" in text or "HashAggregate(keys=[day" in text
+
+
+def test_notice_lookup_carries_over_months_not_days(spark, data_root):
+    # Most tables load once a day or less, so a row carried over per day would be as many rows as the log has.
+    text = plan_text(jobs.missed_profiles(spark, os.path.join(data_root, "sf0.001")))
+    buckets = [line for line in text.splitlines() if " AS month#" in line or " AS _bucket#" in line]
+    assert buckets and all("trunc(" in line for line in buckets)

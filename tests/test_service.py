@@ -104,6 +104,21 @@ def test_missed_profiles_at_equal_and_boundary_stamps(spark):
     assert found == {1: (at[2], None, True), 2: (at[2], None, True), 3: (at[4], at[2], False), 4: (None, at[6], False), 9: (None, None, True)}
 
 
+def test_missed_profiles_across_months_and_with_missing_values(spark):
+    at = [dt.datetime(2024, month, 1) for month in range(1, 10)]
+    just_before = at[3] - dt.timedelta(microseconds=1)
+    sent = [(1, "s", "t", at[0]), (2, "s", "t", just_before), (2, "s", "t", just_before), (3, "s", "t", at[3]), (4, "s", "t", at[6]),
+            (5, None, "t", at[0]), (6, None, "t", at[1]), (7, "s", "t", None), (8, "s", "silent", at[0])]
+    notices = spark.createDataFrame([(n, schema, table, None, x) for n, schema, table, x in sent], T.NOTICES)
+    stamps = [("s", at[2]), ("s", at[2]), ("s", at[5]), ("s", at[8]), ("s", None), (None, at[0]), (None, at[4])]
+    log = spark.createDataFrame([("t", 1, None, None, x, schema) for schema, x in stamps], T.LOAD_LOG)
+    found = {r.notice_id: (r.next_sent_at, r.logged_at, r.missed) for r in service.missed_profiles(notices, log).collect()}
+    assert found == {1: (just_before, at[2], False), 2: (at[3], None, True), 3: (at[6], at[5], False), 4: (None, at[8], False),
+                     5: (None, None, True), 6: (None, None, True), 7: (None, None, True), 8: (None, None, True)}
+    assert service.missed_profiles(notices.limit(0), log).count() == 0
+    assert service.missed_profiles(notices, log.limit(0)).where("missed").count() == 8
+
+
 def test_backfilled_rows_equal_profiles_of_the_data_as_it_stood(spark, data_root):
     root = os.path.join(data_root, "sf0.001")
     entries, landed, log = T.registry(spark, root), T.landed(spark, root), T.load_log(spark, root)

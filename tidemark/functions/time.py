@@ -45,6 +45,11 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(utc_day_number(ts))
 
 
+def utc_month(ts: Column) -> Column:
+    """First day of the UTC month of a timestamp."""
+    return F.trunc(utc_date(ts), "month")
+
+
 def utc_midnight(ts: Column) -> Column:
     """The timestamp truncated to midnight UTC."""
     us = F.unix_micros(ts)

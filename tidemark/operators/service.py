@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import policy as P
-from tidemark.functions.time import elapsed_us, instant, instant_micros, utc_day_number
+from tidemark.functions.time import elapsed_us, instant, instant_micros, utc_day_number, utc_month
 from tidemark.operators import registry as reg
 from tidemark.operators.ordering import with_previous
 from tidemark.sources.tables import TABLE_KEYS
@@ -89,16 +89,16 @@ def late_stretches(registry: DataFrame, known: DataFrame, as_of: str | None, pol
 def at_or_before(events: DataFrame, points: DataFrame) -> DataFrame:
     """(schema, table, at, point): for each event the newest point of its table that is not later, or null.
 
-    Both have (schema, table, at). They are ordered within each table's day only; what earlier days hold is
-    carried over from one row per day, so no task receives all rows of a busy table.
+    Both have (schema, table, at). They are ordered within each table's month only; what earlier months hold is
+    carried over from one row per month, so no task receives all rows of a busy table.
     """
     both = events.select(*KEYS, "at", F.lit(None).cast("timestamp").alias("point")).union(points.select(*KEYS, "at", F.col("at").alias("point")))
-    both = both.distinct().withColumn("day", utc_day_number(F.col("at")))
-    within = Window.partitionBy(*KEYS, "day").orderBy("at")
-    days = both.groupBy(*KEYS, "day").agg(F.max("point").alias("newest"))
-    earlier = Window.partitionBy(*KEYS).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select(*KEYS, "day", F.max("newest").over(earlier).alias("carried"))
-    placed = both.withColumn("found", F.max("point").over(within)).where("point IS NULL").join(days, [*KEYS, "day"])
+    both = both.distinct().withColumn("month", utc_month(F.col("at")))
+    within = Window.partitionBy(*KEYS, "month").orderBy("at")
+    months = both.groupBy(*KEYS, "month").agg(F.max("point").alias("newest"))
+    earlier = Window.partitionBy(*KEYS).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    months = months.select(*KEYS, "month", F.max("newest").over(earlier).alias("carried"))
+    placed = both.withColumn("found", F.max("point").over(within)).where("point IS NULL").join(months, [*KEYS, "month"])
     return placed.select(*KEYS, "at", F.coalesce("found", "carried").alias("point"))
 
 
@@ -107,7 +107,7 @@ def missed_profiles(notices: DataFrame, log: DataFrame) -> DataFrame:
     notices = notices.dropDuplicates(["notice_id"]).select(
         "notice_id", "log_catalog", "log_table", F.col("log_catalog").alias("schema_name"), F.col("log_table").alias("table_name"), "sent_at")
     sent = notices.select(*KEYS, F.col("sent_at").alias("at")).where("at IS NOT NULL").distinct()
-    following = with_previous(sent, KEYS, "at", [], utc_day_number(F.col("at"))).where("prev_at IS NOT NULL").select(
+    following = with_previous(sent, KEYS, "at", [], utc_month(F.col("at"))).where("prev_at IS NOT NULL").select(
         *KEYS, F.col("prev_at").alias("sent_at"), F.col("at").alias("next_sent_at"))
     stamps = log.select(*KEYS, F.col("update_timestamp").alias("at")).where("at IS NOT NULL")
     logged = at_or_before(stamps, sent).groupBy(*KEYS, F.col("point").alias("sent_at")).agg(F.min("at").alias("logged_at"))
