@@ -5,7 +5,7 @@ import io
 import os
 
 from tidemark import jobs
-from tidemark.operators import profile as prof
+from tidemark.operators import profile as prof, service
 from tidemark.sources import tables as T
 
 
@@ -80,8 +80,17 @@ def test_shared_weekly_deadline_aggregates_instead_of_windowing_by_code(spark, d
         assert "HashAggregate(keys=[periodicl" in text or "HashAggregate(keys=[day" in text
 
 
-def test_notice_lookup_carries_over_months_not_days(spark, data_root):
+def assert_carried_over_months(text):
     # Most tables load once a day or less, so a row carried over per day would be as many rows as the log has.
-    text = plan_text(jobs.missed_profiles(spark, os.path.join(data_root, "sf0.001")))
     buckets = [line for line in text.splitlines() if " AS month#" in line or " AS _bucket#" in line]
     assert buckets and all("trunc(" in line for line in buckets)
+
+
+def test_notice_lookup_carries_over_months_not_days(spark, data_root):
+    assert_carried_over_months(plan_text(jobs.missed_profiles(spark, os.path.join(data_root, "sf0.001"))))
+
+
+def test_late_stretches_carry_over_months_not_days(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    known = T.load_log(spark, root).selectExpr("schema_name", "table_name", "update_timestamp AS at", "time_up AS load")
+    assert_carried_over_months(plan_text(service.late_stretches(T.registry(spark, root), known, jobs.AS_OF)))

@@ -95,6 +95,25 @@ def test_streamed_alerts_equal_a_timeline(spark, scratch):
         assert sorted((r.table_name, r.late_since, str(r.time_up), str(r.recovered_at)) for r in found) == sorted((t, s, str(u), str(r)) for t, s, u, r in expected)
 
 
+def test_streamed_alerts_with_repeated_and_incomplete_rows(spark, scratch):
+    def day(month, day):
+        return dt.datetime(2024, month, day)
+
+    # Two loads logged at one moment: the greater counts. Rows without a stamp or a name change nothing.
+    rows = [("t", day(1, 1), day(1, 1)), ("t", None, day(1, 31)), ("t", day(1, 20), day(1, 31)), ("t", day(1, 31), day(1, 31)), ("t", day(1, 31), day(1, 31)),
+            ("t", day(4, 30), day(5, 1)), ("t", day(5, 1), None), (None, day(2, 1), day(2, 1)), ("never", None, day(3, 1)), ("never", None, day(4, 1))]
+    entries = registry(spark, [registry_row("t"), registry_row("never"), registry_row("silent")])
+    stream = spark.readStream.schema(T.LOAD_LOG)
+    for name, part in (("none", []), ("all", rows)):
+        log = spark.createDataFrame([(table, 1, load, None, stamp, "s") for table, load, stamp in part], T.LOAD_LOG)
+        log.coalesce(1).write.parquet(f"{scratch}/{name}")
+        streams.known_loads_stream(spark, stream.parquet(f"{scratch}/{name}"), f"{scratch}/known-{name}", f"{scratch}/progress-{name}")
+    assert streams.read_late_alerts(spark, entries, f"{scratch}/known-none", "2024-06-01").count() == 0
+    found = streams.read_late_alerts(spark, entries, f"{scratch}/known-all", "2024-06-01").collect()
+    assert sorted((r.table_name, r.late_since, r.time_up, r.recovered_at) for r in found) == [
+        ("never", day(3, 1), None, None), ("t", day(1, 2), day(1, 1), day(1, 31)), ("t", day(2, 1), day(1, 31), None)]
+
+
 def test_missed_profiles_at_equal_and_boundary_stamps(spark):
     at = [dt.datetime(2024, 12, day) for day in range(1, 8)]
     sent = [(1, at[0]), (2, at[0]), (1, at[0]), (3, at[2]), (4, at[4])]

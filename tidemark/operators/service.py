stream_late_alerts: carry loads over months, group new log rows once

Symptom: stream_late_alerts shuffles over ten times what it reads.
Evidence: finding each moment's predecessor keeps one row per table and day, nearly as many as there are moments (0.8 of 1.0 million), and shuffles them twice, for loads and again for turns. New log rows are also grouped before they are merged, though the merge groups them anyway.
Fix: look up predecessors within a table's month and carry over one row per table and month; hand new log rows to the merge as they are.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1048 -> 824 s, shuffle 4.53 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.01 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 3580 -> 2745 s, shuffle 26.16 -> 15.92 GB, spill 1.04 -> 1.04 GB, read 3.69 -> 3.68 GB, longest task 49 -> 43 s, peak JVM execution memory of a task 2684 -> 2684 MB; with hot keys, at 1 GB of input CPU 943 -> 822 s, shuffle 4.07 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -62,7 +62,7 @@ def late_stretches(registry: DataFrame, known: DataFrame, as_of: str | None, pol
     tables = reg.active(registry).select(*KEYS, "periodicl", limit.alias("limit")).where("limit IS NOT NULL").distinct()
     ends = tables.select(*KEYS, end.alias("at"), F.lit(None).cast("timestamp").alias("load"))
     moments = known.select(*KEYS, "at", "load").where(F.col("at") <= now).union(ends).join(tables, KEYS)
-    spans = with_previous(moments, [*KEYS, "periodicl"], "at", ["load"], utc_day_number(F.col("at")))
+    spans = with_previous(moments, [*KEYS, "periodicl"], "at", ["load"], utc_month(F.col("at")))
 
     def within_limit(at: str, load: str) -> Column:
         return F.coalesce(elapsed_us(F.col(at), F.col(load)) < F.col("limit"), F.lit(False))
@@ -80,7 +80,7 @@ def late_stretches(registry: DataFrame, known: DataFrame, as_of: str | None, pol
         turn(is_end | (fresh & late_before), F.col("at"), False, F.col("load")),
     ))
     turned = spans.select(*KEYS, "periodicl", F.inline(turns))
-    stretches = with_previous(turned, [*KEYS, "periodicl"], "since", ["late", "load"], utc_day_number(F.col("since")))
+    stretches = with_previous(turned, [*KEYS, "periodicl"], "since", ["late", "load"], utc_month(F.col("since")))
     return stretches.where(F.col("prev_late") & (F.col("prev_since") <= now)).select(
         *KEYS, "periodicl", F.col("prev_since").alias("late_since"), F.col("prev_load").alias("time_up"),
         F.when(F.col("since") <= now, F.col("since")).alias("recovered_at"))

@@ -139,7 +139,7 @@ def known_loads_stream(spark: SparkSession, log: DataFrame, sink: str, checkpoin
 
     def process(df, bid):
         month = F.date_format(utc_date(F.col("at")), "yyyyMM")
-        table.merge(greatest(df), keys, greatest, f"batch {bid}", buckets=4, period=month)
+        table.merge(df, keys, greatest, f"batch {bid}", buckets=4, period=month)
 
     stamped = log.where(F.col("update_timestamp").isNotNull())
     return _run(stamped.select(*KEYS, F.col("update_timestamp").alias("at"), F.col("time_up").alias("load")), process, checkpoint, **kw)
