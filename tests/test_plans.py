@@ -3,6 +3,7 @@
 import contextlib
 import io
 import os
+import re
 
 from tidemark import jobs
 from tidemark.operators import profile as prof, service
@@ -90,6 +91,13 @@ def test_notice_lookup_carries_over_months_not_days(spark, data_root):
     assert_carried_over_months(plan_text(jobs.missed_profiles(spark, os.path.join(data_root, "sf0.001"))))
 
 
+def test_missed_profiles_do_not_shuffle_rows_only_to_drop_repeats(spark, data_root):
+    # Repeated moments change no minimum or maximum, so rows are dealt by table and moment only where results are put together.
+    text = plan_text(jobs.missed_profiles(spark, os.path.join(data_root, "sf0.001")))
+    assert "Exchange hashpartitioning" in text
+    assert not re.search(r"Exchange hashpartitioning\(schema_name#\d+, table_name#\d+, at#", text)
+
+
 def test_late_stretches_carry_over_months_not_days(spark, data_root):
     root = os.path.join(data_root, "sf0.001")
     known = T.load_log(spark, root).selectExpr("schema_name", "table_name", "update_timestamp AS at", "time_up AS load")

missed_profiles: do not shuffle notices and log rows only to drop repeats

Symptom: missed_profiles shuffles over seven times what it reads.
Evidence: before notices and log rows are ordered by table and month, all of them are dealt by table and moment to drop repeats, in five shuffles of their own. Repeats are rare, and change none of the minimums and maximums taken afterwards.
Fix: leave the repeats in; they are grouped where results are put together.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 732 -> 532 s, shuffle 3.35 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 310 -> 247 MB; at 6 GB of input CPU 2671 -> 1735 s, shuffle 21.34 -> 9.19 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.91 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 676 -> 515 s, shuffle 3.09 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 310 -> 247 MB.

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 def with_previous(df: DataFrame, keys, order: str, values, bucket: Column) -> DataFrame:
     """Add `prev_<order>` and `prev_<value>` columns: the previous row within `keys`.
 
-    `df` must hold at most one row per (keys, order). `bucket` must be non-decreasing in
-    `order` (for example the UTC day of a timestamp).
+    `df` must hold at most one row per (keys, order). Only without `values` may rows be equal in
+    `order`: all but one of them then have an equal `prev_<order>`. `bucket` must be
+    non-decreasing in `order` (for example the UTC day of a timestamp).
     """
     keys = list(keys)
     values = list(values)

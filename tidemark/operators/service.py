@@ -93,7 +93,7 @@ def at_or_before(events: DataFrame, points: DataFrame) -> DataFrame:
     carried over from one row per month, so no task receives all rows of a busy table.
     """
     both = events.select(*KEYS, "at", F.lit(None).cast("timestamp").alias("point")).union(points.select(*KEYS, "at", F.col("at").alias("point")))
-    both = both.distinct().withColumn("month", utc_month(F.col("at")))
+    both = both.withColumn("month", utc_month(F.col("at")))
     within = Window.partitionBy(*KEYS, "month").orderBy("at")
     months = both.groupBy(*KEYS, "month").agg(F.max("point").alias("newest"))
     earlier = Window.partitionBy(*KEYS).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
@@ -106,8 +106,9 @@ def missed_profiles(notices: DataFrame, log: DataFrame) -> DataFrame:
     """Every end-of-load notice with its table's next one and the first log row between the two, if any."""
     notices = notices.dropDuplicates(["notice_id"]).select(
         "notice_id", "log_catalog", "log_table", F.col("log_catalog").alias("schema_name"), F.col("log_table").alias("table_name"), "sent_at")
-    sent = notices.select(*KEYS, F.col("sent_at").alias("at")).where("at IS NOT NULL").distinct()
-    following = with_previous(sent, KEYS, "at", [], utc_month(F.col("at"))).where("prev_at IS NOT NULL").select(
+    sent = notices.select(*KEYS, F.col("sent_at").alias("at")).where("at IS NOT NULL")
+    # Of notices sent at one moment only the first has an earlier one before it, so each moment is followed once.
+    following = with_previous(sent, KEYS, "at", [], utc_month(F.col("at"))).where("prev_at < at").select(
         *KEYS, F.col("prev_at").alias("sent_at"), F.col("at").alias("next_sent_at"))
     stamps = log.select(*KEYS, F.col("update_timestamp").alias("at")).where("at IS NOT NULL")
     logged = at_or_before(stamps, sent).groupBy(*KEYS, F.col("point").alias("sent_at")).agg(F.min("at").alias("logged_at"))
